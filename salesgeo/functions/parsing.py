@@ -51,7 +51,7 @@ def split_fields(line: str | Column, sep: str = ";") -> Column:
     empty.  ``sep`` must be a single literal character.
     """
     esc = "\\" + sep
-    return F.split(F.regexp_replace(col_of(line), f"{esc}+$", ""), esc, -1)
+    return F.split(F.regexp_replace(col_of(line), esc + r"+\z", ""), esc, -1)
 
 
 def field(parts: str | Column, position: int) -> Column:
@@ -103,7 +103,7 @@ def address_key(text: str | Column) -> Column:
     NULL; text of only dots is 0.
     """
     t = col_of(text)
-    stripped = F.regexp_replace(t, r"\.+$", "")
+    stripped = F.regexp_replace(t, r"\.+\z", "")
     parts = F.split(stripped, r"\.", -1)
     valid = F.forall(parts, lambda p: p.rlike(SIGNED_DIGITS) & p.try_cast("int").isNotNull())
 
