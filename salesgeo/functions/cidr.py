@@ -1,7 +1,10 @@
 """Column expressions for CIDR network text (``a.b.c.d/p``).
 
 A block's usable hosts run from the address after the network address to the
-address before the broadcast address.  Blocks of prefix 31 and 32 have no such
+address before the broadcast address.  The block address is read with the same
+base-256 weighting as purchase address keys, so an octet above 255 carries
+into the next one (``256.0.0.0`` is key ``2^32``) instead of failing; only text
+that is not ``a.b.c.d/p`` with a prefix of 0-32 is rejected.  Blocks of prefix 31 and 32 have no such
 hosts; they collapse to the range ``[0, 0]``, which is how the historic subnet
 calculation reported them, so lookups treat them the same way.
 """
@@ -22,12 +25,9 @@ def _group(c: Column, i: int) -> Column:
 
 
 def is_valid_cidr(network: str | Column) -> Column:
-    """True when the text is ``a.b.c.d/p`` with octets 0-255 and ``p`` 0-32."""
+    """True when the text is ``a.b.c.d/p`` (1-3 digit octets) with ``p`` 0-32."""
     c = col_of(network)
-    octets_ok = F.lit(True)
-    for i in range(1, 5):
-        octets_ok = octets_ok & (_group(c, i) <= 255)
-    return F.coalesce(c.rlike(CIDR_TEXT) & octets_ok & (_group(c, 5) <= 32), F.lit(False))
+    return F.coalesce(c.rlike(CIDR_TEXT) & (_group(c, 5) <= 32), F.lit(False))
 
 
 def cidr_host_range(network: str | Column, fail_on_invalid: bool = True) -> Column:

@@ -9,7 +9,7 @@ FROM (
   FROM (
     SELECT *, o1 * 16777216 + o2 * 65536 + o3 * 256 + o4 AS addr,
            CAST(pow(2, 32 - least(pfx, 32)) AS BIGINT) AS size,
-           coalesce(o1 <= 255 AND o2 <= 255 AND o3 <= 255 AND o4 <= 255 AND pfx <= 32, false) AS ok
+           coalesce(o1 IS NOT NULL AND pfx <= 32, false) AS ok
     FROM (
       SELECT *,
         TRY_CAST(regexp_extract(network, '^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})/([0-9]{1,3})$', 1) AS BIGINT) AS o1,
