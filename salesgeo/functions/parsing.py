@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 # An optional sign then ASCII digits; \z (not $) so a trailing newline fails.
 SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
-# Decimal or exponent number with an optional d/f type suffix, or NaN/Infinity,
-# each with an optional sign.
-PRICE_NUMBER = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)\z"
+# Decimal or exponent number with an optional sign and d/f type suffix.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?\z"
+
+# A plain dotted quad of 1-3 digit parts, the usual address form.
+DOTTED_QUAD = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
 
 # Characters up to U+0020 (space, tab and the other control characters), the
 # set a JVM String.trim() removes from both ends.
@@ -81,13 +83,13 @@ def parse_price(text: str | Column) -> Column:
     decimal commas, words, empty text and hexadecimal forms.
     """
     t = F.trim(col_of(text))
-    number = F.regexp_replace(t, "[dDfF]$", "")
+    # The common decimal form first: one pattern test, then a cast that also
+    # understands the d/f suffix.  NaN and Infinity are plain text compares.
     value = (
-        F.when(~t.rlike(PRICE_NUMBER), F.lit(None).cast("double"))
-        .when(t.rlike(r"^[+-]?NaN\z"), F.lit(float("nan")))
-        .when(t.rlike(r"^-Infinity\z"), F.lit(float("-inf")))
-        .when(t.rlike(r"^\+?Infinity\z"), F.lit(float("inf")))
-        .otherwise(number.try_cast("double"))
+        F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
+        .when(t.isin("NaN", "+NaN", "-NaN"), F.lit(float("nan")))
+        .when(t.isin("Infinity", "+Infinity"), F.lit(float("inf")))
+        .when(t == "-Infinity", F.lit(float("-inf")))
     )
     return F.nullif(value, F.lit(-1.0))
 
@@ -113,8 +115,18 @@ def address_key(text: str | Column) -> Column:
         return (p.try_cast("bigint") * F.pow(F.lit(256.0), F.lit(3) - i)).cast("bigint")
 
     total = F.aggregate(F.transform(parts, weigh), F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    # Plain dotted quads skip the array lambdas, which Spark evaluates outside
+    # generated code; every part is a small integer, so the sum is direct.
+    quad = F.split(t, r"\.", 4)
+    quad_key = (
+        F.get(quad, 0).cast("bigint") * 16777216
+        + F.get(quad, 1).cast("bigint") * 65536
+        + F.get(quad, 2).cast("bigint") * 256
+        + F.get(quad, 3).cast("bigint")
+    )
     return (
-        F.when(t.isNull() | (t == ""), F.lit(None).cast("bigint"))
+        F.when(t.rlike(DOTTED_QUAD), quad_key)
+        .when(t.isNull() | (t == ""), F.lit(None).cast("bigint"))
         .when(stripped == "", F.lit(0).cast("bigint"))
         .when(valid, total)
     )

@@ -25,9 +25,15 @@ REJECT_REASONS = ["short_line", "bad_id", "bad_price", "bad_address"]
 
 
 def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_parts`` (the split line) and ``n_fields`` to every row."""
-    parts = split_fields(line_col)
-    return lines.withColumn("_parts", parts).withColumn("n_fields", F.size("_parts"))
+    """Add ``_parts`` (the split line) and ``n_fields`` to every row.
+
+    The split is produced by a one-row generator, which the optimizer does not
+    inline into later filters and projections; otherwise every field access
+    (and every validity test pushed down to the scan) would split the whole
+    line again, which dominates the cost on long lines.
+    """
+    once = F.inline(F.array(F.struct(split_fields(line_col).alias("_parts"))))
+    return lines.select(*lines.columns, once).withColumn("n_fields", F.size("_parts"))
 
 
 def purchase_fields(lines: DataFrame) -> DataFrame:

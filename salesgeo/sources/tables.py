@@ -48,6 +48,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_over_cores(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` over all cores when its scan has fewer splits.
+
+    A Parquet file is split by row group, so a large file written as one row
+    group is read by one task and every per-line step after it runs serially.
+    Inputs with at least as many splits as cores (any input at cluster scale)
+    are returned unchanged, with no shuffle.  Hash partitioning on ``keys`` is
+    deterministic, so a retried task sees the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 @dataclass(frozen=True)
 class SalesTables:
     """The input tables of one data folder, read lazily on attribute access."""
@@ -57,7 +72,7 @@ class SalesTables:
 
     @property
     def purchase_lines(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "purchase_lines")
+        return spread_over_cores(read_table(self.spark, self.folder, "purchase_lines"), ["file_path", "line_no"])
 
     @property
     def network_blocks(self) -> DataFrame:
