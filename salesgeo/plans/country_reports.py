@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesgeo.operators import geo
 from salesgeo.operators.cleaning import geo_valid_purchases, typed_purchases, valid_purchases
-from salesgeo.operators.ranges import bucketed_index
+from salesgeo.operators.ranges import DEFAULT_BROADCAST_ROWS, bucketed_index, size_checked_broadcast
 from salesgeo.operators.ranking import top_k, top_n_per_group
 from salesgeo.plans.geography import code_index_of, country_index_of
 from salesgeo.plans.purchase_reports import event_day, is_finite
@@ -53,6 +53,8 @@ def exact_address_matches(spark: SparkSession, folder: str) -> DataFrame:
         F.col("network").alias("ipaddr"), "country_name"
     )
     sales = valid_purchases(t.purchase_lines).select("file_path", "line_no", "ipaddr", "price")
+    # The pairing side is reference data: broadcast it once its size is proven.
+    pairs = size_checked_broadcast(pairs, DEFAULT_BROADCAST_ROWS)
     return sales.join(pairs, "ipaddr").select("file_path", "line_no", "ipaddr", "price", "country_name")
 
 

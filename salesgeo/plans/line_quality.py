@@ -21,6 +21,7 @@ from salesgeo.operators.cleaning import (
     valid_purchases,
     with_fields,
 )
+from salesgeo.operators.ranges import DEFAULT_BROADCAST_ROWS, size_checked_broadcast
 from salesgeo.sources.tables import open_tables
 
 
@@ -76,16 +77,14 @@ def rejected_line_summary(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_purchase_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Valid ids on two or more rows, with distinct line texts and files among them."""
     valid = valid_purchases(open_tables(spark, folder).purchase_lines, keep_line=True)
-    # Collapse exact repeats first so the distinct counts work on small groups.
-    per_line_file = valid.groupBy("id", "line", "file_path").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_line_file.groupBy("id")
-        .agg(
-            F.sum("n").alias("occurrences"),
-            F.count_distinct("line").alias("distinct_lines"),
-            F.count_distinct("file_path").alias("files"),
-        )
-        .where(F.col("occurrences") >= 2)
+    # First find the repeated ids by shuffling ids alone (partially aggregated
+    # per task); only rows of those ids then move with their line texts.
+    repeated = valid.groupBy("id").agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") >= 2)
+    rows = valid.join(size_checked_broadcast(repeated, DEFAULT_BROADCAST_ROWS), "id")
+    per_line_file = rows.groupBy("id", "occurrences", "line", "file_path").agg(F.count(F.lit(1)).alias("_n"))
+    return per_line_file.groupBy("id", "occurrences").agg(
+        F.count_distinct("line").alias("distinct_lines"),
+        F.count_distinct("file_path").alias("files"),
     )
 
 
