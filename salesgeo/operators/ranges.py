@@ -38,8 +38,9 @@ def keep_one_per_start(ranges: DataFrame, order: list[str], payload: list[str],
     """One row per ``lo``: the row that is greatest by the columns in ``order``.
 
     ``order`` lists the columns compared, most significant first; ``payload``
-    lists the columns returned with ``lo``.  Implemented as a hash aggregate
-    with map-side partial aggregation, so a hot start value costs nothing extra.
+    lists the columns returned with ``lo``.  An aggregate with map-side partial
+    aggregation, so a hot start value (every /31 and /32 block starts at 0)
+    is reduced before the shuffle.
     """
     cols = list(dict.fromkeys(order + payload))
     best = F.max(F.struct(*[F.col(c) for c in cols])).alias("_best")
@@ -56,7 +57,9 @@ def clip_to_next_start(
     bucket = F.shiftright(F.col(lo), bucket_bits)
     within = Window.partitionBy("_bucket").orderBy(lo)
     rows = ranges.withColumn("_bucket", bucket).withColumn("_next", F.lead(lo).over(within))
-    firsts = ranges.groupBy(bucket.alias("_bucket")).agg(F.min(lo).alias("_first"))
+    # Derived from the windowed rows so the shuffle under the window is reused
+    # instead of reading and aggregating the ranges a second time.
+    firsts = rows.groupBy("_bucket").agg(F.min(lo).alias("_first"))
     # One row per non-empty bucket: bounded by the key width, not by the data.
     following = firsts.select(
         "_bucket", F.lead("_first").over(Window.orderBy("_bucket")).alias("_following")

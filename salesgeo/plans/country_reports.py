@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesgeo.operators import geo
 from salesgeo.operators.cleaning import geo_valid_purchases, typed_purchases, valid_purchases
 from salesgeo.operators.ranges import DEFAULT_BROADCAST_ROWS, bucketed_index, size_checked_broadcast
-from salesgeo.operators.ranking import top_k, top_n_per_group
+from salesgeo.operators.ranking import sort_by_measure, top_k, top_n_per_group
 from salesgeo.plans.geography import code_index_of, country_index_of
 from salesgeo.plans.purchase_reports import event_day, is_finite
 from salesgeo.sources.tables import SalesTables, open_tables
@@ -32,8 +32,8 @@ def sales_by_country_of(resolved: DataFrame, country: str = "country") -> DataFr
 
 
 def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Total valid spending per buyer country, no limit; NULL is one group."""
-    return sales_by_country_of(resolved_valid(open_tables(spark, folder)))
+    """Total valid spending per buyer country, largest first, no limit; NULL is one group."""
+    return sort_by_measure(sales_by_country_of(resolved_valid(open_tables(spark, folder))), "price", "countryName")
 
 
 def top_countries(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
@@ -61,7 +61,8 @@ def exact_address_matches(spark: SparkSession, folder: str) -> DataFrame:
 def sales_by_country_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Spending per country over exact address-text pairings; empty when nothing pairs."""
     matches = exact_address_matches(spark, folder)
-    return matches.groupBy(F.col("country_name").alias("country")).agg(F.sum("price").alias("sales"))
+    totals = matches.groupBy(F.col("country_name").alias("country")).agg(F.sum("price").alias("sales"))
+    return sort_by_measure(totals, "sales", "country")
 
 
 def enrich_country_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,18 +186,25 @@ def register_country_lookup(
     """Offer the address-to-country lookup to SQL as ``function_name(ip)``.
 
     The index is stored as one row per bucket holding that bucket's ranges (at
-    most ``2^bucket_bits`` entries, since the ranges are disjoint), so the
-    function is an equi-join on the bucket plus an array search, not a nested
-    loop over all ranges.
+    most ``2^bucket_bits`` entries, since the ranges are disjoint).  A first
+    function fetches a key's bucket row by equality, which plans as a hash
+    join; the second picks the containing range from that array.  Putting the
+    range test inside the subquery would plan a nested loop instead.
     """
     buckets = bucketed_index(index, bucket_bits).groupBy(F.col("_bucket").alias("bucket")).agg(
         F.collect_list(F.struct("lo", "hi", "label")).alias("ranges")
     )
     buckets.createOrReplaceTempView(view_name)
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {function_name}_ranges(ip BIGINT)
+        RETURNS ARRAY<STRUCT<lo: BIGINT, hi: BIGINT, label: STRING>>
+        RETURN (SELECT any_value(ranges) FROM {view_name} WHERE bucket = shiftright(ip, {bucket_bits}))
+        """
+    )
     spark.sql(
         f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {function_name}(ip BIGINT) RETURNS STRING
-        RETURN (SELECT get(filter(ranges, r -> ip BETWEEN r.lo AND r.hi), 0).label
-                FROM {view_name} WHERE bucket = shiftright(ip, {bucket_bits}))
+        RETURN get(filter({function_name}_ranges(ip), r -> ip BETWEEN r.lo AND r.hi), 0).label
         """
     )

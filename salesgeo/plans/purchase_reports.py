@@ -90,7 +90,8 @@ def top_products(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
 def top_products_unvalidated(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
     """The ``n`` most frequent products per category with counts, nothing checked."""
     rows = lines_with_fields(open_tables(spark, folder).purchase_lines, 3)
-    return top_products_with_counts_of(rows, n)
+    # Report order: category and count both descending, as the report table expects.
+    return top_products_with_counts_of(rows, n).orderBy(F.desc("category"), F.desc("count"), F.asc("product_name"))
 
 
 # --- money ------------------------------------------------------------------
