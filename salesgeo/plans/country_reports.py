@@ -208,3 +208,15 @@ def register_country_lookup(
         RETURN get(filter({function_name}_ranges(ip), r -> ip BETWEEN r.lo AND r.hi), 0).label
         """
     )
+
+
+def country_code_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid purchases per (block country, lookup-file code) pair.
+
+    The two address sources are maintained separately; this shows where they
+    agree, where one of them misses, and how much spending each pairing
+    carries.
+    """
+    t = open_tables(spark, folder)
+    rows = geo.lookup_code(resolved_valid(t), code_index_of(t), "ipaddr", "code")
+    return rows.groupBy("country", "code").agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("sales"))

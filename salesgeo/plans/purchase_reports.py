@@ -170,3 +170,12 @@ def report_all_policies(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(six & price_ok & ip_ok, F.lit(1))).alias("geo_valid"),
     )
 
+
+
+def hourly_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid purchases per category and hour of file arrival (the batch form of
+    the streaming hourly counts, for backfills and reconciliation)."""
+    valid = valid_purchases(open_tables(spark, folder).purchase_lines)
+    return valid.groupBy(F.date_trunc("hour", "arrived_at").alias("window_start"), "category").agg(
+        F.count(F.lit(1)).alias("quantity")
+    )

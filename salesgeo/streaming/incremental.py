@@ -7,9 +7,10 @@ one row).  The state folder holds three tables, each partitioned by run id:
 
 * ``files/run=<r>``: the file paths run ``r`` processed;
 * ``ledger/run=<r>``: the per-file, per-country sums run ``r`` added;
-* ``totals/run=<r>``: the full totals after run ``r``.
+* ``totals/run=<r>``: the full totals after run ``r``;
+* ``commits``: one row per run whose totals were written completely.
 
-A run counts as committed once its totals are written.  A run that stopped
+A run counts as committed once its row is in ``commits``.  A run that stopped
 before that is redone under the same id, overwriting its partial output, so a
 rerun after a stop adds no file twice.
 """
@@ -18,28 +19,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from salesgeo.operators import geo
 from salesgeo.operators.cleaning import valid_purchases
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def committed_runs(spark: SparkSession, state: str) -> list[int]:
-    """Run ids whose totals were written completely."""
-    fs, root = _fs(spark, f"{state}/totals")
-    if not fs.exists(root):
+    """Run ids whose totals were written completely (one small row per run)."""
+    try:
+        commits = spark.read.parquet(f"{state}/commits")
+    except AnalysisException:
         return []
-    runs = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("run=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            runs.append(int(name[len("run="):]))
-    return sorted(runs)
+    return sorted(r["run"] for r in commits.select("run").distinct().collect())
 
 
 def stored_totals(spark: SparkSession, state: str) -> DataFrame:
@@ -79,5 +71,6 @@ def update_country_totals(spark: SparkSession, lines: DataFrame, index: DataFram
         .alias("price"),
     )
     merged.write.mode("overwrite").parquet(f"{state}/totals/run={run}")
+    spark.createDataFrame([(run,)], "run INT").write.mode("append").parquet(f"{state}/commits")
     new_lines.unpersist()
     return stored_totals(spark, state)

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.errors import AnalysisException
 
 from salesgeo.functions.parsing import field, parse_long, parse_price
 from salesgeo.operators import geo
@@ -266,20 +267,24 @@ def start_first_deliveries(
             .agg(F.min(F.struct("arrived_at", "file_path", "line_no")).alias("_f"))
             .select("_f.file_path", "_f.line_no", "_f.arrived_at", "line")
         )
-        if batch_id > 0 and _has_output(spark, out_path):
-            seen = spark.read.parquet(out_path).where(F.col("batch_id") < batch_id).select("line")
-            firsts = firsts.join(seen, "line", "left_anti")
+        seen = _earlier_batches(spark, out_path, batch_id)
+        if seen is not None:
+            firsts = firsts.join(seen.select("line"), "line", "left_anti")
         _overwrite(firsts.select("file_path", "line_no", "arrived_at", "line"), f"{out_path}/batch_id={batch_id}")
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _trigger(writer, available_now, interval).start()
 
 
-def _has_output(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """Output of the batches before ``batch_id``, or None when there is none yet."""
+    if batch_id == 0:
+        return None
+    try:
+        written = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    return written.where(F.col("batch_id") < batch_id)
 
 
 def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
