@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
+import pytest
+
 from salesgeo.plans import country_reports, estimates, purchase_reports
 
 
@@ -59,3 +63,8 @@ def test_sampled_sales_scale_up(spark, small_folder):
     exact = {r[0]: r[1] for r in country_reports.sales_by_country(spark, small_folder).collect()}
     got = {r["countryName"]: r["price"] for r in rows}
     assert set(got) == set(exact)
+    for k, v in exact.items():
+        assert (math.isnan(v) and math.isnan(got[k])) or got[k] == pytest.approx(v, rel=1e-9, abs=1e-6)
+    sampled = {r["countryName"]: r["sampled"] for r in estimates.approx_sales_by_country(spark, small_folder, 0.5).collect()}
+    total = sum(r["purchases"] for r in country_reports.category_sales_by_country(spark, small_folder).collect())
+    assert 0.4 * total < sum(sampled.values()) < 0.6 * total

@@ -118,3 +118,53 @@ def test_incremental_totals_rerun_adds_nothing_twice(spark, lines, small_folder,
 
 def test_typed_columns_of_enriched_stream(spark):
     assert TYPED_COLUMNS[:3] == ["file_path", "line_no", "arrived_at"]
+
+
+def _land_rows(spark, landing, name, rows, mtime):
+    spark.createDataFrame(rows, "file_path STRING, line_no BIGINT, arrived_at TIMESTAMP_NTZ, line STRING").coalesce(1).write.parquet(
+        f"{landing}/{name}"
+    )
+    for f in os.listdir(f"{landing}/{name}"):
+        os.utime(f"{landing}/{name}/{f}", (mtime, mtime))
+
+
+def test_event_time_windows_drop_only_late_lines(spark, tmp_path):
+    import datetime as dt
+
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    os.makedirs(landing)
+    t0 = dt.datetime(2023, 11, 1, 12, 0, 0)
+    # Invented lines: two on-time hours, then (next delivery) a line three days
+    # late, which the 2-day lateness limit drops, and a line within the limit.
+    first = [
+        ("f1", 1, t0, "1;toys;ball;1.0;2023-11-01 10:15:00;1.2.3.4"),
+        ("f1", 2, t0, "2;toys;kite;1.0;2023-11-01 10:45:00;1.2.3.4"),
+        ("f1", 3, t0, "3;books;atlas;1.0;2023-11-01 11:05:00;1.2.3.4"),
+        ("f1", 4, t0, "x;books;atlas;1.0;2023-11-01 11:06:00;1.2.3.4"),
+        ("f1", 5, t0, "5;books;atlas;1.0;01/11/2023;1.2.3.4"),
+    ]
+    second = [
+        ("f2", 1, t0, "6;toys;ball;1.0;2023-10-29 09:00:00;1.2.3.4"),
+        ("f2", 2, t0, "7;toys;ball;1.0;2023-10-31 10:30:00;1.2.3.4"),
+    ]
+    # Made-up end-of-input marker: invalid id, far-future event time.
+    marker = [("end", 0, t0, "x;;;;2999-01-01 00:00:00;-")]
+    _land_rows(spark, landing, "a", first, 1_600_000_000)
+    stream = spark.readStream.schema("file_path STRING, line_no BIGINT, arrived_at TIMESTAMP_NTZ, line STRING").option(
+        "maxFilesPerTrigger", "1"
+    ).option("recursiveFileLookup", "true").parquet(landing)
+    q = jobs.start_event_time_category_counts(stream, out, ck, lateness="2 days", available_now=True)
+    q.awaitTermination()
+    _land_rows(spark, landing, "b", second, 1_600_000_100)
+    _land_rows(spark, landing, "c", marker, 1_600_000_200)
+    stream = spark.readStream.schema("file_path STRING, line_no BIGINT, arrived_at TIMESTAMP_NTZ, line STRING").option(
+        "maxFilesPerTrigger", "1"
+    ).option("recursiveFileLookup", "true").parquet(landing)
+    q = jobs.start_event_time_category_counts(stream, out, ck, lateness="2 days", available_now=True)
+    q.awaitTermination()
+    got = sorted((str(r[0]), r[1], r[2]) for r in spark.read.parquet(out).collect())
+    assert got == [
+        ("2023-10-31 10:00:00", "toys", 1),
+        ("2023-11-01 10:00:00", "toys", 2),
+        ("2023-11-01 11:00:00", "books", 1),
+    ]
