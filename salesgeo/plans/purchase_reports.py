@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesgeo.functions.parsing import address_key, field, parse_long, parse_price
 from salesgeo.operators.cleaning import lines_with_fields, valid_purchases, with_fields
-from salesgeo.operators.ranking import rank_within, top_k, top_n_per_group
+from salesgeo.operators.ranking import rank_within_spread, top_k, top_n_per_group
 from salesgeo.sources.tables import open_tables
 
 TOP_N = 10
@@ -67,7 +67,9 @@ def count_by_product(spark: SparkSession, folder: str) -> DataFrame:
 def rank_products(spark: SparkSession, folder: str) -> DataFrame:
     """Every product numbered within its category by count, ties by name."""
     counts = count_by_product(spark, folder)
-    return rank_within(counts, ["category"], [F.desc("count"), F.asc("product_name")])
+    # A full ranking keeps every product, so a hot category is spread over
+    # several tasks instead of one window partition.
+    return rank_within_spread(counts, ["category"], [F.desc("count"), F.asc("product_name")])
 
 
 def top_categories(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:

@@ -84,3 +84,18 @@ def test_lookup_plan_has_no_nested_loop_or_python(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "HashJoin" in plan
+
+
+def test_spread_rank_matches_window_rank(spark):
+    from salesgeo.operators.ranking import rank_within, rank_within_spread
+
+    rng = random.Random(3)
+    # One hot group holding most rows, a NULL group and small groups.
+    rows = [("hot", f"p{i}", rng.randrange(50)) for i in range(3000)]
+    rows += [(None, f"q{i}", rng.randrange(5)) for i in range(40)]
+    rows += [(f"g{i % 7}", f"r{i}", rng.randrange(9)) for i in range(200)]
+    df = spark.createDataFrame(rows, "category string, product_name string, count bigint")
+    order = [F.desc("count"), F.asc("product_name")]
+    want = sorted((tuple(r) for r in rank_within(df, ["category"], order).collect()), key=str)
+    got = sorted((tuple(r) for r in rank_within_spread(df, ["category"], order, partitions=6).collect()), key=str)
+    assert got == want
