@@ -59,11 +59,12 @@ def ingest_lines(lines: DataFrame, typed_path: str, quarantine_path: str) -> Non
     """Write the typed purchases table and the quarantine of short lines.
 
     Nothing is deduplicated; typed rows plus quarantined rows equal the input.
+    Both paths must not exist yet; nothing is overwritten.
     """
-    typed_purchases(lines).select(*TYPED_COLUMNS).write.mode("overwrite").parquet(typed_path)
-    short_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    typed_purchases(lines).select(*TYPED_COLUMNS).write.parquet(typed_path)
+    short_lines(lines).write.parquet(quarantine_path)
 
 
 def save_country_index(blocks: DataFrame, countries: DataFrame, path: str) -> None:
     """Build the disjoint country range index and store it as a table for lookups."""
-    country_range_index(blocks, countries).write.mode("overwrite").parquet(path)
+    country_range_index(blocks, countries).write.parquet(path)

@@ -3,35 +3,39 @@
 A run reads only event files that no committed run has processed, resolves
 their valid purchases to countries, and merges the per-country sums into the
 stored totals (insert new countries, add to existing ones; the NULL country is
-one row).  The state folder holds three tables, each partitioned by run id:
+one row).  Each run attempt writes new folders and never deletes anything:
 
-* ``files/run=<r>``: the file paths run ``r`` processed;
-* ``ledger/run=<r>``: the per-file, per-country sums run ``r`` added;
-* ``totals/run=<r>``: the full totals after run ``r``;
-* ``commits``: one row per run whose totals were written completely.
+* ``files/run=<r>/attempt=<a>``: the file paths the run processed;
+* ``ledger/run=<r>/attempt=<a>``: the per-file, per-country sums it added;
+* ``totals/run=<r>/attempt=<a>``: the full totals after the run;
+* ``_runs``: one row per committed run, naming its attempt, written last.
 
-A run counts as committed once its row is in ``commits``.  A run that stopped
-before that is redone under the same id, overwriting its partial output, so a
-rerun after a stop adds no file twice.
+Only committed attempts count.  An attempt that stopped before its commit is
+ignored and the run is redone as a new attempt, so a rerun after a stop adds
+no file twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from salesgeo.operators import geo
 from salesgeo.operators.cleaning import valid_purchases
 
+RUNS_SCHEMA = "run INT, attempt STRING"
+
 
-def committed_runs(spark: SparkSession, state: str) -> list[int]:
-    """Run ids whose totals were written completely (one small row per run)."""
+def committed_runs(spark: SparkSession, state: str) -> list[tuple[int, str]]:
+    """(run, attempt) of every committed run, in run order (one small row each)."""
     try:
-        commits = spark.read.parquet(f"{state}/commits")
+        runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{state}/_runs")
     except AnalysisException:
         return []
-    return sorted(r["run"] for r in commits.select("run").distinct().collect())
+    return sorted((r["run"], r["attempt"]) for r in runs.collect())
 
 
 def stored_totals(spark: SparkSession, state: str) -> DataFrame:
@@ -39,7 +43,8 @@ def stored_totals(spark: SparkSession, state: str) -> DataFrame:
     runs = committed_runs(spark, state)
     if not runs:
         return spark.createDataFrame([], "countryName STRING, price DOUBLE")
-    return spark.read.parquet(f"{state}/totals/run={runs[-1]}").select("countryName", "price")
+    run, attempt = runs[-1]
+    return spark.read.parquet(f"{state}/totals/run={run}/attempt={attempt}").select("countryName", "price")
 
 
 def update_country_totals(spark: SparkSession, lines: DataFrame, index: DataFrame, state: str) -> DataFrame:
@@ -49,19 +54,21 @@ def update_country_totals(spark: SparkSession, lines: DataFrame, index: DataFram
     columns); ``index`` is the disjoint country range index.
     """
     runs = committed_runs(spark, state)
-    run = runs[-1] + 1 if runs else 0
+    run = runs[-1][0] + 1 if runs else 0
+    attempt = uuid.uuid4().hex
     new_lines = lines
     if runs:
-        done = spark.read.parquet(f"{state}/files").where(F.col("run").isin(runs)).select("file_path").distinct()
-        new_lines = lines.join(done, "file_path", "left_anti")
+        chosen = spark.createDataFrame(runs, RUNS_SCHEMA)
+        done = spark.read.parquet(f"{state}/files").join(F.broadcast(chosen), ["run", "attempt"]).select("file_path")
+        new_lines = lines.join(done.distinct(), "file_path", "left_anti")
     new_lines = new_lines.persist()
 
-    new_lines.select("file_path").distinct().write.mode("overwrite").parquet(f"{state}/files/run={run}")
+    here = f"run={run}/attempt={attempt}"
+    new_lines.select("file_path").distinct().write.parquet(f"{state}/files/{here}")
     resolved = geo.resolve_country(valid_purchases(new_lines), index, "ip", "countryName")
-    ledger = resolved.groupBy("file_path", "countryName").agg(F.sum("price").alias("price"))
-    ledger.write.mode("overwrite").parquet(f"{state}/ledger/run={run}")
+    resolved.groupBy("file_path", "countryName").agg(F.sum("price").alias("price")).write.parquet(f"{state}/ledger/{here}")
 
-    added = spark.read.parquet(f"{state}/ledger/run={run}").groupBy("countryName").agg(F.sum("price").alias("_add"))
+    added = spark.read.parquet(f"{state}/ledger/{here}").groupBy("countryName").agg(F.sum("price").alias("_add"))
     previous = stored_totals(spark, state)
     merged = previous.join(added, previous["countryName"].eqNullSafe(added["countryName"]), "full_outer").select(
         F.coalesce(previous["countryName"], added["countryName"]).alias("countryName"),
@@ -70,7 +77,7 @@ def update_country_totals(spark: SparkSession, lines: DataFrame, index: DataFram
         .otherwise(previous["price"] + added["_add"])
         .alias("price"),
     )
-    merged.write.mode("overwrite").parquet(f"{state}/totals/run={run}")
-    spark.createDataFrame([(run,)], "run INT").write.mode("append").parquet(f"{state}/commits")
+    merged.write.parquet(f"{state}/totals/{here}")
+    spark.createDataFrame([(run, attempt)], RUNS_SCHEMA).write.mode("append").parquet(f"{state}/_runs")
     new_lines.unpersist()
     return stored_totals(spark, state)

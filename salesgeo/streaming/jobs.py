@@ -7,11 +7,12 @@ order.  Every job keeps its progress and state in a checkpoint folder, so a
 stopped job resumes where it left off without losing or recounting rows:
 
 * running reports (top categories, top products, country totals) keep their
-  counts in the state store and rewrite a small report table after each batch;
+  counts in the state store and write the refreshed report after each batch;
+  :func:`read_report` returns the latest one;
 * windowed counts emit each window once, when the watermark has passed it;
 * row-level outputs (enriched rows, quarantine, first deliveries) are written
-  per micro-batch into ``batch_id=<n>`` folders with overwrite, so a replayed
-  batch replaces its own output instead of adding it twice.
+  once per micro-batch (see :mod:`salesgeo.streaming.commits`), so a replayed
+  batch adds nothing twice; :func:`read_batches` returns them.
 
 Each ``start_*`` function returns the running ``StreamingQuery``; pass
 ``available_now=True`` to process what has landed and stop.
@@ -22,13 +23,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from salesgeo.functions.parsing import field, parse_long, parse_price
 from salesgeo.operators import geo
 from salesgeo.operators.cleaning import TYPED_COLUMNS, rejected_lines, short_lines, typed_purchases, valid_purchases, with_fields
 from salesgeo.operators.ranking import top_n_per_group
 from salesgeo.plans.purchase_reports import TOP_N
+from salesgeo.streaming import commits
 from salesgeo.sources.tables import PURCHASE_LINES_SCHEMA
 
 
@@ -44,8 +45,14 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def read_report(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
+    """The latest refreshed report written under ``path``."""
+    return commits.read_latest(spark, path, columns)
+
+
+def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
+    """All rows written once per batch under ``path``."""
+    return commits.read_committed(spark, path, columns)
 
 
 def start_top_categories(
@@ -61,7 +68,7 @@ def start_top_categories(
     counts = valid_purchases(lines).groupBy("category").agg(F.count(F.lit(1)).alias("quantity"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(top_categories_of_counts(batch, n), report_path)
+        commits.write_once(top_categories_of_counts(batch, n), report_path, batch_id)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(refresh)
     return _trigger(writer, available_now, interval).start()
@@ -87,7 +94,7 @@ def start_top_products(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         top = top_n_per_group(batch, ["category"], [F.desc("count"), F.asc("product_name")], n)
-        _overwrite(top.select("category", "product_name", "count"), report_path)
+        commits.write_once(top.select("category", "product_name", "count"), report_path, batch_id)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(refresh)
     return _trigger(writer, available_now, interval).start()
@@ -108,7 +115,7 @@ def start_sales_by_country(
     totals = resolved.groupBy("countryName").agg(F.sum("price").alias("price"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(batch, report_path)
+        commits.write_once(batch, report_path, batch_id)
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(refresh)
     return _trigger(writer, available_now, interval).start()
@@ -216,8 +223,8 @@ def start_enriched_purchases(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         enriched = geo.resolve_country(typed_purchases(batch), static_index, "ip", "country_name")
-        _overwrite(enriched.select(*TYPED_COLUMNS, "country_name"), f"{table_path}/batch_id={batch_id}")
-        _overwrite(short_lines(batch), f"{quarantine_path}/batch_id={batch_id}")
+        commits.write_once(enriched.select(*TYPED_COLUMNS, "country_name"), table_path, batch_id)
+        commits.write_once(short_lines(batch), quarantine_path, batch_id)
         batch.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
@@ -254,9 +261,8 @@ def start_first_deliveries(
 
     Within a batch the earliest copy (arrival, then file path, then line
     number) is kept; copies whose text an earlier batch already passed on are
-    dropped by an anti-join against the output written so far.  Output goes to
-    ``batch_id=<n>`` folders, and a replayed batch only looks at earlier ones,
-    so replays neither duplicate nor lose lines.
+    dropped by an anti-join against the output of earlier batches, so a
+    replayed batch neither duplicates nor loses lines.
     """
     spark = lines.sparkSession
 
@@ -267,27 +273,12 @@ def start_first_deliveries(
             .agg(F.min(F.struct("arrived_at", "file_path", "line_no")).alias("_f"))
             .select("_f.file_path", "_f.line_no", "_f.arrived_at", "line")
         )
-        seen = _earlier_batches(spark, out_path, batch_id)
+        seen = commits.read_committed(spark, out_path, ["line"], before=batch_id)
         if seen is not None:
-            firsts = firsts.join(seen.select("line"), "line", "left_anti")
-        _overwrite(firsts.select("file_path", "line_no", "arrived_at", "line"), f"{out_path}/batch_id={batch_id}")
+            firsts = firsts.join(seen, "line", "left_anti")
+        commits.write_once(firsts.select("file_path", "line_no", "arrived_at", "line"), out_path, batch_id)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _trigger(writer, available_now, interval).start()
 
 
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Output of the batches before ``batch_id``, or None when there is none yet."""
-    if batch_id == 0:
-        return None
-    try:
-        written = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return written.where(F.col("batch_id") < batch_id)
-
-
-def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a ``batch_id=<n>`` partitioned output folder back with ``columns``."""
-    return spark.read.parquet(path).select(*columns)
-

@@ -57,7 +57,8 @@ def test_top_categories_restart(spark, lines, small_folder, tmp_path):
     out = str(tmp_path / "report")
     run_in_two_phases(spark, lines, tmp_path, lambda s, c: jobs.start_top_categories(s, out, c, available_now=True))
     want = purchase_reports.top_categories(spark, small_folder).collect()
-    assert [tuple(r) for r in spark.read.parquet(out).orderBy(F.desc("quantity"), "category").collect()] == [tuple(r) for r in want]
+    report = jobs.read_report(spark, out, ["category", "quantity"])
+    assert [tuple(r) for r in report.orderBy(F.desc("quantity"), "category").collect()] == [tuple(r) for r in want]
 
 
 def test_sales_by_country_restart(spark, lines, small_folder, tmp_path):
@@ -65,7 +66,7 @@ def test_sales_by_country_restart(spark, lines, small_folder, tmp_path):
     index = country_range_index(t.network_blocks, t.country_names)
     out = str(tmp_path / "totals")
     run_in_two_phases(spark, lines, tmp_path, lambda s, c: jobs.start_sales_by_country(s, index, out, c, available_now=True))
-    got = {r[0]: round(r[1], 6) for r in spark.read.parquet(out).collect()}
+    got = {r[0]: round(r[1], 6) for r in jobs.read_report(spark, out, ["countryName", "price"]).collect()}
     want = {r[0]: round(r[1], 6) for r in country_reports.sales_by_country(spark, small_folder).collect()}
     assert got.keys() == want.keys()
     assert all(str(got[k]) == str(want[k]) for k in want)
@@ -81,7 +82,7 @@ def test_enriched_rows_once(spark, lines, small_folder, tmp_path):
     got = jobs.read_batches(spark, out, ["file_path", "line_no", "country_name"]).collect()
     want = country_reports.enrich_country_name(spark, small_folder).select("file_path", "line_no", "country_name").collect()
     assert canonical(got) == canonical(want)
-    short = spark.read.parquet(quarantine).count()
+    short = jobs.read_batches(spark, quarantine, ["line"]).count()
     assert short + len(got) == lines.count()
 
 
