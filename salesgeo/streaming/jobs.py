@@ -41,6 +41,24 @@ def read_deliveries(spark: SparkSession, landing: str, files_per_batch: int | No
     return reader.parquet(landing)
 
 
+def read_delivered_text(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of purchase lines from raw event text files landing under ``root``.
+
+    Files are found at any folder depth.  ``file_path`` is the file's URI and
+    ``arrived_at`` its modification time; ``line_no`` is NULL, since a stream
+    reads each file whole but does not number its lines.
+    """
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.load(root).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 

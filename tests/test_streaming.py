@@ -169,3 +169,20 @@ def test_event_time_windows_drop_only_late_lines(spark, tmp_path):
         ("2023-11-01 10:00:00", "toys", 2),
         ("2023-11-01 11:00:00", "books", 1),
     ]
+
+
+def test_text_deliveries_at_any_depth(spark, tmp_path):
+    from conftest import FIXTURE_LINES
+
+    root = tmp_path / "events"
+    (root / "2017-01-07" / "h=12").mkdir(parents=True)
+    half = len(FIXTURE_LINES) // 2
+    (root / "ev-1.log").write_text("\n".join(FIXTURE_LINES[:half]) + "\n")
+    (root / "2017-01-07" / "h=12" / "ev-2.log").write_text("\n".join(FIXTURE_LINES[half:]) + "\n")
+    out, ck = str(tmp_path / "report"), str(tmp_path / "ck")
+    stream = jobs.read_delivered_text(spark, str(root), files_per_batch=1)
+    q = jobs.start_top_categories(stream, out, ck, available_now=True)
+    q.awaitTermination()
+    assert q.exception() is None
+    got = jobs.read_report(spark, out, ["category", "quantity"]).orderBy(F.desc("quantity"), "category").collect()
+    assert [tuple(r) for r in got] == [("toys", 5), ("books", 3), ("games", 2)]
