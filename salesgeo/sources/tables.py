@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesgeo.operators.ranges import DEFAULT_BROADCAST_ROWS, size_checked_broadcast
+
 PURCHASE_LINES_SCHEMA = "file_path STRING, line_no BIGINT, arrived_at TIMESTAMP_NTZ, line STRING"
 
 BLOCK_COLUMNS = [
@@ -119,7 +121,10 @@ def read_event_files(spark: SparkSession, root: str, line_numbers: bool = True)
     splits = rows.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return rows.join(splits.select("file_path", "_block", "_first", "_offset"), ["file_path", "_block"]).select(
+    # One row per input split: broadcast once its size is proven, so the lines
+    # themselves are never shuffled for numbering.
+    splits = size_checked_broadcast(splits.select("file_path", "_block", "_first", "_offset"), DEFAULT_BROADCAST_ROWS)
+    return rows.join(splits, ["file_path", "_block"]).select(
         "file_path",
         (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
         "arrived_at",
