@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from salesgeo.operators import geo
 from salesgeo.operators.cleaning import valid_purchases
+from salesgeo.operators.ranges import DEFAULT_BROADCAST_ROWS, size_checked_broadcast
 
 RUNS_SCHEMA = "run INT, attempt STRING"
 
@@ -60,7 +61,10 @@ def update_country_totals(spark: SparkSession, lines: DataFrame, index: DataFram
     if runs:
         chosen = spark.createDataFrame(runs, RUNS_SCHEMA)
         done = spark.read.parquet(f"{state}/files").join(F.broadcast(chosen), ["run", "attempt"]).select("file_path")
-        new_lines = lines.join(done.distinct(), "file_path", "left_anti")
+        # One row per processed file: broadcast when its size is proven, so the
+        # delivered lines are filtered where they are read, without a shuffle.
+        done = size_checked_broadcast(done.distinct(), DEFAULT_BROADCAST_ROWS)
+        new_lines = lines.join(done, "file_path", "left_anti")
     new_lines = new_lines.persist()
 
     here = f"run={run}/attempt={attempt}"
