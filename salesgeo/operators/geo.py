@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from salesgeo.functions.cidr import cidr_host_range
 from salesgeo.functions.parsing import address_key, field, parse_long, split_fields, strip_low_chars
-from salesgeo.operators.ranges import DEFAULT_BROADCAST_ROWS, DEFAULT_BUCKET_BITS, disjoint_ranges, range_lookup
+from salesgeo.operators.ranges import (
+    DEFAULT_BROADCAST_ROWS,
+    DEFAULT_BUCKET_BITS,
+    disjoint_ranges,
+    range_lookup,
+    range_lookup_aggregate,
+)
 
 
 def block_host_ranges(blocks: DataFrame) -> DataFrame:
@@ -86,6 +92,37 @@ def resolve_country(
     return range_lookup(facts, key, index, {"label": out}, bucket_bits, broadcast_rows)
 
 
+def country_aggregate(
+    facts: DataFrame,
+    index: DataFrame,
+    group: list[str],
+    sums: dict[str, str],
+    count: str | None = None,
+    key: str = "ip",
+    out: str = "country",
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Sums and a row count per (resolved country ``out``, ``group``) of ``facts``."""
+    return range_lookup_aggregate(facts, key, index, {"label": out}, group, sums, count, bucket_bits, broadcast_rows)
+
+
+def code_aggregate(
+    facts: DataFrame,
+    index: DataFrame,
+    group: list[str],
+    sums: dict[str, str],
+    count: str | None = None,
+    address: str = "ipaddr",
+    out: str = "code",
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Sums and a row count per (lookup code of the trimmed address, ``group``)."""
+    keyed = facts.withColumn("_code_key", address_key(strip_low_chars(address)))
+    return range_lookup_aggregate(keyed, "_code_key", index, {"code": out}, group, sums, count, bucket_bits, broadcast_rows)
+
+
 def code_lookup_entries(code_lines: DataFrame) -> DataFrame:
     """Usable ``(line_no, network, code)`` entries of the lookup file.
 

@@ -106,6 +106,37 @@ def size_checked_broadcast(side: DataFrame, max_rows: int | None) -> DataFrame:
     return side
 
 
+def lookup_side(
+    index: DataFrame,
+    payload: dict[str, str],
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+) -> tuple[DataFrame, bool]:
+    """The bucketed index as a join side, and whether it is broadcast.
+
+    It is broadcast only after a count proves it holds at most
+    ``broadcast_rows`` rows; ``None`` never broadcasts.
+    """
+    side = bucketed_index(index, bucket_bits).select(
+        F.col("_bucket").alias("_rb"),
+        F.col("lo").alias("_rlo"),
+        F.col("hi").alias("_rhi"),
+        *[F.col(src).alias(dst) for src, dst in payload.items()],
+    )
+    if broadcast_rows is None:
+        return side, False
+    side = side.persist()
+    if side.count() <= broadcast_rows:
+        return F.broadcast(side), True
+    return side, False
+
+
+def _join_side(facts: DataFrame, key: str | Column, side: DataFrame, bucket_bits: int) -> DataFrame:
+    k = col_of(key)
+    cond = (F.shiftright(k, bucket_bits) == F.col("_rb")) & (k >= F.col("_rlo")) & (k <= F.col("_rhi"))
+    return facts.join(side, cond, "left").drop("_rb", "_rlo", "_rhi")
+
+
 def range_lookup(
     facts: DataFrame,
     key: str | Column,
@@ -120,13 +151,43 @@ def range_lookup(
     column names to output names.  Facts whose key is NULL or in no range get
     NULL payload.  Exactly one output row per fact row.
     """
-    k = col_of(key)
-    side = bucketed_index(index, bucket_bits).select(
-        F.col("_bucket").alias("_rb"),
-        F.col("lo").alias("_rlo"),
-        F.col("hi").alias("_rhi"),
-        *[F.col(src).alias(dst) for src, dst in payload.items()],
+    side, _ = lookup_side(index, payload, bucket_bits, broadcast_rows)
+    return _join_side(facts, key, side, bucket_bits)
+
+
+def range_lookup_aggregate(
+    facts: DataFrame,
+    key: str,
+    index: DataFrame,
+    payload: dict[str, str],
+    group: list[str],
+    sums: dict[str, str],
+    count: str | None = None,
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Sums and a row count per (looked-up payload, ``group``) of ``facts``.
+
+    ``sums`` maps fact columns to output names; ``count`` names the row
+    count.  With a broadcast index each fact is looked up where it is read.
+    When the index is too large to broadcast, facts are first aggregated per
+    (key, ``group``), map-side, so the shuffled lookup join moves one row per
+    distinct key instead of one per fact, and a hot key is reduced before it
+    reaches the shuffle.
+    """
+    side, small = lookup_side(index, payload, bucket_bits, broadcast_rows)
+    outputs = list(payload.values())
+    if small:
+        joined = _join_side(facts, key, side, bucket_bits)
+        aggs = [F.sum(src).alias(dst) for src, dst in sums.items()]
+        if count:
+            aggs.append(F.count(F.lit(1)).alias(count))
+        return joined.groupBy(*outputs, *group).agg(*aggs)
+    partial = facts.groupBy(key, *group).agg(
+        *[F.sum(src).alias(f"_s_{i}") for i, src in enumerate(sums)], F.count(F.lit(1)).alias("_rows")
     )
-    side = size_checked_broadcast(side, broadcast_rows)
-    cond = (F.shiftright(k, bucket_bits) == F.col("_rb")) & (k >= F.col("_rlo")) & (k <= F.col("_rhi"))
-    return facts.join(side, cond, "left").drop("_rb", "_rlo", "_rhi")
+    joined = _join_side(partial, key, side, bucket_bits)
+    aggs = [F.sum(f"_s_{i}").alias(dst) for i, dst in enumerate(sums.values())]
+    if count:
+        aggs.append(F.sum("_rows").alias(count))
+    return joined.groupBy(*outputs, *group).agg(*aggs)

@@ -27,21 +27,18 @@ def resolved_valid(tables: SalesTables, out: str = "country") -> DataFrame:
     return geo.resolve_country(valid, country_index_of(tables), "ip", out)
 
 
-def sales_by_country_of(resolved: DataFrame, country: str = "country") -> DataFrame:
-    return resolved.groupBy(F.col(country).alias("countryName")).agg(F.sum("price").alias("price"))
-
-
 def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Total valid spending per buyer country, largest first, no limit; NULL is one group."""
-    return sort_by_measure(sales_by_country_of(resolved_valid(open_tables(spark, folder))), "price", "countryName")
+    t = open_tables(spark, folder)
+    totals = geo.country_aggregate(valid_purchases(t.purchase_lines), country_index_of(t), [], {"price": "price"}, out="countryName")
+    return sort_by_measure(totals, "price", "countryName")
 
 
 def top_countries(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
     """The ``n`` countries with the highest spending over rows with a valid
     price and address, whatever the id."""
     t = open_tables(spark, folder)
-    rows = geo.resolve_country(geo_valid_purchases(t.purchase_lines), country_index_of(t), "ip", "country")
-    totals = rows.groupBy("country").agg(F.sum("price").alias("sales"))
+    totals = geo.country_aggregate(geo_valid_purchases(t.purchase_lines), country_index_of(t), [], {"price": "sales"})
     return top_k(totals, n, [F.desc("sales"), F.asc_nulls_last("country")])
 
 
@@ -74,23 +71,24 @@ def enrich_country_name(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Spending and purchase count per (country, category) of valid purchases."""
-    rows = resolved_valid(open_tables(spark, folder))
-    return rows.groupBy("country", "category").agg(F.sum("price").alias("sales"), F.count(F.lit(1)).alias("purchases"))
+    t = open_tables(spark, folder)
+    return geo.country_aggregate(
+        valid_purchases(t.purchase_lines), country_index_of(t), ["category"], {"price": "sales"}, "purchases"
+    )
 
 
 def top_categories_per_country(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The ``n`` most purchased categories of each buyer country."""
-    rows = resolved_valid(open_tables(spark, folder))
-    counts = rows.groupBy("country", "category").agg(F.count(F.lit(1)).alias("quantity"))
+    t = open_tables(spark, folder)
+    counts = geo.country_aggregate(valid_purchases(t.purchase_lines), country_index_of(t), ["category"], {}, "quantity")
     return top_n_per_group(counts, ["country"], [F.desc("quantity"), F.asc("category")], n)
 
 
 def top_products_per_country(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
     """The ``n`` most purchased (category, product) pairs of each buyer country."""
-    rows = resolved_valid(open_tables(spark, folder))
-    counts = rows.groupBy("country", "category", F.col("name").alias("product_name")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    t = open_tables(spark, folder)
+    facts = valid_purchases(t.purchase_lines).withColumnRenamed("name", "product_name")
+    counts = geo.country_aggregate(facts, country_index_of(t), ["category", "product_name"], {}, "count")
     return top_n_per_group(counts, ["country"], [F.desc("count"), F.asc("category"), F.asc("product_name")], n)
 
 
@@ -122,10 +120,10 @@ def buyers_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Valid spending and purchases per (event day, country)."""
-    rows = resolved_valid(open_tables(spark, folder))
-    return rows.groupBy(event_day().alias("event_day"), "country").agg(
-        F.sum("price").alias("sales"), F.count(F.lit(1)).alias("purchases")
-    )
+    t = open_tables(spark, folder)
+    facts = valid_purchases(t.purchase_lines).withColumn("event_day", event_day())
+    totals = geo.country_aggregate(facts, country_index_of(t), ["event_day"], {"price": "sales"}, "purchases")
+    return totals.select("event_day", "country", "sales", "purchases")
 
 
 def top_addresses_by_spend(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
@@ -150,8 +148,8 @@ def continent_of_country(countries: DataFrame) -> DataFrame:
 def sales_by_continent(spark: SparkSession, folder: str) -> DataFrame:
     """Valid spending rolled up country -> continent -> all, with purchase counts."""
     t = open_tables(spark, folder)
-    per_country = resolved_valid(t).groupBy("country").agg(
-        F.sum("price").alias("sales"), F.count(F.lit(1)).alias("purchases")
+    per_country = geo.country_aggregate(
+        valid_purchases(t.purchase_lines), country_index_of(t), [], {"price": "sales"}, "purchases"
     )
     # The rollup runs on one row per country, after the heavy aggregation.
     with_continent = per_country.join(continent_of_country(t.country_names), "country", "left")
@@ -172,8 +170,7 @@ def country_code_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def sales_by_country_code(spark: SparkSession, folder: str) -> DataFrame:
     """Valid spending and purchases per lookup-file country code."""
     t = open_tables(spark, folder)
-    rows = geo.lookup_code(valid_purchases(t.purchase_lines), code_index_of(t), "ipaddr", "code")
-    return rows.groupBy("code").agg(F.sum("price").alias("sales"), F.count(F.lit(1)).alias("purchases"))
+    return geo.code_aggregate(valid_purchases(t.purchase_lines), code_index_of(t), [], {"price": "sales"}, "purchases")
 
 
 def register_country_lookup(

@@ -99,3 +99,28 @@ def test_spread_rank_matches_window_rank(spark):
     want = sorted((tuple(r) for r in rank_within(df, ["category"], order).collect()), key=str)
     got = sorted((tuple(r) for r in rank_within_spread(df, ["category"], order, partitions=6).collect()), key=str)
     assert got == want
+
+
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
+def test_aggregate_lookup_same_on_both_paths(spark, broadcast_rows):
+    from salesgeo.operators.ranges import range_lookup_aggregate
+
+    rng = random.Random(5)
+    ranges = random_ranges(rng, 300, 1 << 22)
+    # A third of the facts on one hot key, plus NULL keys.
+    points = [77] * 2000 + [rng.randrange(0, 1 << 22) for _ in range(4000)] + [None] * 50
+    facts = spark.createDataFrame(
+        [(p, f"g{i % 3}", float(i % 7)) for i, p in enumerate(points)], "ip bigint, grp string, price double"
+    )
+    index = disjoint_ranges(
+        spark.createDataFrame(ranges, "lo bigint, hi bigint, label string"), ["hi", "label"], ["hi", "label"]
+    )
+    got = range_lookup_aggregate(
+        facts, "ip", index, {"label": "country"}, ["grp"], {"price": "sales"}, "n", broadcast_rows=broadcast_rows
+    ).collect()
+    labels = brute_force(ranges, points)
+    want = {}
+    for (p, grp, price), label in zip([(p, f"g{i % 3}", float(i % 7)) for i, p in enumerate(points)], labels):
+        s, n = want.get((label, grp), (0.0, 0))
+        want[(label, grp)] = (s + price, n + 1)
+    assert {(r["country"], r["grp"]): (r["sales"], r["n"]) for r in got} == want
