@@ -91,9 +91,18 @@ def duplicate_purchase_ids(spark: SparkSession, folder: str) -> DataFrame:
 def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Non-empty line texts seen under two or more files, with first and last arrival."""
     lines = open_tables(spark, folder).purchase_lines.where(F.col("line") != "")
-    per_file = lines.groupBy("line", "file_path").agg(
-        F.min("arrived_at").alias("_first"), F.max("arrived_at").alias("_last")
+    hashed = lines.withColumn("_h", F.xxhash64("line"))
+    # Candidates first, moving 8-byte hashes instead of line texts: a hash whose
+    # rows span two or more files.  A collision can only add a candidate, never
+    # hide one, and the exact grouping below removes false candidates.
+    candidates = (
+        hashed.groupBy("_h")
+        .agg(F.min("file_path").alias("_a"), F.max("file_path").alias("_b"))
+        .where(F.col("_a") != F.col("_b"))
+        .select("_h")
     )
+    rows = hashed.join(size_checked_broadcast(candidates, DEFAULT_BROADCAST_ROWS), "_h")
+    per_file = rows.groupBy("line", "file_path").agg(F.min("arrived_at").alias("_first"), F.max("arrived_at").alias("_last"))
     return (
         per_file.groupBy("line")
         .agg(
