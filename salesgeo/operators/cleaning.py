@@ -47,13 +47,21 @@ def purchase_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_purchases(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+def typed_purchases(lines: DataFrame, keep_line: bool = False, on_malformed: str = "drop") -> DataFrame:
     """Lines with at least six fields, with id, price and address key typed.
 
     Failed conversions are NULL.  With ``keep_line`` the raw ``line`` column is
-    kept after the typed columns, for reports that compare raw texts.
+    kept after the typed columns, for reports that compare raw texts.  Lines
+    with fewer than six fields are dropped, or with ``on_malformed="fail"``
+    the job fails with the first such line it meets.
     """
-    split = with_fields(lines).where(F.col("n_fields") >= 6)
+    split = with_fields(lines)
+    if on_malformed == "fail":
+        message = F.concat(F.lit("malformed purchase line (fewer than six fields): "), F.col("line"))
+        split = split.withColumn("n_fields", F.when(F.col("n_fields") >= 6, F.col("n_fields")).otherwise(F.raise_error(message)))
+    elif on_malformed != "drop":
+        raise ValueError(f"on_malformed must be 'drop' or 'fail', not {on_malformed!r}")
+    split = split.where(F.col("n_fields") >= 6)
     extra = ["line"] if keep_line else []
     return split.select(
         "file_path",
@@ -70,9 +78,10 @@ def typed_purchases(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     )
 
 
-def valid_purchases(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+def valid_purchases(lines: DataFrame, keep_line: bool = False, on_malformed: str = "drop") -> DataFrame:
     """Typed rows whose id and price are both valid (NaN and refunds stay)."""
-    return typed_purchases(lines, keep_line).where(F.col("id").isNotNull() & F.col("price").isNotNull())
+    typed = typed_purchases(lines, keep_line, on_malformed)
+    return typed.where(F.col("id").isNotNull() & F.col("price").isNotNull())
 
 
 def geo_valid_purchases(lines: DataFrame) -> DataFrame:

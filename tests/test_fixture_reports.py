@@ -94,3 +94,17 @@ def test_sales_by_continent_levels(spark, fixture_folder):
     assert got[("continent", "Asia", None)] == (7.5, 1)
     assert got[("country", None, None)] == (36.5, 6)
     assert got[("continent", None, None)] == (36.5, 6)
+
+
+def test_malformed_lines_fail_when_asked(spark, tmp_path):
+    import pytest
+
+    from conftest import fixture_line_rows, write_tables
+    from salesgeo.operators.cleaning import valid_purchases
+    from salesgeo.sources.tables import open_tables
+
+    folder = write_tables(spark, tmp_path / "short", lines=fixture_line_rows(["1;toys;ball;1.0;d;1.2.3.4", "2;toys"]))
+    lines = open_tables(spark, folder).purchase_lines
+    assert valid_purchases(lines).count() == 1
+    with pytest.raises(Exception, match="malformed purchase line"):
+        valid_purchases(lines, on_malformed="fail").collect()
