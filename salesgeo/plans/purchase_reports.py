@@ -178,6 +178,7 @@ def hourly_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid purchases per category and hour of file arrival (the batch form of
     the streaming hourly counts, for backfills and reconciliation)."""
     valid = valid_purchases(open_tables(spark, folder).purchase_lines)
-    return valid.groupBy(F.date_trunc("hour", "arrived_at").alias("window_start"), "category").agg(
-        F.count(F.lit(1)).alias("quantity")
+    hour = F.make_timestamp_ntz(
+        F.year("arrived_at"), F.month("arrived_at"), F.dayofmonth("arrived_at"), F.hour("arrived_at"), F.lit(0), F.lit(0)
     )
+    return valid.groupBy(hour.alias("window_start"), "category").agg(F.count(F.lit(1)).alias("quantity"))

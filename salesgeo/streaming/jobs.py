@@ -164,16 +164,15 @@ def start_hourly_category_counts(
     """
     split = with_fields(lines)
     timed = split.select(
-        F.col("arrived_at").cast("timestamp").alias("_t"),
+        _as_utc_instant(F.col("arrived_at")).alias("_t"),
+        wall_clock_hour(F.col("arrived_at")).alias("window_start"),
         field("_parts", 2).alias("category"),
         _valid_flag(split).alias("_valid"),
     ).withWatermark("_t", lateness)
-    counts = timed.groupBy(F.window("_t", "1 hour").alias("_w"), "category").agg(
+    counts = timed.groupBy(F.window("_t", "1 hour").alias("_w"), "window_start", "category").agg(
         F.count(F.when(F.col("_valid"), F.lit(1))).alias("quantity")
     )
-    out = counts.where(F.col("quantity") > 0).select(
-        F.col("_w.start").cast("timestamp_ntz").alias("window_start"), "category", "quantity"
-    )
+    out = counts.where(F.col("quantity") > 0).select("window_start", "category", "quantity")
     writer = out.writeStream.outputMode("append").format("parquet").option("path", out_path).option(
         "checkpointLocation", checkpoint
     )
@@ -181,11 +180,28 @@ def start_hourly_category_counts(
 
 
 def event_time(date_text: Column) -> Column:
-    """Event timestamp from ``YYYY-MM-DD HH:MM:SS`` text, NULL for other spellings."""
+    """Event wall-clock time (TIMESTAMP_NTZ) from ``YYYY-MM-DD HH:MM:SS`` text,
+    NULL for other spellings and for impossible dates."""
     head = F.substring(date_text, 1, 19)
     return F.when(
         head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
-        F.try_to_timestamp(head, F.lit("yyyy-MM-dd HH:mm:ss")),
+        F.try_to_timestamp(head, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
+    )
+
+
+def wall_clock_hour(wall: Column) -> Column:
+    """A TIMESTAMP_NTZ truncated to its hour, with no time-zone conversion."""
+    return F.make_timestamp_ntz(F.year(wall), F.month(wall), F.dayofmonth(wall), F.hour(wall), F.lit(0), F.lit(0))
+
+
+def _as_utc_instant(wall: Column) -> Column:
+    """The instant at which a UTC clock shows ``wall``.
+
+    Watermarks need instants; reading wall-clock times as UTC keeps hour
+    windows on whole wall-clock hours whatever the session time zone.
+    """
+    return F.make_timestamp(
+        F.year(wall), F.month(wall), F.dayofmonth(wall), F.hour(wall), F.minute(wall), F.second(wall), F.lit("UTC")
     )
 
 
@@ -204,21 +220,21 @@ def start_event_time_category_counts(
     cannot be placed in a window and are not counted.
     """
     split = with_fields(lines).where(F.col("n_fields") >= 6)
+    wall = event_time(field("_parts", 5))
     timed = (
         split.select(
-            event_time(field("_parts", 5)).alias("_t"),
+            _as_utc_instant(wall).alias("_t"),
+            wall_clock_hour(wall).alias("window_start"),
             field("_parts", 2).alias("category"),
             _valid_flag(split).alias("_valid"),
         )
         .where(F.col("_t").isNotNull())
         .withWatermark("_t", lateness)
     )
-    counts = timed.groupBy(F.window("_t", "1 hour").alias("_w"), "category").agg(
+    counts = timed.groupBy(F.window("_t", "1 hour").alias("_w"), "window_start", "category").agg(
         F.count(F.when(F.col("_valid"), F.lit(1))).alias("quantity")
     )
-    out = counts.where(F.col("quantity") > 0).select(
-        F.col("_w.start").cast("timestamp_ntz").alias("window_start"), "category", "quantity"
-    )
+    out = counts.where(F.col("quantity") > 0).select("window_start", "category", "quantity")
     writer = out.writeStream.outputMode("append").format("parquet").option("path", out_path).option(
         "checkpointLocation", checkpoint
     )

@@ -49,3 +49,19 @@ def test_ingest_splits_lines_without_loss(spark, small_folder, tmp_path):
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert typed.count() + quarantine.count() == lines.count()
     assert quarantine.where(F.col("n_fields") >= 6).count() == 0
+
+
+def test_saved_country_index_serves_lookups(spark, small_folder, tmp_path):
+    from salesgeo.operators.geo import resolve_country
+    from salesgeo.operators.cleaning import typed_purchases
+    from salesgeo.plans.jobs import save_country_index
+
+    t = open_tables(spark, small_folder)
+    path = str(tmp_path / "country_index")
+    save_country_index(t.network_blocks, t.country_names, path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == stored.select("lo").distinct().count()
+    facts = typed_purchases(t.purchase_lines).select("file_path", "line_no", "ip")
+    got = resolve_country(facts, stored, "ip", "country_name").collect()
+    want = country_reports.enrich_country_name(spark, small_folder).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)

@@ -186,3 +186,30 @@ def test_text_deliveries_at_any_depth(spark, tmp_path):
     assert q.exception() is None
     got = jobs.read_report(spark, out, ["category", "quantity"]).orderBy(F.desc("quantity"), "category").collect()
     assert [tuple(r) for r in got] == [("toys", 5), ("books", 3), ("games", 2)]
+
+
+def test_hourly_windows_follow_wall_clock_in_any_zone(spark, tmp_path):
+    import datetime as dt
+
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    os.makedirs(landing)
+    t = dt.datetime(2023, 11, 1, 10, 20, 0)
+    # Invented lines in two arrival hours, then a made-up end-of-input marker.
+    rows = [
+        ("f1", 1, t, "1;toys;ball;1.0;2023-11-01 10:00:00;1.2.3.4"),
+        ("f2", 1, t + dt.timedelta(minutes=50), "2;toys;ball;1.0;2023-11-01 11:00:00;1.2.3.4"),
+    ]
+    _land_rows(spark, landing, "a", rows, 1_600_000_000)
+    _land_rows(spark, landing, "b", [("end", 0, dt.datetime(2999, 1, 1), "")], 1_600_000_100)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        stream = spark.readStream.schema("file_path STRING, line_no BIGINT, arrived_at TIMESTAMP_NTZ, line STRING").option(
+            "maxFilesPerTrigger", "1"
+        ).option("recursiveFileLookup", "true").parquet(landing)
+        q = jobs.start_hourly_category_counts(stream, out, ck, available_now=True)
+        q.awaitTermination()
+        got = sorted((str(r[0]), r[1], r[2]) for r in spark.read.parquet(out).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [("2023-11-01 10:00:00", "toys", 1), ("2023-11-01 11:00:00", "toys", 1)]
