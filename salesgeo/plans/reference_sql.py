@@ -24,14 +24,19 @@ def _read(name: str) -> tuple[list[str], str]:
     return [], text
 
 
-def reference_sql(name: str) -> str:
-    """The complete SQL text of query ``name``."""
-    deps, body = _read(name)
+def compose(deps: list[str], body: str) -> str:
+    """``body`` preceded by the shared definitions ``deps`` as common table expressions."""
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_read(d)[1].rstrip()}\n)" for d in deps)
     return f"WITH {ctes}\n{body}"
 
 
+def reference_sql(name: str) -> str:
+    """The complete SQL text of query ``name``."""
+    deps, body = _read(name)
+    return compose(deps, body)
+
+
 def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

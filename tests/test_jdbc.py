@@ -8,6 +8,8 @@ from salesgeo.sinks.jdbc import append_top_categories, append_top_products, writ
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
+# The reports below are invented rows; the database lives in memory in this process.
+
 
 def _url():
     return f"jdbc:derby:memory:reports_{uuid.uuid4().hex};create=true"

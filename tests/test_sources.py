@@ -15,6 +15,7 @@ def write_files(root, files):
 
 
 def test_event_files_any_depth_with_line_numbers(spark, tmp_path):
+    # Invented event files at three folder depths.
     files = {
         "events/ev-1.log": [f"{i};toys;ball;1.0;2017-01-01;10.0.0.{i}" for i in range(1, 4)],
         "events/2023-10-01/ev-2.log": ["7;books;atlas;2.0;2017-01-01;1.2.3.4", "", "x;books;atlas;2.0;d;1.2.3.4"],
@@ -27,6 +28,7 @@ def test_event_files_any_depth_with_line_numbers(spark, tmp_path):
 
 
 def test_line_numbers_survive_many_splits(spark, tmp_path):
+    # An invented file large enough to be read in several splits.
     lines = [f"{i};cat{i % 7};name;{i}.5;2017-01-01;1.2.3.4" for i in range(1, 20001)]
     write_files(tmp_path, {"events/big.log": lines})
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
@@ -47,6 +49,7 @@ def test_report_from_raw_files(spark, tmp_path):
 
 
 def test_countries_csv_keeps_quoted_commas(spark, tmp_path):
+    # Invented countries, one name with a quoted comma and one missing.
     (tmp_path / "c.csv").write_text(
         'geoname_id,locale_code,continent_code,continent_name,country_iso_code,country_name\n'
         '3,en,AS,Asia,CC,"Cora, North"\n'
