@@ -57,3 +57,24 @@ def test_countries_csv_keeps_quoted_commas(spark, tmp_path):
     )
     rows = sorted(tuple(r) for r in read_countries_csv(spark, str(tmp_path / "c.csv")).select("geoname_id", "country_name").collect())
     assert rows == [("3", "Cora, North"), ("4", None)]
+
+
+def test_raw_lookup_file_and_block_csv_build_indexes(spark, tmp_path):
+    from conftest import FIXTURE_CODE_LINES
+    from salesgeo.operators.geo import code_range_index, country_range_index
+    from salesgeo.sources.tables import read_blocks_csv, read_lookup_file
+
+    # The invented fixture blocks written as raw files, with a padded, tab-separated entry added.
+    lookup = FIXTURE_CODE_LINES + [" 70.0.0.0/24 ,\tZZ ,,,0,0"]
+    (tmp_path / "lookup.csv").write_text("\n".join(lookup) + "\n")
+    codes = sorted(tuple(r) for r in code_range_index(read_lookup_file(spark, str(tmp_path / "lookup.csv"))).collect())
+    assert (1174405121, 1174405374, "ZZ") in codes
+    assert len(codes) == 7
+
+    (tmp_path / "blocks.csv").write_text(
+        "network,geoname_id,registered_country_geoname_id,represented_country_geoname_id,is_anonymous_proxy,is_satellite_provider\n"
+        "10.0.0.0/24,1,1,,0,0\n20.0.0.0/16,2,2,,0,0\n"
+    )
+    countries = spark.createDataFrame([("1", "Alba"), ("2", "Borea")], "geoname_id string, country_name string")
+    index = sorted(tuple(r) for r in country_range_index(read_blocks_csv(spark, str(tmp_path / "blocks.csv")), countries).collect())
+    assert index == [(167772161, 167772414, "Alba"), (335544321, 335609854, "Borea")]
