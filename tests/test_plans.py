@@ -54,3 +54,17 @@ def test_skewed_keys_on_the_shuffled_path(spark):
         want = f"c{(p // 1000) % 9}" if p - lo <= 500 and p // 1000 < 2000 else None
         assert by_pos[i] == want
     assert out.where(F.col("ip") == hot).select("label").distinct().collect()[0][0] == "c5"
+
+
+def test_spread_only_when_scan_has_few_splits(spark, tmp_path):
+    from salesgeo.sources.tables import spread_over_cores
+
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(4000).select(F.col("id").cast("string").alias("file_path"), F.col("id").alias("line_no"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "one"))
+    rows.repartition(cores * 2).write.parquet(str(tmp_path / "many"))
+    one = spread_over_cores(spark.read.parquet(str(tmp_path / "one")), ["file_path", "line_no"])
+    many = spread_over_cores(spark.read.parquet(str(tmp_path / "many")), ["file_path", "line_no"])
+    assert "Exchange" in plan_of(one) and one.rdd.getNumPartitions() == cores
+    assert "Exchange" not in plan_of(many)
+    assert one.count() == many.count() == 4000
