@@ -1,0 +1 @@
+"""DataFrame operators: row policies, range indexes and range joins, geography joins, ranking."""

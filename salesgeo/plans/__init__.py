@@ -1,0 +1 @@
+"""Reports, each a function of (spark, folder), with DuckDB reference SQL in sql/."""

@@ -1,0 +1 @@
+"""Report sinks (JDBC)."""

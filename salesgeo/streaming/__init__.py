@@ -1,0 +1 @@
+"""Structured Streaming jobs, write-once batch outputs and incremental country totals."""
