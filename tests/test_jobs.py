@@ -74,3 +74,14 @@ def test_country_sales_append(spark, fixture_folder):
     write_country_sales(country_reports.sales_by_country_exact(spark, fixture_folder), url, DERBY)
     back = spark.read.option("pushDownPredicate", "false").jdbc(url, "top_sales_by_country", properties=DERBY)
     assert [tuple(r) for r in back.collect()] == [("Alba", 16.0)]
+
+
+def test_sql_function_matches_dataframe_lookup(spark, small_folder):
+    from salesgeo.operators.cleaning import typed_purchases
+
+    t = open_tables(spark, small_folder)
+    country_reports.register_country_lookup(spark, country_index_of(t), "buyer_country", "small_buckets")
+    typed_purchases(t.purchase_lines).select("file_path", "line_no", "ip").createOrReplaceTempView("typed_small")
+    got = spark.sql("SELECT file_path, line_no, ip, buyer_country(ip) AS country_name FROM typed_small").collect()
+    want = country_reports.enrich_country_name(spark, small_folder).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
