@@ -121,6 +121,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the documents that contain a benchmark item; rows without ``doc_id`` stay."""
+    return docs.join(contaminated(docs, benchmark).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents of ``folder`` that contain passages of its benchmark."""
     return contaminated(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -163,6 +163,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     )
 
 
+def sound_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without the documents that are not kept; rows without ``doc_id`` stay."""
+    return docs.join(judge_quality(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality verdict on every document in ``folder``."""
     return judge_quality(spark.read.parquet(f"{folder}/documents.parquet"))

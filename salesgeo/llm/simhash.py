@@ -200,6 +200,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     )
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with the document of smallest ``doc_id`` of each group; rows without ``doc_id`` stay."""
+    later = near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents in ``folder``."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
