@@ -28,11 +28,10 @@ END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 2_000
 #: Distinct pieces of text an encoder remembers, and ids it hands on in one batch.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 BATCH_IDS = 4_000_000
 
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_UNEVEN_SPACE = re.compile(r"\s[ ]|[ ]\s|^\s|\s$")
 
 
 def default_tokenizer() -> str:
@@ -44,7 +43,9 @@ class PieceEncoder:
     """Encodes text with a byte-level BPE tokenizer, each distinct piece only once.
 
     Such a tokenizer never joins characters across a single space between two
-    words, so the ids of a text are those of its space-separated pieces in a row.
+    words, or across a single line feed, so the ids of a text are those of its
+    pieces in a row.  Nor does it join a word and the stop or comma behind it.
+    A piece that begins with a line feed is as it stands; others follow a space.
     """
 
     def __init__(self, path: str) -> None:
@@ -54,31 +55,50 @@ class PieceEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self.opens_line = np.zeros_like(self.opens_word)
+        self.opens_line[self.tokenizer.encode("\n", add_special_tokens=False).ids] = True
         self.known: dict[str, bytes] = {}
+        self.stops = {stop: self.plain(stop) for stop in ".,"}
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; empty for null."""
         if not text:
             return b""
-        head, *pieces = (_INNER_SPACE.split(text) if _UNEVEN_SPACE.search(text) else text.split(" "))
+        head, *pieces = text.replace("\n", " \n").split(" ")
         found = list(map(self.known.get, pieces))
-        if None in found:
-            self._learn({p for p, ids in zip(pieces, found) if ids is None})
+        if None in found or not head or head[-1].isspace():
+            new = {p for p, ids in zip(pieces, found) if ids is None}
+            if not head or head[-1].isspace() or any(map(_uneven, new)):
+                head, *pieces = _INNER_SPACE.split(text)
+                new = set(pieces).difference(self.known)
+            self._learn(new)
             found = list(map(self.known.__getitem__, pieces))
             if len(self.known) > REMEMBERED:
                 self.known.clear()
         return self.plain(head) + b"".join(found)
 
     def _learn(self, pieces: set[str]) -> None:
-        simple = [p for p in pieces if " " not in p]
-        ids = np.array(self.tokenizer.encode("".join(" " + p for p in simple), add_special_tokens=False).ids, "<u4")
-        starts = np.flatnonzero(self.opens_word[ids]) * 4
-        data = ids.tobytes()
-        self.known.update(zip(simple, map(data.__getitem__, map(slice, starts.tolist(), [*starts[1:].tolist(), len(data)]))))
-        self.known.update((p, self.plain(" " + p)) for p in pieces if " " in p)
+        """Encode new pieces in one go and cut the ids where a word begins."""
+        several = {p for p in pieces if len(p.split()) > 1 or _uneven(p)}
+        self.known.update((p, self.plain(p if p[0] == "\n" else " " + p)) for p in several)
+        stopped = {p for p in pieces - several if p[-1] in self.stops and p[-2:-1].isalpha() and p[-2] < "\u0250"}
+        words = ((pieces - several - stopped) | {p[:-1] for p in stopped}).difference(self.known)
+        opening = [w for w in words if w[0] == "\n"]
+        inner = list(words.difference(opening))
+        for own, text, begins in ((inner, "".join(" " + w for w in inner), self.opens_word), (opening, "".join(opening), self.opens_line)):
+            data = self.plain(text)
+            starts = (np.flatnonzero(begins[np.frombuffer(data, "<u4")]) * 4).tolist()
+            self.known.update(zip(own, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)]))))
+        self.known.update((p, self.known[p[:-1]] + self.stops[p[-1]]) for p in stopped)
+
+
+def _uneven(piece: str) -> bool:
+    """Whether a piece shows that more than one white-space character stood together."""
+    word = piece[piece[:1] == "\n" :]
+    return not word or word[0].isspace() or word[-1].isspace()
 
 
 def crc32_of(ids: bytes | memoryview) -> int:
