@@ -82,7 +82,7 @@ def learn_languages(labelled: DataFrame) -> LanguageFilter:
     Learns from about ``LEARNED_DOCUMENTS`` documents of each language, chosen by a
     hash of ``doc_id``, or from all if there are fewer.
     """
-    labelled = labelled.where("lang is not null")
+    labelled = labelled.where("lang is not null").select("doc_id", "text", "lang")
     sizes = labelled.groupBy("lang").count()
     chosen = (
         labelled.join(F.broadcast(sizes), "lang")

@@ -5,7 +5,7 @@ whole sequences of the longest tier; its remainder is routed to the shortest
 tier that holds it.  Each tier opens a sequence per remainder, and the gap
 behind it is filled with remainders of shorter tiers, cut where the gap ends.
 What a task has left at its end is cut into full sequences of falling length,
-so padding stays below the shortest tier for each task.
+so no sequence needs padding.
 
 Sequences are dealt to steps tier by tier, so that every step of a tier holds
 the same number of tokens.
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from salesgeo.llm.tokens import PieceEncoder, crc32_of, default_tokenizer
+from salesgeo.llm.tokens import crc32_of, default_tokenizer, encoder_for
 
 CONTEXT = 2048
 TIERS = (2048, 1024, 512, 256)
@@ -132,7 +132,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = PieceEncoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encoder, end = encoder_for(tokenizer_path), np.array([end_id], "<u4").tobytes()
         packer = Packer(tiers, step_tokens, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):

@@ -187,16 +187,19 @@ def redact(text: str, spans: list[Span]) -> str:
 def remove_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and disclosing terms replaced in ``text``; other columns and null texts stay."""
 
+    spans = "spans_of_" + "_".join(docs.columns)  # longer than any column, so it clashes with none
+
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, terms = batch.schema.get_field_index("text"), batch.column(batch.schema.get_field_index("term_spans"))
+            at, terms = batch.schema.get_field_index("text"), batch.columns[-1]
             texts = [
                 text and redact(text, entities(text) + [("term", s["start"], s["stop"]) for s in near or []])
                 for text, near in ((t.as_py(), n.as_py()) for t, n in zip(batch.column(at), terms))
             ]
-            yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns("term_spans")
+            yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(spans)
 
-    joined = docs.join(terms_by_document(docs), docs["doc_id"] == F.col("term_doc_id"), "left").select(*(docs[c] for c in docs.columns), "term_spans")
+    terms = terms_by_document(docs.select("doc_id", "text")).withColumnsRenamed({"term_spans": spans, "term_doc_id": f"id_{spans}"})
+    joined = docs.join(terms, docs["doc_id"] == F.col(f"id_{spans}"), "left").drop(f"id_{spans}")
     return joined.mapInArrow(clean, docs.schema)
 
 

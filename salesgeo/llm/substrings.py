@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from salesgeo.session import scratch_folder
 
@@ -84,10 +84,11 @@ def _bytes(text: pa.Scalar) -> np.ndarray:
 
 
 def corpus_runs(texts: DataFrame) -> DataFrame:
-    """``(anchor, bucket, doc_id, start, more, known)`` for ``texts(doc_id, text)`` with binary text.
+    """``(anchor, bucket, doc_id, place)`` for ``texts(doc_id, text)`` with binary text.
 
     Of the runs of a batch with the same text only the earliest stays comparable; the
-    others are ``known`` to be repeated and get an anchor of their own.
+    others are known to be repeated and get an anchor of their own.  ``place`` holds the
+    first start, the number of further starts and that mark in one number (see :func:`_unpack`).
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,22 +103,30 @@ def corpus_runs(texts: DataFrame) -> DataFrame:
             known = (doc_id != doc_id[lead]) | (start != start[lead])
             anchor = np.where(known, (doc_id.view(np.uint64) * _HERE + start.view(np.uint64) * _LATER).view(np.int64), anchor)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (anchor, bucket, doc_id, start.astype(np.int32), more.astype(np.int32), known)],
-                ["anchor", "bucket", "doc_id", "start", "more", "known"],
+                [pa.array(x) for x in (anchor, bucket, doc_id, start << 8 | more << 1 | known)],
+                ["anchor", "bucket", "doc_id", "place"],
             )
 
-    return texts.where("doc_id is not null").mapInArrow(scan, "anchor long, bucket long, doc_id long, start int, more int, known boolean")
+    return texts.where("doc_id is not null").mapInArrow(scan, "anchor long, bucket long, doc_id long, place long")
+
+
+def _unpack(place: Column) -> tuple[Column, Column, Column]:
+    """``(first start, further starts, known to be repeated)`` of a run."""
+    return F.shiftright(place, 8).cast("int"), F.shiftright(place, 1).bitwiseAND(127).cast("int"), place.bitwiseAND(1) == 1
 
 
 def repeated_runs(found: DataFrame) -> DataFrame:
     """``(doc_id, start, more, whole)``: runs repeated as a ``whole``, and those to compare string by string."""
-    within = Window.partitionBy("anchor").orderBy("bucket", "doc_id", "start")
+    within = Window.partitionBy("anchor").orderBy("bucket", "doc_id", "place")
     every = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = found.select(
-        "*", F.lag("bucket").over(within).alias("before"), F.min("bucket").over(every).alias("least"), F.max("bucket").over(every).alias("most")
+        "*", F.lag(F.struct("bucket", "doc_id", "place")).over(within).alias("before"), F.min("bucket").over(every).alias("least"), F.max("bucket").over(every).alias("most")
     )
-    whole = F.col("known") | F.coalesce(F.col("before") == F.col("bucket"), F.lit(False))
-    return ranked.select("doc_id", "start", "more", whole.alias("whole"), (F.col("least") != F.col("most")).alias("mixed")).where("whole or mixed").drop("mixed")
+    start, more, known = _unpack(F.col("place"))
+    # A repeated row of the same document is no earlier occurrence.
+    again = (F.col("before.doc_id") == F.col("doc_id")) & (F.col("before.place") == F.col("place"))
+    whole = known | F.coalesce((F.col("before.bucket") == F.col("bucket")) & ~again, F.lit(False))
+    return ranked.select("doc_id", start.alias("start"), more.alias("more"), whole.alias("whole"), (F.col("least") != F.col("most")).alias("mixed")).where("whole or mixed").drop("mixed")
 
 
 def kept_bytes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, bytes]:
@@ -132,12 +141,13 @@ def kept_bytes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[
     return len(text) - len(rest), len(starts), rest
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, digest: bool = False) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row of ``docs``.
 
     A byte is removed if a string of ``LENGTH`` bytes that covers it also starts earlier:
     in a document with a smaller ``doc_id``, or earlier in its own.  ``kept`` is the rest as
-    UTF-8 bytes (a cut may fall inside a character).  Null text is empty.  Rows that repeat
+    UTF-8 bytes (a cut may fall inside a character), or with ``digest`` only its SHA-256,
+    so that fewer texts are written between the steps.  Null text is empty.  Rows that repeat
     a ``doc_id`` are one document and get the same result; rows without one stay whole.
     """
     spark = docs.sparkSession
@@ -148,6 +158,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     names = [c.split()[0] for c in schema.split(", ")]
 
+    def outcome(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, bytes]:
+        removed, spans, rest = kept_bytes(text, starts, ends)
+        return removed, spans, hashlib.sha256(rest).digest() if digest else rest
+
     def lists(column: pa.Array, *fields: str) -> Iterator[list[np.ndarray]]:
         edges, values = np.asarray(column.offsets), column.values
         columns = [np.asarray(values.field(f)) if fields else np.asarray(values) for f in fields or ("",)]
@@ -166,14 +180,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     strings = np.concatenate([buckets(text[s : s + LENGTH + m])[1] for s, m in _stretches(open_starts)])
                     rows.append((doc_id.as_py(), len(text), None, None, text.tobytes(), start, end, open_starts, strings.view(np.int64)))
                 else:
-                    rows.append((doc_id.as_py(), len(text), *kept_bytes(text, start, end), None, None, None, None))
+                    rows.append((doc_id.as_py(), len(text), *outcome(text, start, end), None, None, None, None))
             types = [pa.int64()] * 4 + [pa.binary()] + [pa.list_(pa.int64())] * 4
             columns = list(zip(*rows)) or [()] * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [*names, "starts", "ends", "open", "strings"])
 
     path = scratch_folder(spark, "repeats")
     joined = texts.join(listed, F.col("doc_id") == F.col("run_doc_id"), "left").select("doc_id", "text", "runs")
-    joined.mapInArrow(settle, f"{schema}, starts array<long>, ends array<long>, open array<long>, strings array<long>").write.parquet(path)
+    joined.mapInArrow(settle, f"{schema}, starts array<long>, ends array<long>, open array<long>, strings array<long>").write.option("compression", "zstd").parquet(path)
     settled = spark.read.parquet(path)
 
     strings = settled.where("open is not null").select("doc_id", F.explode(F.arrays_zip("open", "strings")).alias("s")).select(
@@ -189,7 +203,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             cut = []
             for text, (start,), (end,), (found,) in zip(batch.column(2), *map(lists, batch.columns[3:])):
-                cut.append(kept_bytes(_bytes(text), np.append(start, found), np.append(end, found + LENGTH)))
+                cut.append(outcome(_bytes(text), np.append(start, found), np.append(end, found + LENGTH)))
             columns = list(zip(*cut)) or [()] * 3
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *map(pa.array, columns, [pa.int64(), pa.int64(), pa.binary()])], names)
 
@@ -207,6 +221,6 @@ def _stretches(starts: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document in ``folder`` without passages that came earlier."""
-    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"), digest=True).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.lower(F.hex("kept")).alias("kept_sha256")
     )

@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 2_000
 #: Distinct pieces of text an encoder remembers, and ids it hands on in one batch.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 BATCH_IDS = 4_000_000
 
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -101,6 +102,12 @@ def _uneven(piece: str) -> bool:
     return not word or word[0].isspace() or word[-1].isspace()
 
 
+@cache
+def encoder_for(path: str) -> PieceEncoder:
+    """The encoder of this Python worker, which keeps what it has learned from task to task."""
+    return PieceEncoder(path)
+
+
 def crc32_of(ids: bytes | memoryview) -> int:
     """Unsigned crc32 of ids laid out as little-endian unsigned 32-bit integers."""
     return zlib.crc32(ids)
@@ -114,14 +121,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, file_no, before = PieceEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, file_no, before = encoder_for(tokenizer_path), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             doc_ids, rows = [], []
             for at, text in enumerate(batch.column(1)):
                 doc_ids.append(batch.column(0)[at].as_py())
                 rows.append(encoder.encode(text.as_py()) + end)
-                if sum(map(len, rows[-1:])) > 4 * BATCH_IDS or at % 500 == 499 or at + 1 == batch.num_rows:
+                if len(rows[-1]) > 4 * BATCH_IDS or at % 500 == 499 or at + 1 == batch.num_rows:
                     lengths = np.array([len(r) // 4 for r in rows], np.int64)
                     edges = np.concatenate([[0], np.cumsum(lengths)])
                     ids = pa.array(np.frombuffer(b"".join(rows), np.int32))

@@ -1,0 +1,29 @@
+"""Small tables for the corpus operators.  All texts are made up for the tests."""
+
+import pytest
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+@pytest.fixture
+def documents(spark):
+    def make(*texts, first_id=0):
+        rows = [(first_id + i, t, "en", "web", None if t is None else len(t)) for i, t in enumerate(texts)]
+        return spark.createDataFrame(rows, SCHEMA)
+
+    return make
+
+
+@pytest.fixture
+def odd_documents(spark):
+    """Nulls in every column, empty and long texts, ties, repeated rows, and columns named like internal ones."""
+    long = " ".join(f"word{i % 977}x{i}" for i in range(60_000))
+    rows = [
+        (1, None, None, None), (2, "", "en", "web"), (3, long, "en", "web"), (4, long, None, "web"), (None, "no id here at all", "en", None),
+        (5, " \n\t ", "fr", "web"), (6, "é ß 中文 \x00 \U0001f600", "fr", "web"), (7, "same row twice " * 12, "en", "web"), (7, "same row twice " * 12, "en", "web"),
+        (-8, "a" * 50_000, "en", "web"),
+    ]
+    names = "node component kind distance start stop hits words first fingerprint component_id runs term_spans count".split()
+    return spark.createDataFrame(
+        [(*r, None, *["clash"] * len(names)) for r in rows], SCHEMA + "".join(f", {n} string" for n in names)
+    )
