@@ -1,10 +1,10 @@
 """Column expressions for CIDR network text (``a.b.c.d/p``).
 
 A block's usable hosts run from the address after the network address to the
-address before the broadcast address.  The block address is read with the same
-base-256 weighting as purchase address keys, so an octet above 255 carries
-into the next one (``256.0.0.0`` is key ``2^32``) instead of failing; only text
-that is not ``a.b.c.d/p`` with a prefix of 0-32 is rejected.  Blocks of prefix 31 and 32 have no such
+address before the broadcast address.  Text that is not ``a.b.c.d/p`` with octets
+up to 255 and a prefix of 0-32 is rejected.  Lookup files also hold larger octets;
+for them the address can be read with the base-256 weighting of purchase address
+keys, so that ``256.0.0.0`` is key ``2^32``.  Blocks of prefix 31 and 32 have no such
 hosts; they collapse to the range ``[0, 0]``, which is how the historic subnet
 calculation reported them, so lookups treat them the same way.
 """
@@ -24,19 +24,22 @@ def _group(c: Column, i: int) -> Column:
     return F.regexp_extract(c, CIDR_TEXT, i).try_cast("bigint")
 
 
-def is_valid_cidr(network: str | Column) -> Column:
-    """True when the text is ``a.b.c.d/p`` (1-3 digit octets) with ``p`` 0-32."""
+def is_valid_cidr(network: str | Column, carry: bool = False) -> Column:
+    """True when the text is ``a.b.c.d/p`` with ``p`` 0-32 and, unless ``carry``, octets up to 255."""
     c = col_of(network)
-    return F.coalesce(c.rlike(CIDR_TEXT) & (_group(c, 5) <= 32), F.lit(False))
+    valid = c.rlike(CIDR_TEXT) & (_group(c, 5) <= 32)
+    if not carry:
+        valid = valid & (F.greatest(*(_group(c, i) for i in range(1, 5))) <= 255)
+    return F.coalesce(valid, F.lit(False))
 
 
-def cidr_host_range(network: str | Column, fail_on_invalid: bool = True) -> Column:
+def cidr_host_range(network: str | Column, fail_on_invalid: bool = True, carry: bool = False) -> Column:
     """Struct ``(lo, hi)`` of the first and last host address keys of a block.
 
     ``N`` is the block address with its host bits cleared; ``lo = N + 1`` and
     ``hi = N + 2^(32-p) - 2``, or ``(0, 0)`` for ``/31`` and ``/32``.  Invalid
     text raises an error naming the text, unless ``fail_on_invalid`` is False,
-    in which case both bounds are NULL.
+    in which case both bounds are NULL.  ``carry`` accepts octets above 255.
     """
     c = col_of(network)
     address = (
@@ -51,7 +54,7 @@ def cidr_host_range(network: str | Column, fail_on_invalid: bool = True) -> Colu
     tiny = prefix >= 31
     lo = F.when(tiny, F.lit(0).cast("bigint")).otherwise(base + 1)
     hi = F.when(tiny, F.lit(0).cast("bigint")).otherwise(base + size - 2)
-    valid = is_valid_cidr(c)
+    valid = is_valid_cidr(c, carry)
     if fail_on_invalid:
         bad = F.raise_error(F.concat(F.lit("invalid CIDR network text: '"), F.coalesce(c, F.lit("NULL")), F.lit("'")))
         lo = F.when(valid, lo).otherwise(bad)

@@ -54,9 +54,9 @@ def block_country_ranges(blocks: DataFrame, countries: DataFrame) -> DataFrame:
     whose id has no country vanish.  Both sides are reference data, so Spark
     picks the join strategy from their sizes.
     """
-    typed = blocks.select(parse_long("geoname_id").alias("geoname_id"), cidr_host_range("network").alias("_r")).where(
-        F.col("geoname_id").isNotNull()
-    )
+    # The network is checked in the filter itself, so bad text fails even in a block without a country.
+    checked = F.when(cidr_host_range("network")["lo"].isNotNull(), parse_long("geoname_id").isNotNull())
+    typed = blocks.where(checked).select(parse_long("geoname_id").alias("geoname_id"), cidr_host_range("network").alias("_r"))
     return typed.join(countries_by_id(countries), "geoname_id").select(
         F.col("_r.lo").alias("lo"), F.col("_r.hi").alias("hi"), "country_name"
     )
@@ -141,7 +141,7 @@ def code_lookup_entries(code_lines: DataFrame) -> DataFrame:
 def code_range_index(code_lines: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
     """The disjoint ``(lo, hi, code)`` index of the lookup file; later lines win."""
     entries = code_lookup_entries(code_lines)
-    rng = cidr_host_range("network")
+    rng = cidr_host_range("network", carry=True)
     ranges = entries.select("line_no", rng["lo"].alias("lo"), rng["hi"].alias("hi"), "code")
     return disjoint_ranges(ranges, order=["line_no"], payload=["hi", "code"], bucket_bits=bucket_bits).select(
         "lo", "hi", "code"

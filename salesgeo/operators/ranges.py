@@ -94,14 +94,12 @@ def bucketed_index(index: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) ->
 def size_checked_broadcast(side: DataFrame, max_rows: int | None) -> DataFrame:
     """Broadcast ``side`` only when it is proven to hold at most ``max_rows`` rows.
 
-    The side is persisted and counted first, so the count and the join read
-    one materialization.  Larger sides are returned as they are, and Spark
-    plans a shuffled join (with adaptive skew splitting) instead.
+    Counting reads the side once more, so it is meant for reference data and
+    summaries.  Nothing is cached: a cached table would outlive the query and hide
+    files that arrive later.  Larger sides are returned as they are, and Spark plans
+    a shuffled join (with adaptive skew splitting) instead.
     """
-    if max_rows is None:
-        return side
-    side = side.persist()
-    if side.count() <= max_rows:
+    if max_rows is not None and side.count() <= max_rows:
         return F.broadcast(side)
     return side
 
@@ -125,7 +123,6 @@ def lookup_side(
     )
     if broadcast_rows is None:
         return side, False
-    side = side.persist()
     if side.count() <= broadcast_rows:
         return F.broadcast(side), True
     return side, False

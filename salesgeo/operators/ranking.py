@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesgeo.operators.ranges import DEFAULT_BROADCAST_ROWS, size_checked_broadcast
-
 
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order``."""
@@ -38,37 +36,18 @@ def sort_by_measure(df: DataFrame, measure: str, key: str) -> DataFrame:
     return df.orderBy(F.desc(measure), F.asc_nulls_last(key))
 
 
-def rank_within_spread(
-    df: DataFrame, group: list[str], order: list[Column], name: str = "rank", partitions: int | None = None
-) -> DataFrame:
-    """Like :func:`rank_within`, without putting a whole group on one task.
+def rank_within_spread(df: DataFrame, group: list[str], measure: str, tie: str, name: str = "rank") -> DataFrame:
+    """Number the rows of each group by falling ``measure``, then ``tie``, without sorting a whole group on one task.
 
-    Rows are range-partitioned and sorted by ``group`` then ``order``, so a
-    large group spans several partitions.  Each row's number is its position
-    inside its partition's run of the group plus the sizes of that group's runs
-    in earlier partitions, taken from a summary with one row per (partition,
-    group) pair.  ``group`` plus ``order`` must make rows unique, so the sort,
-    and with it every number, is the same on a retry.
+    A summary counts the rows of each group per measure and first characters of
+    ``tie``; running totals over it give the rows that come before.  Only rows that
+    share all three are sorted together.  ``tie`` must be text.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    keys = [F.col(g) for g in group] + order
-    rows = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .withColumn("_gk", F.struct(*group))
-        .persist()
-    )
-    runs = rows.groupBy("_pid", "_gk").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    earlier = Window.partitionBy("_gk").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select(
-        F.col("_pid").alias("_rpid"),
-        F.col("_gk").alias("_rgk"),
-        "_first",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-    )
-    runs = size_checked_broadcast(runs, DEFAULT_BROADCAST_ROWS)
-    joined = rows.join(runs, (F.col("_pid") == F.col("_rpid")) & F.col("_gk").eqNullSafe(F.col("_rgk")))
-    number = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
-    return joined.withColumn(name, number).drop("_pid", "_pos", "_gk", "_rpid", "_rgk", "_first", "_offset")
+    keys = [*group, measure, "_start"]
+    rows = df.withColumn("_start", F.substring(tie, 1, 2))
+    earlier = Window.partitionBy(*group).orderBy(F.desc(measure), F.asc("_start")).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc(tie))) + F.col("_before")
+    return rows.join(before, same).withColumn(name, number.cast("bigint")).select(*df.columns, name)

@@ -102,7 +102,7 @@ def unresolved_address_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     misses = resolved.where(F.col("country").isNull())
     return misses.groupBy(F.shiftright("ip", 16).alias("prefix")).agg(
         F.sum("_n").alias("purchases"), F.sum("_s").alias("sales"), F.count(F.lit(1)).alias("addresses")
-    )
+    ).orderBy(F.desc("sales"), "prefix")
 
 
 def buyer_addresses_of(tables: SalesTables) -> DataFrame:

@@ -61,10 +61,13 @@ def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> Data
 
 
 def approx_distinct_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct product names per category."""
+    """Estimated distinct product names per category.
+
+    Names are hashed first, as the sketch itself leaves out empty text.
+    """
     valid = valid_purchases(open_tables(spark, folder).purchase_lines)
     return valid.groupBy("category").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("name", HLL_LG_K)).cast("double").alias("products")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("name").isNotNull(), F.xxhash64("name")), HLL_LG_K)).cast("double").alias("products")
     )
 
 

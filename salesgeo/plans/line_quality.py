@@ -21,7 +21,6 @@ from salesgeo.operators.cleaning import (
     valid_purchases,
     with_fields,
 )
-from salesgeo.operators.ranges import DEFAULT_BROADCAST_ROWS, size_checked_broadcast
 from salesgeo.sources.tables import open_tables
 
 
@@ -80,7 +79,7 @@ def duplicate_purchase_ids(spark: SparkSession, folder: str) -> DataFrame:
     # First find the repeated ids by shuffling ids alone (partially aggregated
     # per task); only rows of those ids then move with their line texts.
     repeated = valid.groupBy("id").agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") >= 2)
-    rows = valid.join(size_checked_broadcast(repeated, DEFAULT_BROADCAST_ROWS), "id")
+    rows = valid.join(repeated, "id")
     per_line_file = rows.groupBy("id", "occurrences", "line", "file_path").agg(F.count(F.lit(1)).alias("_n"))
     return per_line_file.groupBy("id", "occurrences").agg(
         F.count_distinct("line").alias("distinct_lines"),
@@ -101,7 +100,7 @@ def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("_a") != F.col("_b"))
         .select("_h")
     )
-    rows = hashed.join(size_checked_broadcast(candidates, DEFAULT_BROADCAST_ROWS), "_h")
+    rows = hashed.join(candidates, "_h")
     per_file = rows.groupBy("line", "file_path").agg(F.min("arrived_at").alias("_first"), F.max("arrived_at").alias("_last"))
     return (
         per_file.groupBy("line")

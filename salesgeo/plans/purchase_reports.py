@@ -69,7 +69,7 @@ def rank_products(spark: SparkSession, folder: str) -> DataFrame:
     counts = count_by_product(spark, folder)
     # A full ranking keeps every product, so a hot category is spread over
     # several tasks instead of one window partition.
-    return rank_within_spread(counts, ["category"], [F.desc("count"), F.asc("product_name")])
+    return rank_within_spread(counts, ["category"], "count", "product_name")
 
 
 def top_categories(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:

@@ -37,6 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc._jsc.sc().getCheckpointDir()
     root = current.get() if current.isDefined() else sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="salesgeo-checkpoints-")
     if not current.isDefined():
         sc.setCheckpointDir(root)

@@ -53,6 +53,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread_over_cores(df: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-partition ``df`` over all cores when its scan has fewer splits.
 
+    For inputs known to be a few large row groups; it shuffles every row.
+
     A Parquet file is split by row group, so a large file written as one row
     group is read by one task and every per-line step after it runs serially.
     Inputs with at least as many splits as cores (any input at cluster scale)
@@ -74,7 +76,7 @@ class SalesTables:
 
     @property
     def purchase_lines(self) -> DataFrame:
-        return spread_over_cores(read_table(self.spark, self.folder, "purchase_lines"), ["file_path", "line_no"])
+        return read_table(self.spark, self.folder, "purchase_lines")
 
     @property
     def network_blocks(self) -> DataFrame:

@@ -126,10 +126,9 @@ def start_sales_by_country(
     available_now: bool = False,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Running spending per resolved country; the range index is built once
-    per run and joined to every batch as a static side."""
-    static_index = index.persist()
-    resolved = geo.resolve_country(valid_purchases(lines), static_index, "ip", "countryName")
+    """Running spending per resolved country; the range index is joined to every
+    batch as a static side.  Pass a saved index, so that batches don't build it anew."""
+    resolved = geo.resolve_country(valid_purchases(lines), index, "ip", "countryName")
     totals = resolved.groupBy("countryName").agg(F.sum("price").alias("price"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -180,12 +179,21 @@ def start_hourly_category_counts(
 
 
 def event_time(date_text: Column) -> Column:
-    """Event wall-clock time (TIMESTAMP_NTZ) from ``YYYY-MM-DD HH:MM:SS`` text,
-    NULL for other spellings and for impossible dates."""
-    head = F.substring(date_text, 1, 19)
+    """Event wall-clock time (TIMESTAMP_NTZ) from ``YYYY-MM-DD HH:MM:SS`` or
+    ``YYYY-MM-DDTHH:MM:SSZ`` text, NULL for other spellings and for impossible dates."""
+    plain = F.regexp_replace(date_text, r"^(\S{10})T(\S{8})Z\z", "$1 $2")
     return F.when(
-        head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
-        F.try_to_timestamp(head, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
+        plain.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+        F.try_to_timestamp(plain, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
+    )
+
+
+def unplaced_lines(lines: DataFrame) -> DataFrame:
+    """``(file_path, line_no, arrived_at, line, reason)``: lines whose event time fits no window."""
+    wall = event_time(field("_parts", 5))
+    reason = F.when(wall.isNull(), "no event time").when(wall > F.col("arrived_at"), "later than arrival")
+    return with_fields(lines).where(F.col("n_fields") >= 6).withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "file_path", "line_no", "arrived_at", "line", "reason"
     )
 
 
@@ -216,19 +224,22 @@ def start_event_time_category_counts(
     """Valid purchases per category in one-hour windows of event time.
 
     Lines whose event time is older than the watermark (the latest event time
-    seen minus ``lateness``) are dropped; lines without a usable event time
-    cannot be placed in a window and are not counted.
+    seen minus ``lateness``) are dropped.  Lines without a usable event time, or with
+    one after their own arrival, are not counted and don't move the watermark;
+    :func:`unplaced_lines` lists them.
     """
     split = with_fields(lines).where(F.col("n_fields") >= 6)
     wall = event_time(field("_parts", 5))
     timed = (
         split.select(
+            "arrived_at",
             _as_utc_instant(wall).alias("_t"),
             wall_clock_hour(wall).alias("window_start"),
             field("_parts", 2).alias("category"),
             _valid_flag(split).alias("_valid"),
         )
-        .where(F.col("_t").isNotNull())
+        .where(F.col("_t") <= _as_utc_instant(F.col("arrived_at")))
+        .drop("arrived_at")
         .withWatermark("_t", lateness)
     )
     counts = timed.groupBy(F.window("_t", "1 hour").alias("_w"), "window_start", "category").agg(
@@ -252,11 +263,9 @@ def start_enriched_purchases(
 ) -> StreamingQuery:
     """Append typed, country-enriched rows to ``table_path`` and short lines to
     ``quarantine_path``, each micro-batch exactly once."""
-    static_index = index.persist()
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        enriched = geo.resolve_country(typed_purchases(batch), static_index, "ip", "country_name")
+        enriched = geo.resolve_country(typed_purchases(batch), index, "ip", "country_name")
         commits.write_once(enriched.select(*TYPED_COLUMNS, "country_name"), table_path, batch_id)
         commits.write_once(short_lines(batch), quarantine_path, batch_id)
         batch.unpersist()

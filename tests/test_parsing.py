@@ -81,7 +81,6 @@ def test_strip_low_chars(spark):
         ("10.0.0.0/30", 167772161, 167772162),
         ("10.0.0.0/31", 0, 0),
         ("10.0.0.5/32", 0, 0),
-        ("256.0.0.0/8", 4294967297, 4311744510),
     ],
 )
 def test_cidr_host_range(spark, cidr, lo, hi):
@@ -89,8 +88,13 @@ def test_cidr_host_range(spark, cidr, lo, hi):
     assert (got["lo"], got["hi"]) == (lo, hi)
 
 
-@pytest.mark.parametrize("bad", ["10.0.0.0", "10.0.0/8", "10.0.0.0/33", "abc", "", "1.2.3.4/8 "])
+@pytest.mark.parametrize("bad", ["10.0.0.0", "10.0.0/8", "10.0.0.0/33", "999.0.0.0/24", "abc", "", "1.2.3.4/8 "])
 def test_cidr_fails_clearly(spark, bad):
     df = spark.createDataFrame([(bad,)], "n string").select(cidr_host_range("n").alias("r"))
     with pytest.raises(Exception, match="invalid CIDR network text"):
         df.collect()
+
+
+def test_lookup_file_networks_may_carry(spark):
+    df = spark.createDataFrame([("256.0.0.0/8",)], "n string").select(cidr_host_range("n", carry=True).alias("r"))
+    assert tuple(df.first()["r"]) == (4294967297, 4311744510)

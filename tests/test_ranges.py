@@ -97,7 +97,7 @@ def test_spread_rank_matches_window_rank(spark):
     df = spark.createDataFrame(rows, "category string, product_name string, count bigint")
     order = [F.desc("count"), F.asc("product_name")]
     want = sorted((tuple(r) for r in rank_within(df, ["category"], order).collect()), key=str)
-    got = sorted((tuple(r) for r in rank_within_spread(df, ["category"], order, partitions=6).collect()), key=str)
+    got = sorted((tuple(r) for r in rank_within_spread(df, ["category"], "count", "product_name").collect()), key=str)
     assert got == want
 
 

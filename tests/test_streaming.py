@@ -149,7 +149,7 @@ def test_event_time_windows_drop_only_late_lines(spark, tmp_path):
         ("f2", 2, t0, "7;toys;ball;1.0;2023-10-31 10:30:00;1.2.3.4"),
     ]
     # Made-up end-of-input marker: invalid id, far-future event time.
-    marker = [("end", 0, t0, "x;;;;2999-01-01 00:00:00;-")]
+    marker = [("end", 0, dt.datetime(2999, 1, 2), "x;;;;2999-01-01 00:00:00;-")]
     _land_rows(spark, landing, "a", first, 1_600_000_000)
     stream = spark.readStream.schema("file_path STRING, line_no BIGINT, arrived_at TIMESTAMP_NTZ, line STRING").option(
         "maxFilesPerTrigger", "1"
