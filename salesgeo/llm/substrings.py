@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from salesgeo.session import scratch_folder
 
@@ -84,11 +84,11 @@ def _bytes(text: pa.Scalar) -> np.ndarray:
 
 
 def corpus_runs(texts: DataFrame) -> DataFrame:
-    """``(anchor, bucket, doc_id, place)`` for ``texts(doc_id, text)`` with binary text.
+    """``(anchor, bucket, doc_id, start, more, known)`` for ``texts(doc_id, text)`` with binary text.
 
     Of the runs of a batch with the same text only the earliest stays comparable; the
-    others are known to be repeated and get an anchor of their own.  ``place`` holds the
-    first start, the number of further starts and that mark in one number (see :func:`_unpack`).
+    others are ``known`` to be repeated and get an anchor of their own.  ``more`` is the
+    number of starts after the first.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,30 +103,24 @@ def corpus_runs(texts: DataFrame) -> DataFrame:
             known = (doc_id != doc_id[lead]) | (start != start[lead])
             anchor = np.where(known, (doc_id.view(np.uint64) * _HERE + start.view(np.uint64) * _LATER).view(np.int64), anchor)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (anchor, bucket, doc_id, start << 8 | more << 1 | known)],
-                ["anchor", "bucket", "doc_id", "place"],
+                [pa.array(x) for x in (anchor, bucket, doc_id, start.astype(np.int32), more.astype(np.int32), known)],
+                ["anchor", "bucket", "doc_id", "start", "more", "known"],
             )
 
-    return texts.where("doc_id is not null").mapInArrow(scan, "anchor long, bucket long, doc_id long, place long")
-
-
-def _unpack(place: Column) -> tuple[Column, Column, Column]:
-    """``(first start, further starts, known to be repeated)`` of a run."""
-    return F.shiftright(place, 8).cast("int"), F.shiftright(place, 1).bitwiseAND(127).cast("int"), place.bitwiseAND(1) == 1
+    return texts.where("doc_id is not null").mapInArrow(scan, "anchor long, bucket long, doc_id long, start int, more int, known boolean")
 
 
 def repeated_runs(found: DataFrame) -> DataFrame:
     """``(doc_id, start, more, whole)``: runs repeated as a ``whole``, and those to compare string by string."""
-    within = Window.partitionBy("anchor").orderBy("bucket", "doc_id", "place")
+    within = Window.partitionBy("anchor").orderBy("bucket", "doc_id", "start")
     every = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = found.select(
-        "*", F.lag(F.struct("bucket", "doc_id", "place")).over(within).alias("before"), F.min("bucket").over(every).alias("least"), F.max("bucket").over(every).alias("most")
+        "*", F.lag(F.struct("bucket", "doc_id", "start")).over(within).alias("before"), F.min("bucket").over(every).alias("least"), F.max("bucket").over(every).alias("most")
     )
-    start, more, known = _unpack(F.col("place"))
     # A repeated row of the same document is no earlier occurrence.
-    again = (F.col("before.doc_id") == F.col("doc_id")) & (F.col("before.place") == F.col("place"))
-    whole = known | F.coalesce((F.col("before.bucket") == F.col("bucket")) & ~again, F.lit(False))
-    return ranked.select("doc_id", start.alias("start"), more.alias("more"), whole.alias("whole"), (F.col("least") != F.col("most")).alias("mixed")).where("whole or mixed").drop("mixed")
+    again = (F.col("before.doc_id") == F.col("doc_id")) & (F.col("before.start") == F.col("start"))
+    whole = F.col("known") | F.coalesce((F.col("before.bucket") == F.col("bucket")) & ~again, F.lit(False))
+    return ranked.select("doc_id", "start", "more", whole.alias("whole"), (F.col("least") != F.col("most")).alias("mixed")).where("whole or mixed").drop("mixed")
 
 
 def kept_bytes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, bytes]:
