@@ -142,7 +142,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         })
         .checkpoint()
     )
-    rows = _kinds(rows)
+    rows = _kinds(rows).checkpoint()
     sound = rows.where(~F.col("base_failed"))
     middle = sound.groupBy("kind").agg(*(F.percentile_approx(f, 0.5).alias(f"mid_{f}") for f in FEATURES))
     start = sound.join(middle.withColumnRenamed("kind", "mid_kind"), F.col("kind").eqNullSafe(F.col("mid_kind")))

@@ -59,7 +59,8 @@ def path_templates(paths: DataFrame) -> DataFrame:
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     rows = paths.withColumns({"segments": segments, "template": F.lit("")})
     for level in range(DEPTH):
-        rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
+        # Each level reads its rows three times; a written table keeps the plan from tripling with every level.
+        rows = rows.withColumn("segment", F.get("segments", F.lit(level))).checkpoint()
         branches = rows.where("segment is not null").groupBy("host", "template", "segment").agg(F.sum("pages").alias("n"))
         parents = branches.groupBy("host", "template").agg(F.sum("n").alias("of"))
         literal = branches.join(parents, ["host", "template"]).where((F.col("n") >= LITERAL_PAGES) & (F.col("n") >= LITERAL_SHARE * F.col("of")))
