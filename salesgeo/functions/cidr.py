@@ -33,6 +33,15 @@ def is_valid_cidr(network: str | Column, carry: bool = False) -> Column:
     return F.coalesce(valid, F.lit(False))
 
 
+def cidr_slot(network: str | Column) -> Column:
+    """Struct ``(prefix, slot)`` of valid CIDR text: an address key lies in the network,
+    first and last address included, when ``key >> (32 - prefix)`` equals ``slot``."""
+    c = col_of(network)
+    prefix = _group(c, 5).cast("int")
+    address = _group(c, 1) * 16777216 + _group(c, 2) * 65536 + _group(c, 3) * 256 + _group(c, 4)
+    return F.struct(prefix.alias("prefix"), F.call_function("shiftright", address, F.lit(32) - prefix).alias("slot"))
+
+
 def cidr_host_range(network: str | Column, fail_on_invalid: bool = True, carry: bool = False) -> Column:
     """Struct ``(lo, hi)`` of the first and last host address keys of a block.
 

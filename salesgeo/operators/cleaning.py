@@ -121,6 +121,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return reject_reason(lines).where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
 
 
+def first_deliveries(lines: DataFrame) -> DataFrame:
+    """One row per distinct non-empty line text: its earliest arrival, then least file path and line number."""
+    earliest = F.min(F.struct("arrived_at", "file_path", "line_no")).alias("_f")
+    firsts = lines.where(F.col("line") != "").groupBy("line").agg(earliest)
+    return firsts.select("_f.file_path", "_f.line_no", "_f.arrived_at", "line")
+
+
 def short_lines(lines: DataFrame) -> DataFrame:
     """Lines with fewer than six fields, for the ingestion quarantine."""
     split = with_fields(lines).where(F.col("n_fields") < 6)

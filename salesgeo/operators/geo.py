@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesgeo.functions.cidr import cidr_host_range
+from salesgeo.functions.cidr import cidr_host_range, cidr_slot
 from salesgeo.functions.parsing import address_key, field, parse_long, split_fields, strip_low_chars
 from salesgeo.operators.ranges import (
     DEFAULT_BROADCAST_ROWS,
@@ -21,6 +21,7 @@ from salesgeo.operators.ranges import (
     disjoint_ranges,
     range_lookup,
     range_lookup_aggregate,
+    size_checked_broadcast,
 )
 
 
@@ -54,12 +55,36 @@ def block_country_ranges(blocks: DataFrame, countries: DataFrame) -> DataFrame:
     whose id has no country vanish.  Both sides are reference data, so Spark
     picks the join strategy from their sizes.
     """
+    rng = cidr_host_range("network")
+    return blocks_with_country(blocks, countries).select(rng["lo"].alias("lo"), rng["hi"].alias("hi"), "country_name")
+
+
+def blocks_with_country(blocks: DataFrame, countries: DataFrame) -> DataFrame:
+    """``(network, country_name)`` of every block paired with a country on the integer id."""
     # The network is checked in the filter itself, so bad text fails even in a block without a country.
     checked = F.when(cidr_host_range("network")["lo"].isNotNull(), parse_long("geoname_id").isNotNull())
-    typed = blocks.where(checked).select(parse_long("geoname_id").alias("geoname_id"), cidr_host_range("network").alias("_r"))
-    return typed.join(countries_by_id(countries), "geoname_id").select(
-        F.col("_r.lo").alias("lo"), F.col("_r.hi").alias("hi"), "country_name"
+    typed = blocks.where(checked).select(parse_long("geoname_id").alias("geoname_id"), "network")
+    return typed.join(countries_by_id(countries), "geoname_id").select("network", "country_name")
+
+
+def smallest_block_country(
+    facts: DataFrame, blocks: DataFrame, countries: DataFrame, key: str = "ip", out: str = "containing"
+) -> DataFrame:
+    """Add column ``out``: the country of the smallest block that contains ``key``, NULL if none does.
+
+    ``facts`` must have one row per key.  A key has one possible network of each prefix
+    length, so containment is an equality join on 33 candidates a key.  Of several names for
+    one network the greatest in binary order holds.
+    """
+    slot = cidr_slot("network")
+    named = blocks_with_country(blocks, countries).select(slot["prefix"].alias("_prefix"), slot["slot"].alias("_slot"), "country_name")
+    named = named.groupBy("_prefix", "_slot").agg(F.max("country_name").alias("_name"))
+    tried = facts.withColumn("_prefix", F.explode(F.sequence(F.lit(0), F.lit(32)))).withColumn(
+        "_slot", F.call_function("shiftright", F.col(key), F.lit(32) - F.col("_prefix"))
     )
+    found = tried.join(size_checked_broadcast(named, DEFAULT_BROADCAST_ROWS), ["_prefix", "_slot"], "left")
+    longest = F.max_by("_name", F.when(F.col("_name").isNotNull(), F.col("_prefix")))
+    return found.groupBy(*facts.columns).agg(longest.alias(out))
 
 
 def block_country_text_pairs(blocks: DataFrame, countries: DataFrame) -> DataFrame:

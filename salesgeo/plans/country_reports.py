@@ -16,7 +16,7 @@ from salesgeo.operators.ranges import DEFAULT_BROADCAST_ROWS, bucketed_index, si
 from salesgeo.operators.ranking import sort_by_measure, top_k, top_n_per_group
 from salesgeo.plans.geography import code_index_of, country_index_of
 from salesgeo.plans.purchase_reports import event_day, is_finite
-from salesgeo.sources.tables import SalesTables, open_tables
+from salesgeo.sources.tables import DeliveredFiles, SalesTables, open_tables
 
 TOP_N = 10
 
@@ -29,7 +29,10 @@ def resolved_valid(tables: SalesTables, out: str = "country") -> DataFrame:
 
 def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Total valid spending per buyer country, largest first, no limit; NULL is one group."""
-    t = open_tables(spark, folder)
+    return sales_by_country_of(open_tables(spark, folder))
+
+
+def sales_by_country_of(t: SalesTables | DeliveredFiles) -> DataFrame:
     totals = geo.country_aggregate(valid_purchases(t.purchase_lines), country_index_of(t), [], {"price": "price"}, out="countryName")
     return sort_by_measure(totals, "price", "countryName")
 
@@ -37,7 +40,10 @@ def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
 def top_countries(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
     """The ``n`` countries with the highest spending over rows with a valid
     price and address, whatever the id."""
-    t = open_tables(spark, folder)
+    return top_countries_of(open_tables(spark, folder), n)
+
+
+def top_countries_of(t: SalesTables | DeliveredFiles, n: int = TOP_N) -> DataFrame:
     totals = geo.country_aggregate(geo_valid_purchases(t.purchase_lines), country_index_of(t), [], {"price": "sales"})
     return top_k(totals, n, [F.desc("sales"), F.asc_nulls_last("country")])
 
@@ -45,7 +51,10 @@ def top_countries(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame
 def exact_address_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Valid sales whose raw address text equals a block's network text, with
     the block's country; one row per pairing."""
-    t = open_tables(spark, folder)
+    return exact_address_matches_of(open_tables(spark, folder))
+
+
+def exact_address_matches_of(t: SalesTables | DeliveredFiles) -> DataFrame:
     pairs = geo.block_country_text_pairs(t.network_blocks, t.country_names).select(
         F.col("network").alias("ipaddr"), "country_name"
     )
@@ -57,7 +66,11 @@ def exact_address_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_country_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Spending per country over exact address-text pairings; empty when nothing pairs."""
-    matches = exact_address_matches(spark, folder)
+    return sales_by_country_exact_of(open_tables(spark, folder))
+
+
+def sales_by_country_exact_of(t: SalesTables | DeliveredFiles) -> DataFrame:
+    matches = exact_address_matches_of(t)
     totals = matches.groupBy(F.col("country_name").alias("country")).agg(F.sum("price").alias("sales"))
     return sort_by_measure(totals, "sales", "country")
 

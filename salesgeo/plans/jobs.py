@@ -7,13 +7,17 @@ output table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesgeo.operators.cleaning import TYPED_COLUMNS, lines_with_fields, short_lines, typed_purchases, valid_purchases
 from salesgeo.operators.geo import country_range_index
+from salesgeo.plans import country_reports
 from salesgeo.plans.purchase_reports import TOP_N, top_categories_of, top_products_with_counts_of
-from salesgeo.sinks.jdbc import append_top_categories, append_top_products, write_report
-from salesgeo.sources.tables import read_event_files
+from salesgeo.sinks.jdbc import append_country_sales, append_top_categories, append_top_products
+from salesgeo.sources.tables import DeliveredFiles, read_event_files
 
 
 def top_categories_job(spark: SparkSession, events_root: str, url: str, properties: dict[str, str] | None = None) -> DataFrame:
@@ -50,9 +54,30 @@ def top_products_job(
     return report
 
 
-def write_country_sales(report: DataFrame, url: str, properties: dict[str, str] | None = None) -> None:
-    """Append a (country, sales) report to the country sales table."""
-    write_report(report, url, "top_sales_by_country", properties)
+def country_reports_job(
+    spark: SparkSession,
+    events_root: str,
+    blocks_path: str,
+    countries_path: str,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """The three country spending reports over delivered event files and geography CSV files.
+
+    Returns ``(report, country, sales)``, one row per report and country.  With a database
+    ``url`` the exact-address report is also appended to the country sales table.
+    """
+    files = DeliveredFiles(spark, events_root, blocks_path, countries_path)
+    exact = country_reports.sales_by_country_exact_of(files)
+    if url is not None:
+        append_country_sales(exact, url, properties)
+    reports = {
+        "sales_by_country": country_reports.sales_by_country_of(files).toDF("country", "sales"),
+        "top_countries": country_reports.top_countries_of(files),
+        "sales_by_country_exact": exact,
+    }
+    named = [rows.select(F.lit(name).alias("report"), "country", "sales") for name, rows in reports.items()]
+    return reduce(DataFrame.unionByName, named)
 
 
 def ingest_lines(lines: DataFrame, typed_path: str, quarantine_path: str) -> None:

@@ -1,5 +1,5 @@
 -- Every network block with its integer country id and first and last host keys.
-SELECT network, geoname_id, gid,
+SELECT network, geoname_id, gid, base, size,
        CASE WHEN NOT ok THEN error('invalid CIDR network text: ' || coalesce(network, 'NULL'))
             WHEN pfx >= 31 THEN 0 ELSE base + 1 END AS lo,
        CASE WHEN NOT ok THEN error('invalid CIDR network text: ' || coalesce(network, 'NULL'))

@@ -137,11 +137,12 @@ def read_event_files(spark: SparkSession, root: str, line_numbers: bool = True)
 def read_geo_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read comma-separated geography files with a header line in every file.
 
-    Real CSV quoting applies, so a quoted name keeps its inner comma.  All
+    Real CSV quoting applies, so a quoted name keeps its inner comma, and doubled quotes are one.  All
     columns are text; missing trailing fields read as NULL.
     """
     schema = ", ".join(f"`{c}` STRING" for c in columns)
-    return spark.read.option("header", "true").option("mode", "PERMISSIVE").schema(schema).csv(path)
+    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
+    return reader.option("escape", '"').schema(schema).csv(path)
 
 
 def read_blocks_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -152,6 +153,28 @@ def read_countries_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_geo_csv(spark, path, COUNTRY_COLUMNS)
 
 
+@dataclass(frozen=True)
+class DeliveredFiles:
+    """The tables behind the country reports, read from event files and geography CSV files."""
+
+    spark: SparkSession
+    events_root: str
+    blocks_path: str
+    countries_path: str
+
+    @property
+    def purchase_lines(self) -> DataFrame:
+        return read_event_files(self.spark, self.events_root, line_numbers=False)
+
+    @property
+    def network_blocks(self) -> DataFrame:
+        return read_blocks_csv(self.spark, self.blocks_path)
+
+    @property
+    def country_names(self) -> DataFrame:
+        return read_countries_csv(self.spark, self.countries_path)
+
+
 def read_lookup_file(spark: SparkSession, path: str) -> DataFrame:
     """Read an address-to-code lookup file as ``(line_no, line)`` rows.
 

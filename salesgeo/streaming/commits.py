@@ -31,16 +31,29 @@ def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     return recorded is not None and not recorded.where(F.col("batch_id") == batch_id).isEmpty()
 
 
-def write_once(df: DataFrame, root: str, batch_id: int) -> None:
+def latest_commit(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """The most recent recorded (batch_id, attempt) under ``root``."""
+    recorded = commits(spark, root)
+    last = None if recorded is None else recorded.orderBy(F.desc("batch_id")).first()
+    return None if last is None else (last["batch_id"], last["attempt"])
+
+
+def write_once(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as batch ``batch_id`` under ``root`` unless already recorded."""
     spark = df.sparkSession
     if is_committed(spark, root, batch_id):
         return
     attempt = uuid.uuid4().hex
-    df.write.parquet(f"{root}/batch_id={batch_id}/attempt={attempt}")
+    df.write.partitionBy(*partition_by or []).parquet(f"{root}/batch_id={batch_id}/attempt={attempt}")
     spark.createDataFrame([(batch_id, attempt)], COMMITS_SCHEMA).write.mode("append").parquet(f"{root}/_commits")
 
 
+def write_next(df: DataFrame, root: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as a new version of the table under ``root``."""
+    last = latest_commit(df.sparkSession, root)
+    write_once(df, root, 0 if last is None else last[0] + 1, partition_by)
+
+
 def read_committed(spark: SparkSession, root: str, columns: list[str], before: int | None = None) -> DataFrame | None:
     """Rows of every recorded batch (only those below ``before`` if given)."""
     recorded = commits(spark, root)
@@ -54,9 +67,7 @@ def read_committed(spark: SparkSession, root: str, columns: list[str], before: i
 
 def read_latest(spark: SparkSession, root: str, columns: list[str]) -> DataFrame | None:
     """Rows of the most recent recorded batch: the current state of a report."""
-    recorded = commits(spark, root)
-    if recorded is None:
+    last = latest_commit(spark, root)
+    if last is None:
         return None
-    latest = recorded.agg(F.max("batch_id").alias("batch_id"))
-    chosen = recorded.join(latest, "batch_id").dropDuplicates(["batch_id"])
-    return spark.read.parquet(root).join(F.broadcast(chosen), ["batch_id", "attempt"]).select(*columns)
+    return spark.read.parquet(f"{root}/batch_id={last[0]}/attempt={last[1]}").select(*columns)

@@ -1,87 +1,53 @@
-"""Incremental batch runs: add newly arrived files to stored country totals.
+"""Incremental runs: add newly delivered files to stored country totals.
 
-A run reads only event files that no committed run has processed, resolves
-their valid purchases to countries, and merges the per-country sums into the
-stored totals (insert new countries, add to existing ones; the NULL country is
-one row).  Each run attempt writes new folders and never deletes anything:
+Each run takes the files that landed since the last one from a file stream, which
+keeps track of them in its checkpoint, so old files are never read again.  Under
+``state`` lie:
 
-* ``files/run=<r>/attempt=<a>``: the file paths the run processed;
-* ``ledger/run=<r>/attempt=<a>``: the per-file, per-country sums it added;
-* ``totals/run=<r>/attempt=<a>``: the full totals after the run;
-* ``_runs``: one row per committed run, naming its attempt, written last.
+* ``progress``: the stream's own record of the files it has taken;
+* ``ledger``: per batch of files, the sums that each ``file_path`` added per country;
+* ``totals``: the full totals after each batch.
 
-Only committed attempts count.  An attempt that stopped before its commit is
-ignored and the run is redone as a new attempt, so a rerun after a stop adds
-no file twice.
+A batch that stopped half-way is taken again with the same files and number, and what
+it had already recorded is not written twice (see :mod:`salesgeo.streaming.commits`).
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesgeo.operators import geo
 from salesgeo.operators.cleaning import valid_purchases
-from salesgeo.operators.ranges import DEFAULT_BROADCAST_ROWS, size_checked_broadcast
-
-RUNS_SCHEMA = "run INT, attempt STRING"
-
+from salesgeo.streaming import commits
 
-def committed_runs(spark: SparkSession, state: str) -> list[tuple[int, str]]:
-    """(run, attempt) of every committed run, in run order (one small row each)."""
-    try:
-        runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{state}/_runs")
-    except AnalysisException:
-        return []
-    return sorted((r["run"], r["attempt"]) for r in runs.collect())
+TOTALS_SCHEMA = "countryName STRING, price DOUBLE"
 
 
 def stored_totals(spark: SparkSession, state: str) -> DataFrame:
-    """The country totals after the latest committed run (empty before any)."""
-    runs = committed_runs(spark, state)
-    if not runs:
-        return spark.createDataFrame([], "countryName STRING, price DOUBLE")
-    run, attempt = runs[-1]
-    return spark.read.parquet(f"{state}/totals/run={run}/attempt={attempt}").select("countryName", "price")
+    """The country totals after the latest run (empty before any)."""
+    totals = commits.read_latest(spark, f"{state}/totals", ["countryName", "price"])
+    return spark.createDataFrame([], TOTALS_SCHEMA) if totals is None else totals
 
 
-def update_country_totals(spark: SparkSession, lines: DataFrame, index: DataFrame, state: str) -> DataFrame:
-    """Process the files of ``lines`` not yet processed and return the new totals.
+def update_country_totals(lines: DataFrame, index: DataFrame, state: str) -> DataFrame:
+    """Add the files that landed since the last run, and return the new totals.
 
-    ``lines`` holds every delivered line so far (the ``purchase_lines``
-    columns); ``index`` is the disjoint country range index.
+    ``lines`` is a stream of purchase lines (:func:`salesgeo.streaming.jobs.read_deliveries`
+    or ``read_delivered_text``); ``index`` is the disjoint country range index.
     """
-    runs = committed_runs(spark, state)
-    run = runs[-1][0] + 1 if runs else 0
-    attempt = uuid.uuid4().hex
-    new_lines = lines
-    if runs:
-        chosen = spark.createDataFrame(runs, RUNS_SCHEMA)
-        done = spark.read.parquet(f"{state}/files").join(F.broadcast(chosen), ["run", "attempt"]).select("file_path")
-        # One row per processed file: broadcast when its size is proven, so the
-        # delivered lines are filtered where they are read, without a shuffle.
-        done = size_checked_broadcast(done.distinct(), DEFAULT_BROADCAST_ROWS)
-        new_lines = lines.join(done, "file_path", "left_anti")
-    new_lines = new_lines.persist()
-
-    here = f"run={run}/attempt={attempt}"
-    new_lines.select("file_path").distinct().write.parquet(f"{state}/files/{here}")
-    resolved = geo.resolve_country(valid_purchases(new_lines), index, "ip", "countryName")
-    resolved.groupBy("file_path", "countryName").agg(F.sum("price").alias("price")).write.parquet(f"{state}/ledger/{here}")
-
-    added = spark.read.parquet(f"{state}/ledger/{here}").groupBy("countryName").agg(F.sum("price").alias("_add"))
-    previous = stored_totals(spark, state)
-    merged = previous.join(added, previous["countryName"].eqNullSafe(added["countryName"]), "full_outer").select(
-        F.coalesce(previous["countryName"], added["countryName"]).alias("countryName"),
-        F.when(previous["price"].isNull(), added["_add"])
-        .when(added["_add"].isNull(), previous["price"])
-        .otherwise(previous["price"] + added["_add"])
-        .alias("price"),
-    )
-    merged.write.parquet(f"{state}/totals/{here}")
-    spark.createDataFrame([(run, attempt)], RUNS_SCHEMA).write.mode("append").parquet(f"{state}/_runs")
-    new_lines.unpersist()
+    spark = lines.sparkSession
+    ledger, totals = f"{state}/ledger", f"{state}/totals"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if commits.is_committed(spark, totals, batch_id):
+            return
+        added = geo.country_aggregate(valid_purchases(batch), index, ["file_path"], {"price": "price"}, out="countryName")
+        commits.write_once(added, ledger, batch_id)
+        added = commits.read_latest(spark, ledger, ["countryName", "price"])
+        merged = stored_totals(spark, state).unionByName(added).groupBy("countryName").agg(F.sum("price").alias("price"))
+        commits.write_once(merged, totals, batch_id)
+
+    run = lines.writeStream.option("checkpointLocation", f"{state}/progress").trigger(availableNow=True).foreachBatch(add).start()
+    run.awaitTermination()
     return stored_totals(spark, state)

@@ -24,9 +24,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesgeo.functions.parsing import field, parse_long, parse_price
+from salesgeo.functions.parsing import event_time, field, parse_long, parse_price
 from salesgeo.operators import geo
-from salesgeo.operators.cleaning import TYPED_COLUMNS, rejected_lines, short_lines, typed_purchases, valid_purchases, with_fields
+from salesgeo.operators.cleaning import (
+    TYPED_COLUMNS,
+    rejected_lines,
+    short_lines,
+    typed_purchases,
+    valid_purchases,
+    with_fields,
+)
 from salesgeo.operators.ranking import top_n_per_group
 from salesgeo.plans.purchase_reports import TOP_N
 from salesgeo.streaming import commits
@@ -178,16 +185,6 @@ def start_hourly_category_counts(
     return _trigger(writer, available_now, interval).start()
 
 
-def event_time(date_text: Column) -> Column:
-    """Event wall-clock time (TIMESTAMP_NTZ) from ``YYYY-MM-DD HH:MM:SS`` or
-    ``YYYY-MM-DDTHH:MM:SSZ`` text, NULL for other spellings and for impossible dates."""
-    plain = F.regexp_replace(date_text, r"^(\S{10})T(\S{8})Z\z", "$1 $2")
-    return F.when(
-        plain.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
-        F.try_to_timestamp(plain, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
-    )
-
-
 def unplaced_lines(lines: DataFrame) -> DataFrame:
     """``(file_path, line_no, arrived_at, line, reason)``: lines whose event time fits no window."""
     wall = event_time(field("_parts", 5))
@@ -302,26 +299,23 @@ def start_first_deliveries(
 ) -> StreamingQuery:
     """Pass on each non-empty line text only at its first delivery.
 
-    Within a batch the earliest copy (arrival, then file path, then line
-    number) is kept; copies whose text an earlier batch already passed on are
-    dropped by an anti-join against the output of earlier batches, so a
-    replayed batch neither duplicates nor loses lines.
+    The lines seen so far are an aggregation in the state store: each keeps its earliest
+    copy (arrival, then file path, then line number) and the time of the batch that first
+    held it.  A batch passes on only the lines that it is the first to hold, so later
+    copies change the state but are never output.
     """
-    spark = lines.sparkSession
+    now = F.current_timestamp()  # one value for a whole micro-batch, also when it is replayed
+    seen = (
+        lines.where(F.col("line") != "")
+        .withColumn("_now", now)
+        .groupBy("line")
+        .agg(F.min(F.struct("arrived_at", "file_path", "line_no")).alias("_f"), F.min("_now").alias("_since"))
+        .where(F.col("_since") == now)
+        .select("_f.file_path", "_f.line_no", "_f.arrived_at", "line")
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        firsts = (
-            batch.where(F.col("line") != "")
-            .groupBy("line")
-            .agg(F.min(F.struct("arrived_at", "file_path", "line_no")).alias("_f"))
-            .select("_f.file_path", "_f.line_no", "_f.arrived_at", "line")
-        )
-        seen = commits.read_committed(spark, out_path, ["line"], before=batch_id)
-        if seen is not None:
-            firsts = firsts.join(seen, "line", "left_anti")
-        commits.write_once(firsts.select("file_path", "line_no", "arrived_at", "line"), out_path, batch_id)
+        commits.write_once(batch, out_path, batch_id)
 
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = seen.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _trigger(writer, available_now, interval).start()
-
-

@@ -68,10 +68,10 @@ def test_saved_country_index_serves_lookups(spark, small_folder, tmp_path):
 
 
 def test_country_sales_append(spark, fixture_folder):
-    from salesgeo.plans.jobs import write_country_sales
+    from salesgeo.sinks.jdbc import append_country_sales
 
     url = f"jdbc:derby:memory:sales_{uuid.uuid4().hex};create=true"
-    write_country_sales(country_reports.sales_by_country_exact(spark, fixture_folder), url, DERBY)
+    append_country_sales(country_reports.sales_by_country_exact(spark, fixture_folder), url, DERBY)
     back = spark.read.option("pushDownPredicate", "false").jdbc(url, "top_sales_by_country", properties=DERBY)
     assert [tuple(r) for r in back.collect()] == [("Alba", 16.0)]
 

@@ -11,7 +11,7 @@ from salesgeo.operators.cleaning import TYPED_COLUMNS
 from salesgeo.operators.geo import country_range_index
 from salesgeo.plans import country_reports, line_quality, purchase_reports
 from salesgeo.sources.tables import open_tables
-from salesgeo.streaming import incremental, jobs
+from salesgeo.streaming import commits, incremental, jobs
 
 
 def canonical(rows):
@@ -107,18 +107,39 @@ def test_incremental_totals_rerun_adds_nothing_twice(spark, lines, small_folder,
     t = open_tables(spark, small_folder)
     index = country_range_index(t.network_blocks, t.country_names)
     state = str(tmp_path / "state")
+    landing = str(tmp_path / "landing")
     cutoff = arrival_cut(lines, 0.3)
-    incremental.update_country_totals(spark, lines.where(F.col("arrived_at") <= cutoff), index, state)
-    incremental.update_country_totals(spark, lines, index, state)
-    totals = incremental.update_country_totals(spark, lines, index, state)
+    for part in (F.col("arrived_at") <= cutoff, F.col("arrived_at") > cutoff, None):
+        if part is not None:
+            lines.where(part).write.mode("append").parquet(landing)
+        totals = incremental.update_country_totals(jobs.read_deliveries(spark, landing), index, state)
+    # The run without new files added no batch.
+    assert commits.latest_commit(spark, f"{state}/totals")[0] == 1
     got = {r[0]: round(r[1], 6) for r in totals.collect()}
     want = {r[0]: round(r[1], 6) for r in country_reports.sales_by_country(spark, small_folder).collect()}
     assert got.keys() == want.keys()
     assert all(str(got[k]) == str(want[k]) for k in want)
 
 
-def test_typed_columns_of_enriched_stream(spark):
-    assert TYPED_COLUMNS[:3] == ["file_path", "line_no", "arrived_at"]
+def test_incremental_totals_after_a_stop(spark, lines, small_folder, tmp_path, monkeypatch):
+    t = open_tables(spark, small_folder)
+    index = country_range_index(t.network_blocks, t.country_names)
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    lines.write.parquet(landing)
+    write_once = commits.write_once
+
+    def stop_before_totals(df, root, batch_id, partition_by=None):
+        if root.endswith("totals"):
+            raise RuntimeError("stopped")
+        write_once(df, root, batch_id, partition_by)
+
+    monkeypatch.setattr(commits, "write_once", stop_before_totals)
+    with pytest.raises(Exception, match="stopped"):
+        incremental.update_country_totals(jobs.read_deliveries(spark, landing), index, state)
+    monkeypatch.undo()
+    totals = incremental.update_country_totals(jobs.read_deliveries(spark, landing), index, state)
+    want = {r[0]: r[1] for r in country_reports.sales_by_country(spark, small_folder).collect()}
+    assert {r[0]: r[1] for r in totals.collect()} == pytest.approx(want, nan_ok=True)
 
 
 def _land_rows(spark, landing, name, rows, mtime):
