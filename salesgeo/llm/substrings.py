@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from salesgeo.session import scratch_folder
+from salesgeo.llm.steps import written
 
 #: Bytes of a string that counts as repeated, and of the buckets that anchor it.
 LENGTH = 100
@@ -144,9 +144,8 @@ def remove_repeats(docs: DataFrame, digest: bool = False) -> DataFrame:
     so that fewer texts are written between the steps.  Null text is empty.  Rows that repeat
     a ``doc_id`` are one document and get the same result; rows without one stay whole.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    listed = repeated_runs(corpus_runs(texts)).groupBy(F.col("doc_id").alias("run_doc_id")).agg(
+    listed = written(repeated_runs(corpus_runs(texts)), "repeated-runs").groupBy(F.col("doc_id").alias("run_doc_id")).agg(
         F.collect_set(F.struct("start", "more", "whole")).alias("runs")
     )
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -179,19 +178,16 @@ def remove_repeats(docs: DataFrame, digest: bool = False) -> DataFrame:
             columns = list(zip(*rows)) or [()] * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [*names, "starts", "ends", "open", "strings"])
 
-    path = scratch_folder(spark, "repeats")
     joined = texts.join(listed, F.col("doc_id") == F.col("run_doc_id"), "left").select("doc_id", "text", "runs")
-    joined.mapInArrow(settle, f"{schema}, starts array<long>, ends array<long>, open array<long>, strings array<long>").write.option("compression", "zstd").parquet(path)
-    settled = spark.read.parquet(path)
+    settled = written(joined.mapInArrow(settle, f"{schema}, starts array<long>, ends array<long>, open array<long>, strings array<long>"), "settled-documents")
 
     strings = settled.where("open is not null").select("doc_id", F.explode(F.arrays_zip("open", "strings")).alias("s")).select(
         "doc_id", F.col("s.open").alias("start"), F.col("s.strings").alias("string")
     )
-    first = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last")).where("first <> last")
-    repeated = (
-        strings.join(first, "string").where(F.struct("doc_id", "start") != F.col("first"))
-        .groupBy(F.col("doc_id").alias("found_doc_id")).agg(F.collect_set("start").alias("found"))
-    )
+    places = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"))
+    first = written(places.where("first <> last").drop("last"), "first-places")
+    again = strings.join(first, "string").where(F.struct("doc_id", "start") != F.col("first"))
+    repeated = written(again.groupBy(F.col("doc_id").alias("found_doc_id")).agg(F.collect_set("start").alias("found")), "repeated-strings")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
