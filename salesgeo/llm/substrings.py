@@ -184,8 +184,8 @@ def remove_repeats(docs: DataFrame, digest: bool = False) -> DataFrame:
     strings = settled.where("open is not null").select("doc_id", F.explode(F.arrays_zip("open", "strings")).alias("s")).select(
         "doc_id", F.col("s.open").alias("start"), F.col("s.strings").alias("string")
     )
-    places = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"))
-    first = written(places.where("first <> last").drop("last"), "first-places")
+    places = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("places"))
+    first = written(places.where("places > 1").drop("places"), "first-places")
     again = strings.join(first, "string").where(F.struct("doc_id", "start") != F.col("first"))
     repeated = written(again.groupBy(F.col("doc_id").alias("found_doc_id")).agg(F.collect_set("start").alias("found")), "repeated-strings")
 
