@@ -1,16 +1,17 @@
 """Find and remove personal data, and terms that give it away.
 
 Addresses, card and phone numbers are found by their form.  They are the protected
-entities.  A word near one of them can be as telling as the entity itself: if the
-corpus shows that it hardly occurs without that entity, it discloses it.  Disclosure
-is the pointwise mutual information of word and entity as a share of the entity's own
-information; words above a threshold are removed along with it.
+entities.  A word that shares documents with one of them can be as telling as the entity
+itself: if the corpus shows that it hardly occurs without that entity, it discloses it.
+Disclosure is the pointwise mutual information of word and entity as a share of the
+entity's own information; words above a threshold are removed wherever they occur.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,19 +25,22 @@ from salesgeo.session import checkpoint_root
 
 #: Kinds in the order in which spans are listed, with what replaces them.
 KINDS = {"email": "<EMAIL>", "ip": "<IP>", "card": "<CARD>", "phone": "<PHONE>", "term": "<TERM>"}
-#: Words on each side of an entity that are examined.
-NEAR_WORDS = 8
-#: Different surroundings in which a word must stand near the entity, and the disclosure that removes it.
+#: Documents, near copies counted once, that a word must share with the entity, and the disclosure that removes it.
 LEAST_CONTEXTS = 3
 LEAST_DISCLOSURE = 0.9
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
+# Starts with a digit that follows none; with the look-behind first, the search would stop at every character.
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"\w+")
 
+#: Smallest hashes of a text's three-word sequences; near copies agree on all hashes of at least one band.
+BANDS, BAND_HASHES = 6, 4
+_MULTIPLIERS = np.random.default_rng(7).integers(1 << 63, size=BANDS * BAND_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 #: A span of a text: (kind, start, end) in characters, end exclusive.
 Span = tuple[str, int, int]
 
@@ -78,61 +82,128 @@ def entities(text: str) -> list[Span]:
     return found + [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= sum(map(str.isdigit, m[0])) <= 15]
 
 
-def _surroundings(text: str, spans: list[Span]) -> Iterator[tuple[str, int, str, int, int]]:
-    """``(entity, context, word, start, end)`` for the words near each entity."""
-    for _, start, end in spans:
-        before, after = list(_WORD.finditer(text, max(0, start - 200), start))[-NEAR_WORDS:], []
-        for word in _WORD.finditer(text, end, end + 200):
-            after.append(word)
-            if len(after) == NEAR_WORDS:
-                break
-        near = [w for w in before + after if not any(s < w.end() and w.start() < e for _, s, e in spans)]
-        context = xxhash.xxh64_intdigest(" ".join(w[0].lower() for w in near)) >> 1
-        for word in near:
-            yield text[start:end], context, word[0].lower(), word.start(), word.end()
+def _blanked(text: str) -> str:
+    """``text`` with spaces in place of its entities."""
+    parts, done = [], 0
+    for start, end in sorted(span[1:] for span in entities(text)):
+        if end > done:
+            start = max(start, done)
+            parts += [text[done:start], " " * (end - start)]
+            done = end
+    return "".join(parts) + text[done:]
 
 
 def _hash(word: str) -> int:
-    return xxhash.xxh64_intdigest(word) >> 1
+    return xxhash.xxh64_intdigest(word.lower()) >> 1
+
+
+def _terms(text: str) -> np.ndarray:
+    """Hashes of the different words outside entities."""
+    return np.array(list(set(map(_hash, set(_WORD.findall(_blanked(text)))))), np.int64)
+
+
+class _Screen:
+    """Looks words up in a filter and remembers the answers, as most words come again."""
+
+    REMEMBERED = 500_000
+
+    def __init__(self, terms: MembershipFilter) -> None:
+        self.terms, self.absent, self.hashes = terms, set(), {}
+
+    def __call__(self, text: str) -> dict[str, int]:
+        """The different words of ``text`` that the filter may hold, with their hashes."""
+        words = set(_WORD.findall(text)) - self.absent
+        new = [w for w in words if w not in self.hashes]
+        hashes = np.fromiter(map(_hash, new), np.int64, len(new))
+        may = self.terms.may_hold(hashes)
+        self.hashes.update((new[i], int(hashes[i])) for i in np.flatnonzero(may))
+        self.absent.update(new[i] for i in np.flatnonzero(~may))
+        found = {w: self.hashes[w] for w in words if w in self.hashes}
+        if len(self.absent) + len(self.hashes) > self.REMEMBERED:
+            self.absent, self.hashes = set(), {}
+        return found
+
+
+def _bands(text: str) -> list[int]:
+    words = np.array([0, *map(_hash, _WORD.findall(text)), 0], np.uint64)
+    if len(words) < 3:
+        return [0] * BANDS
+    mixed = (words[:-2] * _MULTIPLIERS[0] + words[1:-1]) * _MULTIPLIERS[1] + words[2:]
+    mixed ^= mixed >> np.uint64(31)
+    least = np.array([(mixed * m).min() for m in _MULTIPLIERS], np.uint64).reshape(BANDS, BAND_HASHES)
+    return [xxhash.xxh64_intdigest(band.tobytes()) >> 1 for band in least]
 
 
 def disclosing_terms(docs: DataFrame) -> DataFrame:
-    """``(doc_id, start, stop)``: words that disclose an entity they stand near.
+    """``(doc_id, start, stop)``: every occurrence of words that disclose an entity.
 
-    A word's information is estimated from the number of documents that hold it; a
-    filter of fixed size picks the words worth counting.  Surroundings that repeat word
-    for word count once, so copies of a document prove nothing.
+    Words and entities are counted by the documents that hold them.  Near copies of a
+    document prove nothing, so only the first of them counts towards ``LEAST_CONTEXTS``.
+    Entities without that many documents cannot be disclosed and are left out early;
+    filters of fixed size pick the documents and words worth counting.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
 
-    def surroundings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def holdings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                if spans := entities(text):
+                    bands = _bands(text)
+                    rows += [(doc_id, entity, bands) for entity in {text[start:end] for _, start, end in spans}]
+            yield pd.DataFrame(rows, columns=["doc_id", "entity", "bands"])
+
+    holding = texts.mapInPandas(holdings, "doc_id long, entity string, bands array<long>").groupBy("doc_id", "entity").agg(F.min("bands").alias("bands")).checkpoint()
+    first = (
+        holding.select("doc_id", "entity", F.posexplode("bands").alias("band", "value"))
+        .groupBy("entity", "band", "value").agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("entity", "doc_id").agg((F.count("*") == BANDS).cast("int").alias("context"))
+    )
+    held = holding.select("doc_id", "entity").join(first, ["entity", "doc_id"], "left").fillna(0, ["context"])
+    of_entity = held.groupBy("entity").agg(F.count("*").alias("of_entity"), F.sum("context").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS).drop("contexts")
+    held = held.join(of_entity, "entity").checkpoint()
+    holders = MembershipFilter(held, "doc_id")
+
+    def shared_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [(doc_id, *near, _hash(near[2])) for doc_id, text in zip(frame["doc_id"], frame["text"]) if (spans := entities(text)) for near in _surroundings(text, spans)]
-            yield pd.DataFrame(rows, columns=["doc_id", "entity", "context", "term", "start", "stop", "hash"])
+            frame = frame[holders.may_hold(frame["doc_id"].to_numpy(np.int64))]
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                yield pd.DataFrame({"doc_id": doc_id, "term": _terms(text)})
 
-    near = texts.mapInPandas(surroundings, "doc_id long, entity string, context long, term string, start int, stop int, hash long").checkpoint()
     pairs = (
-        near.groupBy("entity", "term", "hash")
-        .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("doc_id").alias("both"))
+        texts.mapInPandas(shared_words, "doc_id long, term long").distinct().join(held, "doc_id")
+        .groupBy("entity", "of_entity", "term").agg(F.count("*").alias("both"), F.sum("context").alias("contexts"))
         .where(F.col("contexts") >= LEAST_CONTEXTS).checkpoint()
     )
-    worth_counting = MembershipFilter(pairs, "hash")
+    worth_counting = MembershipFilter(pairs, "term")
 
     def occurrences(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            words = [list(set(_WORD.findall(text.lower()))) for text in frame["text"]] if worth_counting.bits.any() else []
-            flat = [w for own in words for w in own]
-            may = worth_counting.may_hold(np.fromiter(map(_hash, flat), np.int64, len(flat)))
-            yield pd.Series([flat[i] for i in np.flatnonzero(may)], dtype=object).value_counts().rename_axis("term").reset_index(name="n")
-
-    counted = texts.select("text").mapInPandas(occurrences, "term string, n long").groupBy("term").agg(F.sum("n").alias("of_term"))
-    of_entity = near.groupBy("entity").agg(F.countDistinct("doc_id").alias("of_entity"))
+        screen = _Screen(worth_counting)
+        for frame in frames if worth_counting.bits.any() else ():
+            n = Counter()
+            for text in frame["text"]:
+                n.update(set(screen(_blanked(text)).values()))
+            yield pd.DataFrame({"term": list(n), "n": list(n.values())})
+
+    counted = texts.mapInPandas(occurrences, "term long, n long").groupBy("term").agg(F.sum("n").alias("of_term"))
     total = F.lit(float(docs.count()))
     information = F.log(total / F.col("of_entity"))
     shared = F.log(F.col("both") * total / (F.col("of_term") * F.col("of_entity")))
-    telling = pairs.join(counted, "term").join(of_entity, "entity").where((information > 0) & (shared >= LEAST_DISCLOSURE * information))
-    return near.join(telling.select("entity", "term"), ["entity", "term"]).select("doc_id", "start", "stop").distinct()
+    telling = pairs.join(counted, "term").where((information > 0) & (shared >= LEAST_DISCLOSURE * information)).select("term").distinct().checkpoint()
+    worth_marking = MembershipFilter(telling, "term")
+
+    def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        screen = _Screen(worth_marking)
+        for frame in frames if worth_marking.bits.any() else ():
+            rows = []
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                blanked = _blanked(text)
+                if marked := screen(blanked):
+                    rows += [(doc_id, *m.span(), marked[m[0]]) for m in _WORD.finditer(blanked) if m[0] in marked]
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "stop", "term"])
+
+    return texts.mapInPandas(places, "doc_id long, start int, stop int, term long").join(telling, "term").select("doc_id", "start", "stop").distinct()
 
 
 def terms_by_document(docs: DataFrame) -> DataFrame:

@@ -139,6 +139,17 @@ def test_words_that_disclose_an_entity_are_removed(documents):
     assert by_id(personal_data.find_personal_data(docs))[0]["spans"].count("term:") == 1
 
 
+def test_disclosing_words_are_removed_wherever_they_occur(documents):
+    # The address and the nickname are made up.
+    letters = [f"Zorblax {prose(i, 60)} zed@example.org {prose(i + 50, 60)} zorblax" for i in range(8)]
+    alone, others = f"{prose(99, 20)} zorblax {prose(98, 20)}", [prose(i, 60) for i in range(100, 160)]
+    copied = [f"{prose(200, 300)} quibnix joe@example.org {prose(201, 300)} {i}" for i in range(6)]
+    docs = documents(*letters, alone, *others, *copied)
+    texts = [r["text"] for r in personal_data.remove_personal_data(docs).orderBy("doc_id").collect()]
+    assert [t.count("<TERM>") for t in texts[:9]] == [2] * 8 + [1] and not any("zorblax" in t.lower() for t in texts)
+    assert texts[9:69] == others and all("quibnix <EMAIL>" in t for t in texts[69:])
+
+
 def test_token_files_and_packing_hold_every_id(spark, documents, tmp_path):
     path = tokens.default_tokenizer()
     plain = Tokenizer.from_file(path)
