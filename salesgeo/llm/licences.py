@@ -4,8 +4,8 @@ Notices are short texts with known words at known places.  A document is reduced
 to its licence words and their positions.  For every notice, its words that are
 rarest in the corpus are looked up; each occurrence says where the notice would
 have to start, and the starts they agree on are candidates.  A candidate counts
-if the notice's key phrase stands at its place and the agreeing words carry
-enough of the notice's weight.
+if the notice's key phrase and version stand at their places and the agreeing
+words carry enough of the notice's weight.
 
 Everything here is built-in column functions and one small aggregation.
 """
@@ -24,20 +24,23 @@ from salesgeo.session import checkpoint_root
 
 #: Phrases that name a licence by themselves, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Notices of common licences: label, wording, and the phrase that must be present.
+_GPL_HEADER = "under the terms of the GNU General Public License as published by the Free Software Foundation; either version {} of the License"
+#: Notices of common licences: label, wording, and the phrases that must be present at their places: the name, then the version if there is one.
 NOTICES = (
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache license"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "hereby granted"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "binary forms"),
-    ("gpl-3.0", "licensed under the GNU General Public License, version 3", "gnu general public license"),
-    ("gpl-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License", "gnu general public license"),
-    ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license"),
-    ("cc-by-4.0", "licensed under a Creative Commons Attribution 4.0 International License", "creative commons attribution"),
-    ("cc-by-nc-4.0", "licensed under CC BY-NC 4.0", "cc by nc"),
-    ("unlicense", "free and unencumbered software released into the public domain", "unencumbered software"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache license", "version 2 0")),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", ("hereby granted",)),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", ("binary forms",)),
+    ("gpl-3.0", "licensed under the GNU General Public License, version 3", ("gnu general public license", "version 3")),
+    ("gpl-3.0", _GPL_HEADER.format(3), ("gnu general public license", "version 3")),
+    ("gpl-2.0", "licensed under the GNU General Public License, version 2", ("gnu general public license", "version 2")),
+    ("gpl-2.0", _GPL_HEADER.format(2), ("gnu general public license", "version 2")),
+    ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", ("mozilla public license", "2 0")),
+    ("cc-by-4.0", "licensed under a Creative Commons Attribution 4.0 International License", ("creative commons attribution", "4 0")),
+    ("cc-by-nc-4.0", "licensed under CC BY-NC 4.0", ("cc by nc", "4 0")),
+    ("unlicense", "free and unencumbered software released into the public domain", ("unencumbered software",)),
 )
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Rarest words of a notice that are looked up besides its key phrase, and the share of their weight that must agree.
+#: Rarest words of a notice that are looked up besides its mandatory phrases, and the share of their weight that must agree.
 LOOKED_UP = 5
 LEAST_AGREEMENT = 0.6
 #: Shorter words are indexed only as part of a phrase or as a number.
@@ -49,7 +52,7 @@ def _words(text: str) -> list[str]:
 
 
 def _vocabulary() -> list[str]:
-    phrases = {w for phrase in [*PHRASES, *(key for _, _, key in NOTICES)] for w in _words(phrase)}
+    phrases = {w for phrase in [*PHRASES, *(key for _, _, keys in NOTICES for key in keys)] for w in _words(phrase)}
     notices = {w for _, notice, _ in NOTICES for w in _words(notice) if len(w) >= LEAST_LETTERS or w.isdigit()}
     return sorted(phrases | notices)
 
@@ -112,25 +115,25 @@ def find_licences(docs: DataFrame) -> DataFrame:
     found_in = dict(rows.select(F.explode(present).alias("w")).groupBy("w").count().collect())
     weight = {w: math.log((total + 1) / (found_in.get(i, 0) + 0.5)) for w, i in number.items()}
 
-    best = {}
-    for label, notice, key in NOTICES:
-        words, phrase = _words(notice), _words(key)
-        at = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
-        others = [(w, i) for i, w in enumerate(words) if w in number and not at <= i < at + len(phrase)]
-        looked_up = [(w, at + i) for i, w in enumerate(phrase)] + sorted(others, key=lambda x: (-weight[x[0]], x))[:LOOKED_UP]
+    best = []
+    for label, notice, keys in NOTICES:
+        words = _words(notice)
+        places = {key: next(i for i in range(len(words)) if words[i : i + len(_words(key))] == _words(key)) for key in keys}
+        mandatory = [(w, at + i) for key, at in places.items() for i, w in enumerate(_words(key))]
+        others = [(w, i) for i, w in enumerate(words) if w in number and (w, i) not in mandatory]
+        looked_up = mandatory + sorted(others, key=lambda x: (-weight[x[0]], x))[:LOOKED_UP]
         full = sum(max(weight[w], 1e-9) for w, _ in looked_up)
 
         share = {(w, i): max(weight[w], 1e-9) / full for w, i in looked_up}
-        best[label] = F.when(
-            _has(key, number), F.array_max(F.transform(_phrase_starts(key, number, at), _agreement(share, number)))
-        )
+        starts = reduce(F.array_intersect, (_phrase_starts(key, number, at) for key, at in places.items()))
+        best.append((label, F.when(_has(" ".join(keys), number), F.array_max(F.transform(starts, _agreement(share, number))))))
 
     scored = rows.withColumn("present", present).withColumns({
         "places": F.transform(
             F.array(*(F.struct(F.lit(label).alias("label"), F.when(_has(p, number), _phrase_starts(p, number)).alias("at")) for p, label in PHRASES.items())),
             lambda x: F.struct(x["label"].alias("label"), F.coalesce(x["at"], F.array().cast("array<int>")).alias("at")),
         ),
-        "notices": F.filter(F.array(*(F.struct(F.lit(label).alias("label"), score.alias("score")) for label, score in best.items())), lambda x: x["score"] >= LEAST_AGREEMENT),
+        "notices": F.filter(F.array(*(F.struct(F.lit(label).alias("label"), score.alias("score")) for label, score in best)), lambda x: x["score"] >= LEAST_AGREEMENT),
     })
     starts = F.flatten(F.transform("places", lambda x: x["at"]))
     base = F.transform(F.filter("places", lambda x: F.size(x["at"]) > 0), lambda x: x["label"])

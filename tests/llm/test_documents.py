@@ -192,6 +192,13 @@ def test_licence_notices(documents):
     assert found[3]["n_words"] == 0 and found[3]["first_word"] is None
 
 
+def test_licence_versions(documents):
+    header = "under the terms of the GNU General Public License as published by the Free Software Foundation, either version {} of the License"
+    texts = ["licensed under the GNU General Public License, version 2", header.format(3), header.format(2), "Licensed under the Apache License, Version 1.1"]
+    found = by_id(licences.find_licences(documents(*texts, *(prose(i, 20) for i in range(20)))))
+    assert [found[i]["labels"] for i in range(4)] == ["gpl,gpl-2.0", "gpl,gpl-3.0", "gpl,gpl-2.0", ""]
+
+
 def test_benchmark_passages_with_replaced_words(spark, documents):
     item = prose(500, 30).split()
     changed = [w if i % 6 != 3 else "other" for i, w in enumerate(item)]
