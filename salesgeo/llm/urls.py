@@ -2,7 +2,8 @@
 
 Rules name a host (its subdomains included) and a path prefix; the longest that
 fits decides.  Where none fits, the paths of each host form a tree: segments that
-take many values, such as ids, become wildcards, and the rest stay as they are.
+take many values, such as ids, become wildcards, and the rest stay as they are, as
+do those whose labelled pages call for another verdict than their siblings'.
 Sibling branches whose labelled pages look alike are merged, and a template is
 blocked when its share of bad pages, smoothed towards the overall share, is high.
 """
@@ -17,10 +18,7 @@ from salesgeo.session import checkpoint_root
 
 #: Host and path prefix with the verdict.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Path segments that the tree tells apart; what follows is one wildcard.
-DEPTH = 4
-#: A segment stays literal if it has this share of its parent's pages, and as many pages.
-LITERAL_SHARE = 0.02
+#: Pages that a segment needs to stay literal; where values outnumber the pages of a typical value, so many times those.
 LITERAL_PAGES = 20
 #: Labelled pages that the overall share of bad ones counts for, and the smoothed share that blocks.
 PRIOR_PAGES = 10.0
@@ -54,21 +52,44 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def path_templates(paths: DataFrame) -> DataFrame:
     """``paths(host, path, ...)`` with ``template``: the path with variable segments as wildcards.
 
-    Works down the tree one segment at a time, with the counts of each branch.
+    Works down the tree one segment at a time, with the counts of each branch.  A part of
+    the tree is left when nothing below can stay literal: it has few pages, and its
+    labels agree.
     """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     rows = paths.withColumns({"segments": segments, "template": F.lit("")})
-    for level in range(DEPTH):
-        # Each level reads its rows three times; a written table keeps the plan from tripling with every level.
+    parent, finished, level = ["host", "template"], [], 0
+    while True:
+        # Each level reads its rows several times; a written table keeps the plan from growing with every level.
         rows = rows.withColumn("segment", F.get("segments", F.lit(level))).checkpoint()
-        branches = rows.where("segment is not null").groupBy("host", "template", "segment").agg(F.sum("pages").alias("n"))
-        parents = branches.groupBy("host", "template").agg(F.sum("n").alias("of"))
-        literal = branches.join(parents, ["host", "template"]).where((F.col("n") >= LITERAL_PAGES) & (F.col("n") >= LITERAL_SHARE * F.col("of")))
-        rows = rows.join(literal.select("host", "template", "segment", F.lit(True).alias("literal")), ["host", "template", "segment"], "left").withColumn(
-            "template",
-            F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), F.when(F.col("literal"), F.col("segment")).otherwise(WILDCARD))),
-        ).drop("literal", "segment")
-    return rows.withColumn("template", F.when(F.size("segments") > DEPTH, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))).drop("segments")
+        finished.append(rows.where("segment is null"))
+        rows = rows.where("segment is not null")
+        if rows.isEmpty():
+            return reduce(DataFrame.unionByName, finished).drop("segments", "segment")
+        branches = rows.groupBy(*parent, "segment").agg(F.sum("pages").alias("n"), F.sum("labelled").alias("labels"), F.sum("bad").alias("b"))
+        parents = branches.groupBy(parent).agg(
+            F.sum("n").alias("of"), F.count_if(F.col("n") > 0).alias("values"), F.exp(F.avg(F.ln("n"))).alias("typical"),
+            F.sum("labels").alias("all_labels"), F.sum("b").alias("all_b"),
+        ).where((F.col("of") >= LITERAL_PAGES) | ((F.col("all_b") > 0) & (F.col("all_b") < F.col("all_labels"))))
+        frequent = F.col("n") >= LITERAL_PAGES * F.when(F.col("values") > F.col("typical"), F.col("typical")).otherwise(1)
+        literal = branches.join(parents, parent).where(frequent | _judged_apart()).select(*parent, "segment", F.lit(True).alias("literal"))
+        rest = F.when(F.col("open"), F.concat(F.lit("/"), F.when(F.col("literal"), F.col("segment")).otherwise(WILDCARD))).otherwise(
+            F.repeat(F.lit("/" + WILDCARD), F.size("segments") - level)
+        )
+        rows = (
+            rows.join(literal, [*parent, "segment"], "left").join(parents.select(*parent, F.lit(True).alias("open")), parent, "left")
+            .withColumns({"template": F.concat("template", rest), "segments": F.when(F.col("open"), F.col("segments")).otherwise(F.array().cast("array<string>"))})
+            .drop("literal", "open", "segment")
+        )
+        level += 1
+
+
+def _judged_apart() -> Column:
+    """Whether a branch's labels differ from its siblings' and lead to another verdict."""
+    share = F.try_divide(F.col("all_b"), F.col("all_labels"))
+    own = (F.col("b") + PRIOR_PAGES * share) / (F.col("labels") + PRIOR_PAGES)
+    differs = F.abs(F.try_divide(F.col("b"), F.col("labels")) - share) > ALIKE * F.sqrt(F.try_divide(share * (1 - share), F.col("labels")))
+    return F.coalesce(differs & ((own > BLOCKED_SHARE) != (share > BLOCKED_SHARE)), F.lit(False))
 
 
 def template_shares(labelled: DataFrame) -> DataFrame:

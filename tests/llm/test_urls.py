@@ -16,3 +16,16 @@ def test_rules_and_templates(spark):
         ("net", "", None), ("net", "/", "net/"), ("planet", "/", None), ("b.org", "/fr/x", "org/fr/"),
     ]
     assert urls.judge_urls(table.limit(0), labels.limit(0)).count() == 0
+
+
+def test_small_and_deep_bad_sections_are_told_apart(spark):
+    # All hosts are made up.
+    small = [f"https://big.test/s{k}/{i}" for k in range(60) for i in range(30)]
+    deep = [f"https://deep.test/a/b/c/d/{kind}/{i}" for kind in ("news", "casino") for i in range(40)]
+    rare = [f"https://ids.test/{k}/{k}x{i}" for k in range(100) for i in range(12)]
+    bad = [u for u in small + deep + rare if "/s7/" in u or "casino" in u or "ids.test/7/" in u]
+    table = spark.createDataFrame(list(enumerate(small + deep + rare)), "page_id long, url string")
+    labels = spark.createDataFrame([(u, u in bad) for u in small + deep + rare], "url string, bad boolean")
+    found = urls.judge_urls(table, labels).collect()
+    assert {(small + deep + rare)[r["page_id"]] for r in found if r["verdict"] == "block"} == set(bad)
+    assert {r["template"] for r in found if r["host"] == "ids.test"} == {"/*/*", "/7/*"}
