@@ -72,3 +72,28 @@ def cidr_host_range(network: str | Column, fail_on_invalid: bool = True, carry:
         lo = F.when(valid, lo)
         hi = F.when(valid, hi)
     return F.struct(lo.cast("bigint").alias("lo"), hi.cast("bigint").alias("hi"))
+
+
+def range_networks(lo: str | Column, hi: str | Column) -> Column:
+    """Array of ``(start, prefix)``: the fewest networks that together hold exactly the addresses ``lo`` to ``hi``.
+
+    For each network size, the range without its ends is a run of whole networks of
+    double the size; a network of this size is left over at an end where the run is odd.
+    """
+    first, past = col_of(lo), col_of(hi) + 1
+
+    def at_ends(k: Column) -> Column:
+        size = F.call_function("shiftleft", F.lit(1).cast("bigint"), k)
+        start = F.call_function("shiftright", first + size - 1, k)
+        stop = F.call_function("shiftright", past, k)
+        left = F.when((start < stop) & (start % 2 == 1), start)
+        right = F.when((start < stop) & (stop % 2 == 1), stop - 1)
+        return F.transform(F.array_compact(F.array(left, right)), lambda n: F.struct((n * size).alias("start"), (32 - k).alias("prefix")))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(32)), at_ends))
+
+
+def network_text(start: str | Column, prefix: str | Column) -> Column:
+    """``a.b.c.d/p`` of a network's first address key and prefix length."""
+    octets = [(F.shiftright(col_of(start), bits) % 256).cast("string") for bits in (24, 16, 8, 0)]
+    return F.concat(F.concat_ws(".", *octets), F.lit("/"), col_of(prefix).cast("string"))

@@ -138,5 +138,10 @@ def event_time(date_text: Column) -> Column:
     plain = F.regexp_replace(date_text, r"^(\S{10})T(\S{8})Z\z", "$1 $2")
     return F.when(
         plain.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
-        F.try_to_timestamp(plain, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
+        plain.try_cast("timestamp_ntz"),
     )
+
+
+def wall_clock_hour(wall: Column) -> Column:
+    """A TIMESTAMP_NTZ truncated to its hour, with no time-zone conversion."""
+    return F.make_timestamp_ntz(F.year(wall), F.month(wall), F.dayofmonth(wall), F.hour(wall), F.lit(0), F.lit(0))

@@ -18,6 +18,7 @@ from salesgeo.functions.parsing import address_key, field, parse_long, split_fie
 from salesgeo.operators.ranges import (
     DEFAULT_BROADCAST_ROWS,
     DEFAULT_BUCKET_BITS,
+    SizedIndex,
     disjoint_ranges,
     range_lookup,
     range_lookup_aggregate,
@@ -107,7 +108,7 @@ def country_range_index(
 
 def resolve_country(
     facts: DataFrame,
-    index: DataFrame,
+    index: DataFrame | SizedIndex,
     key: str = "ip",
     out: str = "country",
     bucket_bits: int = DEFAULT_BUCKET_BITS,
@@ -119,7 +120,7 @@ def resolve_country(
 
 def country_aggregate(
     facts: DataFrame,
-    index: DataFrame,
+    index: DataFrame | SizedIndex,
     group: list[str],
     sums: dict[str, str],
     count: str | None = None,
@@ -134,7 +135,7 @@ def country_aggregate(
 
 def code_aggregate(
     facts: DataFrame,
-    index: DataFrame,
+    index: DataFrame | SizedIndex,
     group: list[str],
     sums: dict[str, str],
     count: str | None = None,
@@ -175,7 +176,7 @@ def code_range_index(code_lines: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BI
 
 def lookup_code(
     facts: DataFrame,
-    index: DataFrame,
+    index: DataFrame | SizedIndex,
     address: str = "ipaddr",
     out: str = "code",
     bucket_bits: int = DEFAULT_BUCKET_BITS,

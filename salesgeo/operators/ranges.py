@@ -22,6 +22,8 @@ would also multiply rows; this plan keeps exactly one output row per fact.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,20 @@ DEFAULT_BUCKET_BITS = 16
 # to every executor; beyond it the lookup becomes a shuffled join.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Keys are 32-bit addresses, and up to four times that where octets carry.
+KEY_BITS = 34
+
+
+class SizedIndex(NamedTuple):
+    """A disjoint range index and a number of rows that it cannot exceed.
+
+    A bound that its source gives for nothing, such as the row count of a block
+    table, saves building the index once just to count it.
+    """
+
+    ranges: DataFrame
+    most_rows: int
+
 
 def keep_one_per_start(ranges: DataFrame, order: list[str], payload: list[str], lo: str = "lo") -> DataFrame:
     """One row per ``lo``: the row that is greatest by the columns in ``order``.
@@ -85,6 +101,47 @@ def disjoint_ranges(
     return clip_to_next_start(one, bucket_bits=bucket_bits)
 
 
+def merge_touching(ranges: DataFrame, labels: list[str], bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+    """``(lo, hi, *labels)``: disjoint ranges, with those that touch and share all labels written as one.
+
+    NULL labels are equal to each other.  Rows are compared with their neighbours
+    inside each bucket of starts; a summary of one row per bucket, bounded by the key
+    width, gives the neighbours across buckets and the end of ranges that span several.
+    """
+    rows = ranges.select("lo", "hi", *labels).withColumn("_bucket", F.shiftright("lo", bucket_bits))
+    inside, buckets = Window.partitionBy("_bucket").orderBy("lo"), Window.orderBy("_bucket")
+    rows = rows.withColumn("_before", F.lag(F.struct("hi", *labels)).over(inside))
+    last = rows.groupBy("_bucket").agg(F.max_by(F.struct("hi", *labels), "lo").alias("_last"))
+    last = last.select("_bucket", F.lag("_last").over(buckets).alias("_earlier"))
+    rows = rows.join(F.broadcast(last), "_bucket").withColumn("_before", F.coalesce("_before", "_earlier"))
+    goes_on = F.coalesce(F.col("_before.hi") + 1 == F.col("lo"), F.lit(False))
+    for label in labels:
+        goes_on = goes_on & F.col(f"_before.{label}").eqNullSafe(F.col(label))
+    rows = rows.withColumn("_opens", ~goes_on)
+    # A merged range is known by the start of its first part: the latest opening at or before a row.
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opening = F.when(F.col("_opens"), F.col("lo"))
+    rows = rows.withColumn("_start", F.max(opening).over(so_far))
+    opened = rows.groupBy("_bucket").agg(F.max("_start").alias("_open"))
+    earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
+    opened = opened.select("_bucket", F.max("_open").over(earlier).alias("_open"))
+    rows = rows.join(F.broadcast(opened), "_bucket").withColumn("_start", F.coalesce("_start", "_open"))
+    return rows.groupBy(F.col("_start").alias("lo"), *labels).agg(F.max("hi").alias("hi")).select("lo", "hi", *labels)
+
+
+def compare_indexes(old: DataFrame, new: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+    """``(lo, hi, old_label, new_label)``: the longest runs of keys whose label differs between two disjoint indexes.
+
+    A NULL label means that an index has no range there.
+    """
+    edges = [F.explode(F.array(F.col("lo"), F.col("hi") + 1)).alias("lo")]
+    points = old.select(*edges).union(new.select(*edges)).distinct().withColumn("hi", F.lit((1 << KEY_BITS) - 1))
+    parts = clip_to_next_start(points, bucket_bits=bucket_bits)
+    for index, out in ((old, "old_label"), (new, "new_label")):
+        parts = range_lookup(parts, "lo", index, {"label": out}, bucket_bits)
+    return merge_touching(parts.where(~F.col("old_label").eqNullSafe(F.col("new_label"))), ["old_label", "new_label"], bucket_bits)
+
+
 def bucketed_index(index: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
     """Copy each disjoint range to every bucket ``key >> bucket_bits`` it spans."""
     span = F.sequence(F.shiftright("lo", bucket_bits), F.shiftright("hi", bucket_bits))
@@ -105,17 +162,18 @@ def size_checked_broadcast(side: DataFrame, max_rows: int | None) -> DataFrame:
 
 
 def lookup_side(
-    index: DataFrame,
+    index: DataFrame | SizedIndex,
     payload: dict[str, str],
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> tuple[DataFrame, bool]:
     """The bucketed index as a join side, and whether it is broadcast.
 
-    It is broadcast only after a count proves it holds at most
-    ``broadcast_rows`` rows; ``None`` never broadcasts.
+    It is broadcast only when it is proven to hold at most ``broadcast_rows`` rows,
+    by its known bound or else by a count; ``None`` never broadcasts.
     """
-    side = bucketed_index(index, bucket_bits).select(
+    ranges = index.ranges if isinstance(index, SizedIndex) else index
+    side = bucketed_index(ranges, bucket_bits).select(
         F.col("_bucket").alias("_rb"),
         F.col("lo").alias("_rlo"),
         F.col("hi").alias("_rhi"),
@@ -123,7 +181,9 @@ def lookup_side(
     )
     if broadcast_rows is None:
         return side, False
-    if side.count() <= broadcast_rows:
+    # Disjoint ranges add at most one copy per bucket.
+    most = index.most_rows + (1 << (KEY_BITS - bucket_bits)) if isinstance(index, SizedIndex) else side.count()
+    if most <= broadcast_rows:
         return F.broadcast(side), True
     return side, False
 
@@ -137,7 +197,7 @@ def _join_side(facts: DataFrame, key: str | Column, side: DataFrame, bucket_bits
 def range_lookup(
     facts: DataFrame,
     key: str | Column,
-    index: DataFrame,
+    index: DataFrame | SizedIndex,
     payload: dict[str, str],
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
@@ -155,7 +215,7 @@ def range_lookup(
 def range_lookup_aggregate(
     facts: DataFrame,
     key: str,
-    index: DataFrame,
+    index: DataFrame | SizedIndex,
     payload: dict[str, str],
     group: list[str],
     sums: dict[str, str],

@@ -12,6 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesgeo.operators.ranges import DEFAULT_BROADCAST_ROWS, size_checked_broadcast
+from salesgeo.session import checkpoint_root
+
+#: Row ids that Spark hands out hold the number of the task above this bit.
+TASK_BITS = 33
+
 
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order``."""
@@ -39,15 +45,19 @@ def sort_by_measure(df: DataFrame, measure: str, key: str) -> DataFrame:
 def rank_within_spread(df: DataFrame, group: list[str], measure: str, tie: str, name: str = "rank") -> DataFrame:
     """Number the rows of each group by falling ``measure``, then ``tie``, without sorting a whole group on one task.
 
-    A summary counts the rows of each group per measure and first characters of
-    ``tie``; running totals over it give the rows that come before.  Only rows that
-    share all three are sorted together.  ``tie`` must be text.
+    All rows are sorted over many tasks and kept in that order; a row's number is its place
+    in its task plus the rows of its group in earlier tasks, which a summary of one row per
+    task and group gives.  Neither a large group nor many equal measures fill a task.
     """
-    keys = [*group, measure, "_start"]
-    rows = df.withColumn("_start", F.substring(tie, 1, 2))
-    earlier = Window.partitionBy(*group).orderBy(F.desc(measure), F.asc("_start")).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = sizes.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc(tie))) + F.col("_before")
-    return rows.join(before, same).withColumn(name, number.cast("bigint")).select(*df.columns, name)
+    checkpoint_root(df.sparkSession)
+    order = [*[F.asc_nulls_last(g) for g in group], F.desc(measure), F.asc(tie)]
+    rows = df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    task = F.shiftright("_at", TASK_BITS)
+    runs = rows.groupBy(task.alias("_task"), *group).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offset = (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset")
+    runs = runs.select(F.col("_task"), *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], offset)
+    same = [task == F.col("_task"), *[F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)]]
+    return rows.join(size_checked_broadcast(runs, DEFAULT_BROADCAST_ROWS), same).select(
+        *df.columns, (F.col("_at") + F.col("_offset")).alias(name)
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesgeo.operators import geo
 from salesgeo.operators.cleaning import first_deliveries, valid_purchases
 from salesgeo.operators.ranking import top_n_per_group
-from salesgeo.plans.geography import country_index_of
+from salesgeo.plans.geography import country_lookup_of
 from salesgeo.plans.line_quality import normalize_category
 from salesgeo.plans.purchase_reports import TOP_N, event_day, is_finite
 from salesgeo.sources.tables import open_tables
@@ -24,7 +24,7 @@ def misplaced_sales(spark: SparkSession, folder: str) -> DataFrame:
     valid = valid_purchases(t.purchase_lines).where(F.col("ip").isNotNull() & is_finite("price"))
     # Both lookups run once per distinct address.
     per_ip = valid.groupBy("ip").agg(F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_s"))
-    placed = geo.resolve_country(per_ip, country_index_of(t), "ip", "reported")
+    placed = geo.resolve_country(per_ip, country_lookup_of(t), "ip", "reported")
     placed = geo.smallest_block_country(placed, t.network_blocks, t.country_names, "ip", "containing")
     return placed.where(~F.col("reported").eqNullSafe(F.col("containing"))).groupBy("reported", "containing").agg(
         F.sum("_n").alias("purchases"), F.sum("_s").alias("sales")
@@ -74,7 +74,7 @@ def distinctive_products_by_country(spark: SparkSession, folder: str, n: int = T
     """The ``n`` products of each country that sell furthest above their worldwide share."""
     t = open_tables(spark, folder)
     facts = valid_purchases(t.purchase_lines).withColumnRenamed("name", "product_name")
-    counts = geo.country_aggregate(facts, country_index_of(t), ["category", "product_name"], {}, "purchases")
+    counts = geo.country_aggregate(facts, country_lookup_of(t), ["category", "product_name"], {}, "purchases")
     countries = counts.groupBy(F.col("country").alias("_c")).agg(F.sum("purchases").alias("_of_country"))
     products = counts.groupBy("category", "product_name").agg(F.sum("purchases").alias("_of_product"))
     total = counts.agg(F.sum("purchases")).scalar()

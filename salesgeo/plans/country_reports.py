@@ -14,7 +14,7 @@ from salesgeo.operators import geo
 from salesgeo.operators.cleaning import geo_valid_purchases, typed_purchases, valid_purchases
 from salesgeo.operators.ranges import DEFAULT_BROADCAST_ROWS, bucketed_index, size_checked_broadcast
 from salesgeo.operators.ranking import sort_by_measure, top_k, top_n_per_group
-from salesgeo.plans.geography import code_index_of, country_index_of
+from salesgeo.plans.geography import code_lookup_of, country_lookup_of
 from salesgeo.plans.purchase_reports import event_day, is_finite
 from salesgeo.sources.tables import DeliveredFiles, SalesTables, open_tables
 
@@ -24,7 +24,7 @@ TOP_N = 10
 def resolved_valid(tables: SalesTables, out: str = "country") -> DataFrame:
     """Valid purchases with their resolved country in column ``out``."""
     valid = valid_purchases(tables.purchase_lines)
-    return geo.resolve_country(valid, country_index_of(tables), "ip", out)
+    return geo.resolve_country(valid, country_lookup_of(tables), "ip", out)
 
 
 def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +33,7 @@ def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_country_of(t: SalesTables | DeliveredFiles) -> DataFrame:
-    totals = geo.country_aggregate(valid_purchases(t.purchase_lines), country_index_of(t), [], {"price": "price"}, out="countryName")
+    totals = geo.country_aggregate(valid_purchases(t.purchase_lines), country_lookup_of(t), [], {"price": "price"}, out="countryName")
     return sort_by_measure(totals, "price", "countryName")
 
 
@@ -44,7 +44,7 @@ def top_countries(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame
 
 
 def top_countries_of(t: SalesTables | DeliveredFiles, n: int = TOP_N) -> DataFrame:
-    totals = geo.country_aggregate(geo_valid_purchases(t.purchase_lines), country_index_of(t), [], {"price": "sales"})
+    totals = geo.country_aggregate(geo_valid_purchases(t.purchase_lines), country_lookup_of(t), [], {"price": "sales"})
     return top_k(totals, n, [F.desc("sales"), F.asc_nulls_last("country")])
 
 
@@ -79,21 +79,21 @@ def enrich_country_name(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of at least six fields with its address key and country name."""
     t = open_tables(spark, folder)
     typed = typed_purchases(t.purchase_lines).select("file_path", "line_no", "ip")
-    return geo.resolve_country(typed, country_index_of(t), "ip", "country_name")
+    return geo.resolve_country(typed, country_lookup_of(t), "ip", "country_name")
 
 
 def category_sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Spending and purchase count per (country, category) of valid purchases."""
     t = open_tables(spark, folder)
     return geo.country_aggregate(
-        valid_purchases(t.purchase_lines), country_index_of(t), ["category"], {"price": "sales"}, "purchases"
+        valid_purchases(t.purchase_lines), country_lookup_of(t), ["category"], {"price": "sales"}, "purchases"
     )
 
 
 def top_categories_per_country(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The ``n`` most purchased categories of each buyer country."""
     t = open_tables(spark, folder)
-    counts = geo.country_aggregate(valid_purchases(t.purchase_lines), country_index_of(t), ["category"], {}, "quantity")
+    counts = geo.country_aggregate(valid_purchases(t.purchase_lines), country_lookup_of(t), ["category"], {}, "quantity")
     return top_n_per_group(counts, ["country"], [F.desc("quantity"), F.asc("category")], n)
 
 
@@ -101,7 +101,7 @@ def top_products_per_country(spark: SparkSession, folder: str, n: int = TOP_N) -
     """The ``n`` most purchased (category, product) pairs of each buyer country."""
     t = open_tables(spark, folder)
     facts = valid_purchases(t.purchase_lines).withColumnRenamed("name", "product_name")
-    counts = geo.country_aggregate(facts, country_index_of(t), ["category", "product_name"], {}, "count")
+    counts = geo.country_aggregate(facts, country_lookup_of(t), ["category", "product_name"], {}, "count")
     return top_n_per_group(counts, ["country"], [F.desc("count"), F.asc("category"), F.asc("product_name")], n)
 
 
@@ -111,7 +111,7 @@ def unresolved_address_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     valid = valid_purchases(t.purchase_lines).where(F.col("ip").isNotNull())
     # Resolve each distinct address once: aggregate per address, then look up.
     per_ip = valid.groupBy("ip").agg(F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_s"))
-    resolved = geo.resolve_country(per_ip, country_index_of(t), "ip", "country")
+    resolved = geo.resolve_country(per_ip, country_lookup_of(t), "ip", "country")
     misses = resolved.where(F.col("country").isNull())
     return misses.groupBy(F.shiftright("ip", 16).alias("prefix")).agg(
         F.sum("_n").alias("purchases"), F.sum("_s").alias("sales"), F.count(F.lit(1)).alias("addresses")
@@ -122,7 +122,7 @@ def buyer_addresses_of(tables: SalesTables) -> DataFrame:
     """One row per distinct valid address key with its purchases and country."""
     valid = valid_purchases(tables.purchase_lines).where(F.col("ip").isNotNull())
     per_ip = valid.groupBy("ip").agg(F.count(F.lit(1)).alias("purchases"))
-    return geo.resolve_country(per_ip, country_index_of(tables), "ip", "country")
+    return geo.resolve_country(per_ip, country_lookup_of(tables), "ip", "country")
 
 
 def buyers_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +135,7 @@ def daily_sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Valid spending and purchases per (event day, country)."""
     t = open_tables(spark, folder)
     facts = valid_purchases(t.purchase_lines).withColumn("event_day", event_day())
-    totals = geo.country_aggregate(facts, country_index_of(t), ["event_day"], {"price": "sales"}, "purchases")
+    totals = geo.country_aggregate(facts, country_lookup_of(t), ["event_day"], {"price": "sales"}, "purchases")
     return totals.select("event_day", "country", "sales", "purchases")
 
 
@@ -146,7 +146,7 @@ def top_addresses_by_spend(spark: SparkSession, folder: str, n: int = 20) -> Dat
     per_ip = valid.groupBy("ip").agg(F.sum("price").alias("sales"), F.count(F.lit(1)).alias("purchases"))
     top = top_k(per_ip, n, [F.desc("sales"), F.asc("ip")])
     # Only the n winners are resolved.
-    return geo.resolve_country(top, country_index_of(t), "ip", "country", broadcast_rows=None).select(
+    return geo.resolve_country(top, country_lookup_of(t), "ip", "country", broadcast_rows=None).select(
         "ip", "sales", "purchases", "country"
     )
 
@@ -162,7 +162,7 @@ def sales_by_continent(spark: SparkSession, folder: str) -> DataFrame:
     """Valid spending rolled up country -> continent -> all, with purchase counts."""
     t = open_tables(spark, folder)
     per_country = geo.country_aggregate(
-        valid_purchases(t.purchase_lines), country_index_of(t), [], {"price": "sales"}, "purchases"
+        valid_purchases(t.purchase_lines), country_lookup_of(t), [], {"price": "sales"}, "purchases"
     )
     # The rollup runs on one row per country, after the heavy aggregation.
     with_continent = per_country.join(continent_of_country(t.country_names), "country", "left")
@@ -177,13 +177,13 @@ def country_code_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each line of at least six fields with the lookup-file code of its address."""
     t = open_tables(spark, folder)
     rows = typed_purchases(t.purchase_lines).select("file_path", "line_no", F.col("ipaddr").alias("address"))
-    return geo.lookup_code(rows, code_index_of(t), "address", "code")
+    return geo.lookup_code(rows, code_lookup_of(t), "address", "code")
 
 
 def sales_by_country_code(spark: SparkSession, folder: str) -> DataFrame:
     """Valid spending and purchases per lookup-file country code."""
     t = open_tables(spark, folder)
-    return geo.code_aggregate(valid_purchases(t.purchase_lines), code_index_of(t), [], {"price": "sales"}, "purchases")
+    return geo.code_aggregate(valid_purchases(t.purchase_lines), code_lookup_of(t), [], {"price": "sales"}, "purchases")
 
 
 def register_country_lookup(
@@ -228,5 +228,5 @@ def country_code_agreement(spark: SparkSession, folder: str) -> DataFrame:
     carries.
     """
     t = open_tables(spark, folder)
-    rows = geo.lookup_code(resolved_valid(t), code_index_of(t), "ipaddr", "code")
+    rows = geo.lookup_code(resolved_valid(t), code_lookup_of(t), "ipaddr", "code")
     return rows.groupBy("country", "code").agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("sales"))

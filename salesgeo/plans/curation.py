@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from salesgeo.functions.parsing import event_time
 from salesgeo.operators import geo
 from salesgeo.operators.cleaning import first_deliveries, rejected_lines, valid_purchases
-from salesgeo.plans.geography import country_index_of
+from salesgeo.operators.ranges import SizedIndex
+from salesgeo.plans.geography import country_lookup_of
 from salesgeo.plans.line_quality import normalize_category
 from salesgeo.session import scratch_folder
 from salesgeo.sources.tables import open_tables
@@ -17,7 +18,7 @@ from salesgeo.streaming import commits
 CURATED_COLUMNS = ["file_path", "line_no", "arrived_at", "id", "category", "name", "price", "event_time", "ip", "country"]
 
 
-def curated_of(lines: DataFrame, index: DataFrame) -> DataFrame:
+def curated_of(lines: DataFrame, index: DataFrame | SizedIndex) -> DataFrame:
     """Valid purchases at their first delivery, with unified categories, event time and country."""
     valid = valid_purchases(first_deliveries(lines))
     placed = geo.resolve_country(valid, index, "ip", "country")
@@ -26,7 +27,7 @@ def curated_of(lines: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def curate(lines: DataFrame, index: DataFrame, table_path: str, rejected_path: str) -> DataFrame:
+def curate(lines: DataFrame, index: DataFrame | SizedIndex, table_path: str, rejected_path: str) -> DataFrame:
     """Write a new version of the curated table, by event day, and of the lines set aside; return the table.
 
     Readers see the last complete version only, so a rerun replaces purchases instead of
@@ -43,4 +44,4 @@ def curated_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """The curated table of all lines in ``folder``, written to the shared scratch folder."""
     t = open_tables(spark, folder)
     root = scratch_folder(spark, "curated_purchases")
-    return curate(t.purchase_lines, country_index_of(t), f"{root}/purchases", f"{root}/rejected")
+    return curate(t.purchase_lines, country_lookup_of(t), f"{root}/purchases", f"{root}/rejected")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesgeo.operators import geo
 from salesgeo.operators.cleaning import valid_purchases
-from salesgeo.plans.geography import country_index_of
+from salesgeo.plans.geography import country_lookup_of
 from salesgeo.plans.purchase_reports import is_finite
 from salesgeo.sources.tables import open_tables
 
@@ -33,7 +33,7 @@ def approx_buyers_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buyer address keys per resolved country, exact purchases."""
     t = open_tables(spark, folder)
     valid = valid_purchases(t.purchase_lines).where(F.col("ip").isNotNull())
-    rows = geo.resolve_country(valid, country_index_of(t), "ip", "country")
+    rows = geo.resolve_country(valid, country_lookup_of(t), "ip", "country")
     return rows.groupBy("country").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("ip", HLL_LG_K)).cast("double").alias("buyers"),
         F.count(F.lit(1)).alias("purchases"),
@@ -82,7 +82,7 @@ def approx_sales_by_country(
     """
     t = open_tables(spark, folder)
     sample = valid_purchases(t.purchase_lines).sample(withReplacement=False, fraction=fraction, seed=seed)
-    rows = geo.resolve_country(sample, country_index_of(t), "ip", "country")
+    rows = geo.resolve_country(sample, country_lookup_of(t), "ip", "country")
     return rows.groupBy(F.col("country").alias("countryName")).agg(
         (F.sum("price") / F.lit(fraction)).alias("price"), F.count(F.lit(1)).alias("sampled")
     )

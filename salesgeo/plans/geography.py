@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesgeo.functions.cidr import network_text, range_networks
 from salesgeo.functions.parsing import parse_long
 from salesgeo.operators import geo
-from salesgeo.operators.ranges import DEFAULT_BUCKET_BITS
-from salesgeo.sources.tables import SalesTables, open_tables
+from salesgeo.operators.ranges import DEFAULT_BUCKET_BITS, SizedIndex, merge_touching
+from salesgeo.sources.tables import DeliveredFiles, SalesTables, open_tables
 
 
 def country_index_of(tables: SalesTables, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
@@ -20,6 +21,16 @@ def code_index_of(tables: SalesTables, bucket_bits: int = DEFAULT_BUCKET_BITS) -
     return geo.code_range_index(tables.code_lookup_lines, bucket_bits)
 
 
+def country_lookup_of(tables: SalesTables | DeliveredFiles) -> SizedIndex:
+    """The country index for lookups; it holds one range per block at most."""
+    return SizedIndex(country_index_of(tables), tables.network_blocks.count())
+
+
+def code_lookup_of(tables: SalesTables) -> SizedIndex:
+    """The code index for lookups; it holds one range per line of the lookup file at most."""
+    return SizedIndex(code_index_of(tables), tables.code_lookup_lines.count())
+
+
 def block_host_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Every block with the first and last host keys of its CIDR network."""
     return geo.block_host_ranges(open_tables(spark, folder).network_blocks)
@@ -52,6 +63,13 @@ def disjoint_code_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return code_index_of(open_tables(spark, folder))
 
 
+def country_networks(spark: SparkSession, folder: str) -> DataFrame:
+    """The addresses of each country as the fewest possible networks, for firewalls and routers."""
+    ranges = merge_touching(country_index_of(open_tables(spark, folder)), ["label"])
+    networks = ranges.select("label", F.explode(range_networks("lo", "hi")).alias("n"))
+    return networks.select(network_text("n.start", "n.prefix").alias("network"), F.col("label").alias("country"))
+
+
 def code_lookup_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Usable network and code entries of the lookup file."""
     return geo.code_lookup_entries(open_tables(spark, folder).code_lookup_lines)

@@ -21,6 +21,8 @@ from salesgeo.operators.cleaning import (
     valid_purchases,
     with_fields,
 )
+from salesgeo.plans.jobs import ingest_lines
+from salesgeo.session import scratch_folder
 from salesgeo.sources.tables import open_tables
 
 
@@ -131,5 +133,7 @@ def category_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_purchase_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed purchases table of all lines with at least six fields."""
-    return purchases_typed(spark, folder)
+    """Write the typed purchases and the quarantine of short lines to the shared scratch folder; return the former."""
+    root = scratch_folder(spark, "ingested_lines")
+    ingest_lines(open_tables(spark, folder).purchase_lines, f"{root}/purchases", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/purchases")

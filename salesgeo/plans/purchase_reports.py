@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesgeo.functions.parsing import address_key, field, parse_long, parse_price
+from salesgeo.functions.parsing import address_key, field, parse_long, parse_price, wall_clock_hour
 from salesgeo.operators.cleaning import lines_with_fields, valid_purchases, with_fields
 from salesgeo.operators.ranking import rank_within_spread, top_k, top_n_per_group
 from salesgeo.sources.tables import open_tables
@@ -173,12 +173,8 @@ def report_all_policies(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-
 def hourly_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid purchases per category and hour of file arrival (the batch form of
     the streaming hourly counts, for backfills and reconciliation)."""
     valid = valid_purchases(open_tables(spark, folder).purchase_lines)
-    hour = F.make_timestamp_ntz(
-        F.year("arrived_at"), F.month("arrived_at"), F.dayofmonth("arrived_at"), F.hour("arrived_at"), F.lit(0), F.lit(0)
-    )
-    return valid.groupBy(hour.alias("window_start"), "category").agg(F.count(F.lit(1)).alias("quantity"))
+    return valid.groupBy(wall_clock_hour(F.col("arrived_at")).alias("window_start"), "category").agg(F.count(F.lit(1)).alias("quantity"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesgeo.functions.parsing import event_time, field, parse_long, parse_price
+from salesgeo.functions.parsing import event_time, field, parse_long, parse_price, wall_clock_hour
 from salesgeo.operators import geo
 from salesgeo.operators.cleaning import (
     TYPED_COLUMNS,
@@ -40,9 +40,13 @@ from salesgeo.streaming import commits
 from salesgeo.sources.tables import PURCHASE_LINES_SCHEMA
 
 
+#: A file source leaves out files older than this, next to the newest it has taken; backfills are often years old.
+OLDEST_FILE = "36500d"
+
+
 def read_deliveries(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of purchase lines from Parquet delivery files under ``landing``."""
-    reader = spark.readStream.schema(PURCHASE_LINES_SCHEMA)
+    """A stream of purchase lines from Parquet delivery files under ``landing``, however old they are when they land."""
+    reader = spark.readStream.schema(PURCHASE_LINES_SCHEMA).option("maxFileAge", OLDEST_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(landing)
@@ -55,7 +59,7 @@ def read_delivered_text(spark: SparkSession, root: str, files_per_batch: int | N
     ``arrived_at`` its modification time; ``line_no`` is NULL, since a stream
     reads each file whole but does not number its lines.
     """
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", OLDEST_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.load(root).select(
@@ -194,11 +198,6 @@ def unplaced_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def wall_clock_hour(wall: Column) -> Column:
-    """A TIMESTAMP_NTZ truncated to its hour, with no time-zone conversion."""
-    return F.make_timestamp_ntz(F.year(wall), F.month(wall), F.dayofmonth(wall), F.hour(wall), F.lit(0), F.lit(0))
-
-
 def _as_utc_instant(wall: Column) -> Column:
     """The instant at which a UTC clock shows ``wall``.
 

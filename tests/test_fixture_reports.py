@@ -38,19 +38,20 @@ def test_top_products(spark, fixture_folder):
 
 
 def test_top_products_unvalidated(spark, fixture_folder):
-    assert rows(pr.top_products_unvalidated(spark, fixture_folder)) == [
-        ("books", "atlas", 2),
-        ("books", "novel", 3),
-        ("games", "chess", 2),
-        ("games", "go", 1),
+    # In report order: categories, then counts, both falling.
+    assert [tuple(r) for r in pr.top_products_unvalidated(spark, fixture_folder).collect()] == [
         ("toys", "ball", 3),
         ("toys", "kite", 2),
+        ("games", "chess", 2),
+        ("games", "go", 1),
+        ("books", "novel", 3),
+        ("books", "atlas", 2),
     ]
 
 
 def test_sales_by_country(spark, fixture_folder):
-    got = dict((r[0], r[1]) for r in cr.sales_by_country(spark, fixture_folder).collect())
-    assert got == {None: 36.5, "Alba": 30.0, "Cora, North": 7.5, "Borea": -3.0}
+    got = [tuple(r) for r in cr.sales_by_country(spark, fixture_folder).collect()]
+    assert got == [(None, 36.5), ("Alba", 30.0), ("Cora, North", 7.5), ("Borea", -3.0)]
 
 
 def test_top_countries_ignores_id(spark, fixture_folder):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesgeo.functions.cidr import cidr_host_range
-from salesgeo.functions.parsing import address_key, parse_long, parse_price, split_fields, strip_low_chars
+from salesgeo.functions.parsing import address_key, event_time, parse_long, parse_price, split_fields, strip_low_chars
 
 
 def _eval(spark, values, fn, dtype="string"):
@@ -47,6 +47,18 @@ def test_address_key(spark, text, key):
     assert _eval(spark, [text], address_key) == [key]
 
 
+def test_event_times_stay_as_written(spark):
+    texts = ["2023-03-26 02:30:00", "2023-03-26T02:30:00Z", "2023-02-30 10:00:00", "2023-03-26", "2023-03-26 24:00:00", "", None]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    # A clock that was put forward from 02:00 to 03:00 on that day.
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        got = _eval(spark, texts, lambda c: event_time(c).cast("string"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2023-03-26 02:30:00"] * 2 + [None] * 5
+
+
 def test_long_ids(spark):
     values = ["42", "+123", "-7", "-1", " 42", "42 ", "1e3", "7.0", "x", "", "99999999999999999999", "٣", "007"]
     assert _eval(spark, values, parse_long) == [42, 123, -7, None, None, None, None, None, None, None, None, None, 7]

@@ -234,3 +234,25 @@ def test_hourly_windows_follow_wall_clock_in_any_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [("2023-11-01 10:00:00", "toys", 1), ("2023-11-01 11:00:00", "toys", 1)]
+
+
+def test_old_files_that_land_late_are_counted(spark, tmp_path):
+    import datetime as dt
+    import time
+
+    # Made-up deliveries: the second file is a backfill, dated long before the first.
+    t, now = dt.datetime(2023, 11, 1, 10, 0, 0), int(time.time())
+    for reader in ("parquet", "text"):
+        landing, out, ck = (str(tmp_path / reader / part) for part in ("landing", "out", "ck"))
+        for k, age in enumerate((0, 30 * 86_400, 900 * 86_400)):
+            if reader == "parquet":
+                _land_rows(spark, landing, f"day={k}", [(f"f{k}", 1, t, f"{k};toys;ball;5.0;2023-11-01 10:00:00;1.2.3.4")], now - age)
+                stream = jobs.read_deliveries(spark, f"{landing}/*")
+            else:
+                os.makedirs(f"{landing}/{k}")
+                with open(f"{landing}/{k}/ev.log", "w") as f:
+                    f.write(f"{k};toys;ball;5.0;2023-11-01 10:00:00;1.2.3.4\n")
+                os.utime(f"{landing}/{k}/ev.log", (now - age, now - age))
+                stream = jobs.read_delivered_text(spark, landing)
+            jobs.start_top_categories(stream, out, ck, available_now=True).awaitTermination()
+        assert [tuple(r) for r in jobs.read_report(spark, out, ["category", "quantity"]).collect()] == [("toys", 3)]
