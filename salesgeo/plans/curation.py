@@ -18,13 +18,19 @@ from salesgeo.streaming import commits
 CURATED_COLUMNS = ["file_path", "line_no", "arrived_at", "id", "category", "name", "price", "event_time", "ip", "country"]
 
 
+def clean_purchases(lines: DataFrame) -> DataFrame:
+    """Valid purchases at their first delivery, with unified categories and event time."""
+    return unified(valid_purchases(first_deliveries(lines)))
+
+
+def unified(valid: DataFrame) -> DataFrame:
+    """Typed purchases with categories in their normalized form and ``event_time``."""
+    return valid.withColumn("category", normalize_category("category")).withColumn("event_time", event_time(F.col("date")))
+
+
 def curated_of(lines: DataFrame, index: DataFrame | SizedIndex) -> DataFrame:
-    """Valid purchases at their first delivery, with unified categories, event time and country."""
-    valid = valid_purchases(first_deliveries(lines))
-    placed = geo.resolve_country(valid, index, "ip", "country")
-    return placed.withColumn("category", normalize_category("category")).withColumn("event_time", event_time(F.col("date"))).select(
-        *CURATED_COLUMNS
-    )
+    """The clean purchases with their country."""
+    return geo.resolve_country(clean_purchases(lines), index, "ip", "country").select(*CURATED_COLUMNS)
 
 
 def curate(lines: DataFrame, index: DataFrame | SizedIndex, table_path: str, rejected_path: str) -> DataFrame:

@@ -117,8 +117,9 @@ def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 @F.pandas_udf(StringType())
 def normalize_category(texts: pd.Series) -> pd.Series:
-    """Unicode NFC, surrounding white space removed, lower case."""
-    return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t).strip().lower())
+    """Unicode NFC, surrounding white space removed, lower case; each spelling of a batch is treated once."""
+    known = {t: unicodedata.normalize("NFC", t).strip().lower() for t in texts.dropna().unique()}
+    return texts.map(known)
 
 
 def category_name_variants(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,10 @@ reports).  Only the report's rows travel: nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Report tables and the columns each one receives.
 REPORT_TABLES = {
@@ -52,3 +55,52 @@ def append_top_products(report: DataFrame, url: str, properties: dict[str, str]
 def append_country_sales(report: DataFrame, url: str, properties: dict[str, str] | None = None) -> None:
     """Append a country sales report."""
     write_report(report, url, "top_sales_by_country", properties)
+
+
+def replace_report_days(reports: dict[str, DataFrame], url: str, properties: dict[str, str] | None = None, day: str = "run_day") -> None:
+    """Write the reports of some days to their tables, in place of what earlier runs wrote for these days.
+
+    Every report has a date column ``day``.  Spark writes the rows to new staging tables, from
+    many tasks; then one transaction takes the old rows of all report tables out and the new
+    ones in.  A run that stops at any point therefore leaves either the old or the new
+    reports, and can simply be repeated.  Missing report tables are created.
+    """
+    spark, properties, run = next(iter(reports.values())).sparkSession, dict(properties or {}), uuid.uuid4().hex[:12]
+    staged = {table: f"{table}_{run}" for table in reports}
+    days = set()
+    for table, rows in reports.items():
+        rows.write.option("numPartitions", "8").jdbc(url, staged[table], properties=properties)
+        rows.limit(0).write.mode("append").jdbc(url, table, properties=properties)
+        written = spark.read.option("pushDownPredicate", "false").jdbc(url, staged[table], properties=properties)
+        days |= {r[0] for r in written.select(F.col(day)).distinct().collect()}
+    _move(spark, url, properties, {table: (staged[table], rows.columns) for table, rows in reports.items()}, day, sorted(days))
+
+
+def _move(spark: SparkSession, url: str, properties: dict[str, str], tables: dict[str, tuple[str, list[str]]], day: str, days: list) -> None:
+    """Exchange the rows of ``days`` for the staged ones in one transaction, then drop the staging tables."""
+    jvm = spark.sparkContext._jvm
+    quote = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+    settings = jvm.java.util.Properties()
+    for name, value in properties.items():
+        settings.setProperty(name, value)
+    if "driver" in properties:
+        jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(properties["driver"])
+    connection = jvm.java.sql.DriverManager.getConnection(url, settings)
+    try:
+        connection.setAutoCommit(False)
+        for table, (staging, columns) in tables.items():
+            old = connection.prepareStatement(f"DELETE FROM {table} WHERE {quote(day)} = ?")
+            for value in days:
+                old.setDate(1, jvm.java.sql.Date.valueOf(str(value)))
+                old.executeUpdate()
+            names = ", ".join(map(quote, columns))
+            connection.createStatement().executeUpdate(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
+        connection.commit()
+        for staging, _ in tables.values():
+            connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
+        connection.commit()
+    except Exception:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()

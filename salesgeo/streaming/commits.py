@@ -5,6 +5,10 @@ then recorded in the small table ``<root>/_commits``.  Readers see only
 recorded attempts, so a batch that fails half-way leaves nothing visible, and
 a batch replayed after a restart finds its record and writes nothing again.
 Nothing is ever deleted or overwritten.
+
+Tables that are brought up to date in parts (a day, an address block) work alike: new
+parts go to a folder of their own, and one small record, written last, makes them the
+current ones of all tables under ``root`` at once (:func:`replace_parts`).
 """
 
 from __future__ import annotations
@@ -71,3 +75,49 @@ def read_latest(spark: SparkSession, root: str, columns: list[str]) -> DataFrame
     if last is None:
         return None
     return spark.read.parquet(f"{root}/batch_id={last[0]}/attempt={last[1]}").select(*columns)
+
+
+PARTS_SCHEMA = "version BIGINT, part STRING, attempt STRING"
+
+
+def current_parts(spark: SparkSession, root: str) -> DataFrame | None:
+    """``(part, attempt)``: the folder that holds the current rows of every part under ``root``, or None if none yet."""
+    try:
+        recorded = spark.read.schema(PARTS_SCHEMA).parquet(f"{root}/_parts")
+    except AnalysisException:
+        return None
+    return recorded.groupBy("part").agg(F.max(F.struct("version", "attempt"))["attempt"].alias("attempt"))
+
+
+def replace_parts(parts: DataFrame, tables: dict[str, DataFrame], root: str, by: str) -> None:
+    """Replace the rows of ``parts`` (one column, as text) in all ``tables``, for readers all at once.
+
+    ``by`` is the column of every table that names its part.  A part without new rows is
+    left empty; parts that are not named stay as they are.
+    """
+    attempt = f"a{uuid.uuid4().hex}"
+    for name, rows in tables.items():
+        rows.write.partitionBy(by).parquet(f"{root}/{name}/attempt={attempt}")
+    _record_parts(parts, root, attempt)
+
+
+def _record_parts(parts: DataFrame, root: str, attempt: str) -> None:
+    spark = parts.sparkSession
+    try:
+        last = spark.read.schema(PARTS_SCHEMA).parquet(f"{root}/_parts").agg(F.max("version")).first()[0]
+    except AnalysisException:
+        last = 0
+    record = parts.distinct().select(F.lit(last + 1).cast("bigint").alias("version"), F.col(parts.columns[0]).cast("string").alias("part"), F.lit(attempt).alias("attempt"))
+    # One file, which appears whole or not at all.
+    record.coalesce(1).write.mode("append").parquet(f"{root}/_parts")
+
+
+def read_parts(spark: SparkSession, root: str, table: str, schema: str, by: str) -> DataFrame:
+    """The current rows of ``table``, whose columns ``schema`` lists, ``by`` included; empty before the first record."""
+    current = current_parts(spark, root)
+    if current is None:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, attempt STRING").parquet(f"{root}/{table}")
+    # One row per part.
+    found = rows.join(F.broadcast(current), (rows[by].cast("string") == current["part"]) & (rows["attempt"] == current["attempt"]), "left_semi")
+    return found.drop("attempt")

@@ -15,7 +15,7 @@ import pandas as pd
 import pytest
 
 from conftest import data_dir
-from salesgeo.plans import behaviour, country_reports, curation, geography, line_quality, purchase_reports, sql_functions
+from salesgeo.plans import behaviour, buyers, country_reports, curation, geography, line_quality, publishing, purchase_reports, sql_functions
 from salesgeo.plans.reference_sql import available, reference_sql
 
 TABLES = ["purchase_lines", "network_blocks", "country_names", "code_lookup_lines"]
@@ -23,7 +23,7 @@ TABLES = ["purchase_lines", "network_blocks", "country_names", "code_lookup_line
 
 def _plans():
     found = {}
-    for mod in (purchase_reports, line_quality, geography, country_reports, behaviour, curation, sql_functions):
+    for mod in (buyers, publishing, purchase_reports, line_quality, geography, country_reports, behaviour, curation, sql_functions):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == mod.__name__ and params[:2] == ["spark", "folder"]:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from salesgeo.operators.cleaning import TYPED_COLUMNS
 from salesgeo.operators.geo import country_range_index
-from salesgeo.plans import country_reports, line_quality, purchase_reports
+from salesgeo.plans import buyers, country_reports, line_quality, purchase_reports
 from salesgeo.sources.tables import open_tables
-from salesgeo.streaming import commits, incremental, jobs
+from salesgeo.streaming import commits, incremental, jobs, sessions
 
 
 def canonical(rows):
@@ -92,6 +92,18 @@ def test_rejected_lines_restart(spark, lines, small_folder, tmp_path):
     assert canonical(spark.read.parquet(out).collect()) == canonical(line_quality.rejected_lines(spark, small_folder).collect())
 
 
+def test_buyer_sessions_restart(spark, lines, small_folder, tmp_path):
+    out = str(tmp_path / "sessions")
+    # The newest half lands first, so that later lines fill gaps in earlier sessions.
+    run_in_two_phases(spark, lines.withColumn("arrived_at", F.lit(arrival_cut(lines, 1.0)) - (F.col("arrived_at") - F.lit(arrival_cut(lines, 0.0)))),
+                      tmp_path, lambda s, c: sessions.start_buyer_sessions(s, out, c, available_now=True))
+
+    def rounded(df):
+        return canonical(df.withColumn("sales", F.round("sales", 4).cast("string")).select("ip", "session_start", "session_end", "purchases", "sales", "categories").collect())
+
+    assert rounded(sessions.read_sessions(spark, out)) == rounded(buyers.buyer_sessions(spark, small_folder))
+
+
 def test_first_deliveries_restart(spark, lines, tmp_path):
     out = str(tmp_path / "firsts")
     run_in_two_phases(spark, lines, tmp_path, lambda s, c: jobs.start_first_deliveries(s, out, c, available_now=True))
