@@ -115,16 +115,24 @@ class BacktrackingEncoder:
         return self._cut(head) + b"".join(found)
 
     def _cut(self, text: str) -> bytes:
+        pieces = PIECES.findall(text)
+        if len(pieces) == 1:
+            return self._packed(text)
         ids = []
-        for piece in PIECES.findall(text):
-            if (known := self.pieces.get(piece)) is None:
+        for piece in pieces:
+            # A word and a sign behind it are two pieces; the word may be known by itself.
+            own, name = (self.words, piece[1:]) if piece[0] == " " and not piece.isspace() else (self.pieces, piece)
+            if (known := own.get(name)) is None:
                 if len(self.pieces) > REMEMBERED:
                     self.pieces.clear()
-                tokens = self._tokens(self._spelled(piece))
-                known = self.pieces[piece] = struct.pack(f"<{len(tokens)}I", *tokens)
+                known = own[name] = self._packed(piece)
             ids.append(known)
         return b"".join(ids)
 
+    def _packed(self, piece: str) -> bytes:
+        tokens = self._tokens(self._spelled(piece))
+        return struct.pack(f"<{len(tokens)}I", *tokens)
+
     def _spelled(self, piece: str) -> str:
         """The piece in the vocabulary's alphabet, a character per byte."""
         if piece.isascii() and piece.isprintable():

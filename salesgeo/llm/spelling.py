@@ -1,10 +1,11 @@
 """Group spelling variants: words that one inserted, deleted or replaced letter separates.
 
 Every word has a prefix, its rarest bigrams, and two pivots, the rarest pair of prefix
-bigrams that share no letter.  One edit can break one pivot at most.  So of two near words,
-the one whose prefix ends earlier in the order of rarity still has a pivot in the other's
-prefix, moved by one place at most.  A join of pivots with prefixes by bigram, place and
-length finds all candidates, and the edit distance decides.
+bigrams that share no letter.  One edit can break one pivot at most: behind the first pivot,
+it leaves that and all before it; else it leaves the second and all behind it.  So of two near
+words, the one whose prefix ends earlier in the order of rarity still has a pivot in the
+other's prefix, at the same place from the start or from the end and with equal letters up to
+there.  A join on these finds all candidates, and the edit distance decides.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 import pandas as pd
 import pyarrow as pa
 import regex
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from salesgeo.session import checkpoint_root
@@ -27,8 +29,6 @@ LEAST_COUNT = 3
 LEAST_RATIO = 2
 #: Bigrams in a prefix: one edit breaks two bigrams, and one more must be left.
 PREFIX = 3
-#: How a bigram before or behind one edit moves, with the change in length: replaced, inserted, deleted.
-MOVES = ((0, 0), (0, 1), (1, 1), (0, -1), (-1, -1))
 
 
 def document_words(docs: DataFrame) -> DataFrame:
@@ -66,9 +66,22 @@ def rarest_disjoint(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return best[1]
 
 
-def _key(rank: int, place: int, length: int) -> int:
-    """A bigram at a place in a word of some length; very long words may share keys, which costs only a comparison."""
-    return rank << 42 | (place & 0x1FFFFF) << 21 | length & 0x1FFFFF
+def _from_start(word: str, place: int) -> int:
+    """A bigram with all letters before it, as a hash."""
+    return xxhash.xxh3_64_intdigest(word[: place + 2].encode()) >> 1
+
+
+def _to_end(word: str, place: int) -> int:
+    """A bigram with all letters behind it, as a hash; negative, so that it never equals the other kind."""
+    return ~(xxhash.xxh3_64_intdigest(word[place:].encode()) >> 1)
+
+
+def _parity(word: str) -> int:
+    """A bit per letter: whether the word has it an odd number of times.  One edit changes two bits at most."""
+    bits = 0
+    for letter in word:
+        bits ^= 1 << (ord(letter) & 63)
+    return bits - (1 << 64 if bits >> 63 else 0)
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -85,19 +98,21 @@ def near_words(words: DataFrame) -> DataFrame:
         for frame in frames:
             rows = []
             for word, n in zip(frame["word"], frame["n"]):
-                size = len(word)
-                grams = sorted((ranks[word[i : i + 2]], i) for i in range(size - 1))
+                parity = _parity(word)
+                grams = sorted((ranks[word[i : i + 2]], i) for i in range(len(word) - 1))
                 # Equal bigrams stand together or not at all.
                 prefix = grams[:PREFIX] + [g for g in grams[PREFIX:] if g[0] == grams[PREFIX - 1][0]]
-                rows += [(_key(rank, at, size), False, word, n) for rank, at in prefix]
-                rows += [(_key(rank, at + by, size + more), True, word, n) for rank, at in rarest_disjoint(prefix) for by, more in MOVES if at + by >= 0]
-            yield pd.DataFrame(rows, columns=["key", "pivot", "word", "n"])
+                (_, first), (_, second) = rarest_disjoint(prefix)
+                rows += [(key(word, at), False, parity, word, n) for _, at in prefix for key in (_from_start, _to_end)]
+                rows += [(_from_start(word, first), True, parity, word, n), (_to_end(word, second), True, parity, word, n)]
+            yield pd.DataFrame(rows, columns=["key", "pivot", "parity", "word", "n"])
 
     checkpoint_root(words.sparkSession)
-    placed = words.select("word", "n").mapInPandas(place, "key long, pivot boolean, word string, n long").checkpoint()
-    pivots = placed.where("pivot").select("key", F.col("word").alias("p"), F.col("n").alias("p_n"))
-    prefixes = placed.where("not pivot").select("key", F.col("word").alias("q"), F.col("n").alias("q_n"))
-    found = pivots.join(prefixes, (pivots["key"] == prefixes["key"]) & (F.levenshtein(F.col("p"), F.col("q"), 1) == 1))
+    placed = words.select("word", "n").mapInPandas(place, "key long, pivot boolean, parity long, word string, n long").checkpoint()
+    pivots = placed.where("pivot").select("key", F.col("parity").alias("p_parity"), F.col("word").alias("p"), F.col("n").alias("p_n"))
+    prefixes = placed.where("not pivot").select("key", F.col("parity").alias("q_parity"), F.col("word").alias("q"), F.col("n").alias("q_n"))
+    near = (F.bit_count(F.col("p_parity").bitwiseXOR(F.col("q_parity"))) <= 2) & (F.levenshtein(F.col("p"), F.col("q"), 1) == 1)
+    found = pivots.join(prefixes, (pivots["key"] == prefixes["key"]) & near)
     first, second = F.struct(F.col("p").alias("w"), F.col("p_n").alias("n")), F.struct(F.col("q").alias("w"), F.col("q_n").alias("n"))
     pairs = found.select(F.least(first, second).alias("a"), F.greatest(first, second).alias("b")).distinct()
     return pairs.select(F.col("a.w").alias("a"), F.col("a.n").alias("a_n"), F.col("b.w").alias("b"), F.col("b.n").alias("b_n"))

@@ -107,7 +107,7 @@ def test_threshold_stops_early():
 def test_encoding_equals_the_library():
     path = tokens.default_tokenizer()
     library, encoder = Tokenizer.from_file(path), bpe.BacktrackingEncoder(path)
-    parts = [*" \n\tabé中1.,'!_\x00\x1c\x85 ​　́", "  ", "the", "ing", "'s", "'re", "22", "👍", "<|endoftext|>", "aaaa", "\r\n", "Ⅷ", " th", "ational"]
+    parts = [*" \n\tabé中1.,'!_\x00\x1c\x85 ​　́", "  ", " ", " ", "the", "ing", "'s", "'re", "22", "👍", "<|endoftext|>", "aaaa", "\r\n", "Ⅷ", " th", "ational"]
     rng = random.Random(8)
     for _ in range(20_000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
