@@ -25,8 +25,8 @@ from salesgeo.llm.tokens import default_tokenizer
 
 #: Where byte-level tokenizers cut a text before they merge: contractions, words, numbers, signs, white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Distinct words, and distinct pieces of them, that an encoder remembers with their ids.
-REMEMBERED = 1_000_000
+#: Distinct words, pieces of them and pairs of tokens that an encoder remembers; every task slot has an encoder of its own.
+REMEMBERED = 300_000
 
 
 def byte_alphabet() -> list[str]:
@@ -52,14 +52,11 @@ class Vocabulary:
         for rank, (left, right) in enumerate(merges):
             token, pair = self.ids[left + right], (self.ids[left], self.ids[right])
             self.rank[token], self.halves[token], self.joined[pair] = rank, pair, rank
-        self.matches = ahocorasick.Automaton()
         #: Per token the longest other token that it starts with; -1 for none.
         self.shorter = [-1] * size
         for text, token in self.ids.items():
             self.length[token] = len(text)
-            self.matches.add_word(text, token)
             self.shorter[token] = next((self.ids[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ids), -1)
-        self.matches.make_automaton()
         to_byte = {c: b for b, c in enumerate(byte_alphabet())}
         spelled = {token: bytes(to_byte[c] for c in text) for text, token in self.ids.items()}
         spelled |= {token: text.encode() for text, token in self.special.items()}
@@ -75,12 +72,22 @@ class Vocabulary:
         return self.table[np.repeat(shift, lengths) + np.arange(lengths.sum())].tobytes()
 
 
+@cache
+def vocabulary_for(path: str) -> Vocabulary:
+    """The vocabulary of this Python worker."""
+    return Vocabulary(path)
+
+
 class BacktrackingEncoder:
     """Encodes texts as the vocabulary's tokenizer does; every distinct word only once."""
 
     def __init__(self, path: str, special: bool = True) -> None:
         """With ``special``, names of special tokens in a text become these tokens; else they are plain text."""
-        self.vocabulary = Vocabulary(path)
+        self.vocabulary = vocabulary_for(path)
+        self.matches = ahocorasick.Automaton()
+        for token in self.vocabulary.ids.items():
+            self.matches.add_word(*token)
+        self.matches.make_automaton()
         names = self.vocabulary.special if special else {}
         self.special = {name: struct.pack("<I", token) for name, token in names.items()}
         self.names = regex.compile("(" + "|".join(map(regex.escape, sorted(names, key=len, reverse=True))) + ")") if names else None
@@ -144,7 +151,7 @@ class BacktrackingEncoder:
         if (whole := v.ids.get(piece)) is not None:
             return [whole]
         longest = [0] * size
-        for end, token in v.matches.iter(piece):
+        for end, token in self.matches.iter(piece):
             # Ends come in rising order, so the longest token of a start is the last one written.
             longest[end + 1 - v.length[token]] = token
         tokens, at, stuck, token = [], 0, set(), longest[0]
@@ -166,6 +173,8 @@ class BacktrackingEncoder:
         """Whether merging the bytes of two tokens in a row gives these two tokens."""
         pair = left, right
         if pair not in self.compatible:
+            if len(self.compatible) > REMEMBERED:
+                self.compatible.clear()
             self.compatible[pair] = self._check(left, right)
         return self.compatible[pair]
 
@@ -217,7 +226,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = encoder_for(tokenizer_path).vocabulary
+        vocabulary = vocabulary_for(tokenizer_path)
         for batch in batches:
             lists = batch.column(1)
             edges, ids = np.asarray(lists.offsets).tolist(), np.asarray(lists.values)
