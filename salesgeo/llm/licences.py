@@ -14,9 +14,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
 from functools import reduce
-from operator import add, and_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -90,11 +89,25 @@ def _has(phrase: str, number: dict[str, int]) -> Column:
     return reduce(and_, (F.array_contains("present", number[w]) for w in _words(phrase)))
 
 
-def _agreement(share: dict[tuple[str, int], float], number: dict[str, int]) -> Callable[[Column], Column]:
-    """Weight of the notice's words that stand where a notice from a given start has them."""
-    return lambda start: reduce(
-        add, (F.when(F.array_contains(_starts(number[w], i), start), s).otherwise(0.0) for (w, i), s in share.items())
-    )
+def _agreement(starts: Column, share: dict[tuple[str, int], float], number: dict[str, int]) -> Column:
+    """The greatest weight of words that stand where a notice from one of ``starts`` has them; null without a start.
+
+    The starts that each word confirms are put in order and added up in one pass, so a text
+    that repeats a notice many times takes no longer than its length demands.
+    """
+    def with_share(places: Column, weight: float) -> Column:
+        return F.transform(places, lambda at: F.struct(at.alias("at"), F.lit(weight).alias("share")))
+
+    confirmed = [with_share(starts, 0.0)]
+    for (word, i), weight in share.items():
+        confirmed.append(with_share(F.array_intersect(starts, _starts(number[word], i)), weight))
+
+    def add_up(so_far: Column, x: Column) -> Column:
+        total = F.when(so_far["at"] == x["at"], so_far["total"]).otherwise(0.0) + x["share"]
+        return F.struct(x["at"].alias("at"), total.alias("total"), F.greatest(so_far["best"], total).alias("best"))
+
+    nothing = F.struct(F.lit(None).cast("int").alias("at"), F.lit(0.0).alias("total"), F.lit(None).cast("double").alias("best"))
+    return F.aggregate(F.array_sort(F.concat(*confirmed)), nothing, add_up, lambda end: end["best"])
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -126,7 +139,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
 
         share = {(w, i): max(weight[w], 1e-9) / full for w, i in looked_up}
         starts = reduce(F.array_intersect, (_phrase_starts(key, number, at) for key, at in places.items()))
-        best.append((label, F.when(_has(" ".join(keys), number), F.array_max(F.transform(starts, _agreement(share, number))))))
+        best.append((label, F.when(_has(" ".join(keys), number), _agreement(starts, share, number))))
 
     scored = rows.withColumn("present", present).withColumns({
         "places": F.transform(

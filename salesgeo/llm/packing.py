@@ -121,6 +121,7 @@ def pack_documents(
     tiers: tuple[int, ...] = TIERS,
     end_id: int = END_ID,
     step_tokens: int = STEP_TOKENS,
+    special: bool = True,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence.
 
@@ -128,11 +129,12 @@ def pack_documents(
     ``context`` is the length of the sequence and ``step_id`` the training step,
     within its context length, that the sequence belongs to.  Null or empty text
     gives a piece of one id.  Repeated rows are packed as often as they occur.
-    ``tiers`` must be powers of two.
+    ``tiers`` must be powers of two.  With ``special``, names of special tokens in a text
+    become these tokens.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = encoder_for(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encoder, end = encoder_for(tokenizer_path, special), np.array([end_id], "<u4").tobytes()
         packer = Packer(tiers, step_tokens, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):

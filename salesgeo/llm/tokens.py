@@ -49,10 +49,14 @@ class PieceEncoder:
     A piece that begins with a line feed is as it stands; others follow a space.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, special: bool = True) -> None:
+        """With ``special``, names of special tokens in a text become these tokens; else they are plain text."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder() if special else {}
+        self.special = {t.content: np.array([i], "<u4").tobytes() for i, t in added.items()}
+        self.names = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
@@ -68,6 +72,11 @@ class PieceEncoder:
         """The ids as little-endian unsigned 32-bit integers; empty for null."""
         if not text:
             return b""
+        if any(name in text for name in self.special):
+            return b"".join(self.special.get(part) or self._words(part) for part in self.names.split(text) if part)
+        return self._words(text)
+
+    def _words(self, text: str) -> bytes:
         head, *pieces = text.replace("\n", " \n").split(" ")
         found = list(map(self.known.get, pieces))
         if None in found or not head or head[-1].isspace():
@@ -103,9 +112,9 @@ def _uneven(piece: str) -> bool:
 
 
 @cache
-def encoder_for(path: str) -> PieceEncoder:
+def encoder_for(path: str, special: bool = True) -> PieceEncoder:
     """The encoder of this Python worker, which keeps what it has learned from task to task."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, special)
 
 
 def crc32_of(ids: bytes | memoryview) -> int:
@@ -113,15 +122,29 @@ def crc32_of(ids: bytes | memoryview) -> int:
     return zlib.crc32(ids)
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID) -> None:
+def _in_order(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` in ascending order of ``doc_id``, in about equal parts.
+
+    The parts are cut at quantiles of the ids, which are read without the texts.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / parts for i in range(1, parts)]
+    bounds = sorted(set(map(int, rows.select("doc_id").approxQuantile("doc_id", shares, 0.1 / parts)))) if shares else []
+    part = F.size(F.filter(F.lit(bounds), lambda bound: bound < F.col("doc_id"))) if bounds else F.lit(0)
+    return rows.repartitionById(parts, F.when(F.col("doc_id").isNull(), 0).otherwise(part)).sortWithinPartitions("doc_id")
+
+
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID, special: bool = True) -> None:
     """Write the ids of every document, ``end_id`` last, to Parquet files in ascending ``doc_id`` order.
 
     Columns: ``file_no`` and ``before`` (ids earlier in the same file), ``doc_id``,
-    ``n_tokens``, ``tokens``.  Null text counts as empty; rows without ``doc_id`` come first.
+    ``n_tokens``, ``tokens``.  Null text counts as empty; rows without ``doc_id`` come first,
+    and rows that repeat one stand together.  ``special`` as in :class:`PieceEncoder`.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, file_no, before = encoder_for(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, file_no, before = encoder_for(tokenizer_path, special), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             doc_ids, rows = [], []
@@ -143,9 +166,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                     before += int(edges[-1])
                     doc_ids, rows = [], []
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     (
-        ordered.mapInArrow(encode, "file_no int, before long, doc_id long, n_tokens long, tokens array<int>")
+        _in_order(docs).mapInArrow(encode, "file_no int, before long, doc_id long, n_tokens long, tokens array<int>")
         .write.option("parquet.block.size", ROW_GROUP_BYTES)
         .option("parquet.page.row.count.limit", PAGE_ROWS)
         .option("parquet.writer.version", "PARQUET_2_0")

@@ -2,9 +2,11 @@
 
 import random
 import re
+import time
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -153,8 +155,7 @@ def test_disclosing_words_are_removed_wherever_they_occur(documents):
 def test_token_files_and_packing_hold_every_id(spark, documents, tmp_path):
     path = tokens.default_tokenizer()
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    texts = [prose(1, 5000), None, "", " a  b\n\nc. d,\n e", "<|endoftext|>", "x", *(prose(i, 40 * i) for i in range(9))]
+    texts = [prose(1, 5000), None, "", " a  b\n\nc. d,\n e", "<|endoftext|>", "x <|endoftext|> y<|endoftext|>", *(prose(i, 40 * i) for i in range(9))]
     want = [np.array([*plain.encode(t or "", add_special_tokens=False).ids, 2], "<u4") for t in texts]
     tokens.write_token_files(documents(*texts), str(tmp_path / "t"), path)
     read = tokens.read_token_files(spark, str(tmp_path / "t"))
@@ -209,6 +210,45 @@ def test_benchmark_passages_with_replaced_words(spark, documents):
     assert [r["doc_id"] for r in decontamination.without_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [0, 2, 3]
 
 
+def test_names_of_special_tokens_can_stay_plain(documents):
+    plain = Tokenizer.from_file(tokens.default_tokenizer())
+    plain.encode_special_tokens = True
+    want = plain.encode("a <|endoftext|>", add_special_tokens=False).ids
+    assert np.frombuffer(tokens.PieceEncoder(tokens.default_tokenizer(), special=False).encode("a <|endoftext|>"), "<u4").tolist() == want
+
+
+def test_token_files_of_odd_rows(spark, odd_documents, tmp_path):
+    path, empty = str(tmp_path / "t"), str(tmp_path / "empty")
+    tokens.write_token_files(odd_documents, path, tokens.default_tokenizer())
+    read = tokens.read_token_files(spark, path).orderBy("start").collect()
+    assert [r["doc_id"] for r in read] == [None, -8, 1, 2, 3, 4, 5, 6, 7, 7]
+    assert [r["start"] for r in read] == np.cumsum([0, *(r["n_tokens"] for r in read)])[:-1].tolist()
+    tokens.write_token_files(odd_documents.limit(0), empty, tokens.default_tokenizer())
+    assert tokens.read_token_files(spark, empty).isEmpty()
+
+
+def test_token_files_allow_selective_reads(spark, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(tokens, "ROW_GROUP_BYTES", 4096)
+    tokens.write_token_files(documents(*(prose(i, 200) for i in range(600))), str(tmp_path / "t"), tokens.default_tokenizer())
+    files = [pq.ParquetFile(f) for f in tmp_path.glob("t/*.parquet")]
+    groups = [f.metadata.row_group(i) for f in files for i in range(f.metadata.num_row_groups)]
+    assert len(groups) > len(files)
+    at = {groups[0].column(i).path_in_schema: i for i in range(groups[0].num_columns)}
+    for group in groups:
+        ids, list_column = group.column(at["doc_id"]), group.column(at["tokens.list.element"])
+        assert ids.has_offset_index and ids.has_column_index and any("DICTIONARY" in e for e in list_column.encodings)
+        # Ids rise from group to group, so a few documents are found from the statistics alone.
+        assert ids.statistics.max - ids.statistics.min == group.num_rows - 1
+
+
+def test_repeated_notices_take_linear_time(documents):
+    notice = "Licensed under the Apache License, Version 2.0. "
+    started = time.monotonic()
+    found = by_id(licences.find_licences(documents(notice * 20_000, "cc by " * 20_000, *(prose(i, 20) for i in range(20)))))
+    assert found[0]["labels"] == "apache-2.0" and found[1]["n_base"] == 20_000
+    assert time.monotonic() - started < 60
+
+
 OPERATORS = {
     "near duplicates": simhash.near_duplicates,
     "without near duplicates": simhash.without_near_duplicates,
