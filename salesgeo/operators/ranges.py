@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesgeo.functions.parsing import col_of
+from salesgeo.session import checkpoint_root
 
 DEFAULT_BUCKET_BITS = 16
 
@@ -139,7 +140,10 @@ def compare_indexes(old: DataFrame, new: DataFrame, bucket_bits: int = DEFAULT_B
     parts = clip_to_next_start(points, bucket_bits=bucket_bits)
     for index, out in ((old, "old_label"), (new, "new_label")):
         parts = range_lookup(parts, "lo", index, {"label": out}, bucket_bits)
-    return merge_touching(parts.where(~F.col("old_label").eqNullSafe(F.col("new_label"))), ["old_label", "new_label"], bucket_bits)
+    # Merging reads its input several times.
+    checkpoint_root(old.sparkSession)
+    differing = parts.where(~F.col("old_label").eqNullSafe(F.col("new_label"))).checkpoint()
+    return merge_touching(differing, ["old_label", "new_label"], bucket_bits)
 
 
 def bucketed_index(index: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesgeo.operators.geo import block_country_ranges
 from salesgeo.operators.ranges import clip_to_next_start, compare_indexes, keep_one_per_start
+from salesgeo.session import checkpoint_root
 from salesgeo.streaming import commits
 
 PART_BITS = 24
@@ -36,7 +37,8 @@ def update_country_index(blocks: DataFrame, countries: DataFrame, store: str) ->
     """
     spark = blocks.sparkSession
     ranges = block_country_ranges(blocks, countries).select("lo", "hi", F.col("country_name").alias("label"))
-    new = keep_one_per_start(ranges, ["hi", "label"], ["hi", "label"])
+    checkpoint_root(spark)
+    new = keep_one_per_start(ranges, ["hi", "label"], ["hi", "label"]).checkpoint()
     old = _stored(spark, store)
     before = old.select("lo", F.struct("block_hi", "label").alias("_old"))
     after = new.select("lo", F.struct("hi", "label").alias("_new"))
@@ -52,7 +54,7 @@ def update_country_index(blocks: DataFrame, countries: DataFrame, store: str) ->
     touched = [r["part"] for r in behind.where("_changed or _next_changed").collect()]
     if not touched:
         return _changes(old.where("false"), new.where("false"))
-    rebuilt = _clipped(new, part, touched)
+    rebuilt = _clipped(new, part, touched).checkpoint()
     was = old.where(F.col("part").isin(touched))
     path = f"{store}/_changes"
     changes = _changes(was, rebuilt)

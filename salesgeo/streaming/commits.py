@@ -97,7 +97,8 @@ def replace_parts(parts: DataFrame, tables: dict[str, DataFrame], root: str, by:
     """
     attempt = f"a{uuid.uuid4().hex}"
     for name, rows in tables.items():
-        rows.write.partitionBy(by).parquet(f"{root}/{name}/attempt={attempt}")
+        # Few files per part, and a large part in several.
+        rows.hint("rebalance", by).write.partitionBy(by).parquet(f"{root}/{name}/attempt={attempt}")
     _record_parts(parts, root, attempt)
 
 
