@@ -222,7 +222,7 @@ def start_event_time_category_counts(
     Lines whose event time is older than the watermark (the latest event time
     seen minus ``lateness``) are dropped.  Lines without a usable event time, or with
     one after their own arrival, are not counted and don't move the watermark;
-    :func:`unplaced_lines` lists them.
+    :func:`start_unplaced_lines` sets them aside.
     """
     split = with_fields(lines).where(F.col("n_fields") >= 6)
     wall = event_time(field("_parts", 5))
@@ -289,6 +289,19 @@ def start_rejected_lines(
     return _trigger(writer, available_now, interval).start()
 
 
+def start_unplaced_lines(
+    lines: DataFrame,
+    quarantine_path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Append the lines that no event-time window can hold, with the reason, to
+    ``quarantine_path``: together with the windowed counts, every full line has a place."""
+    writer = unplaced_lines(lines).writeStream.outputMode("append").format("parquet").option("path", quarantine_path)
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now, interval).start()
+
+
 def start_first_deliveries(
     lines: DataFrame,
     out_path: str,
@@ -299,17 +312,17 @@ def start_first_deliveries(
     """Pass on each non-empty line text only at its first delivery.
 
     The lines seen so far are an aggregation in the state store: each keeps its earliest
-    copy (arrival, then file path, then line number) and the time of the batch that first
-    held it.  A batch passes on only the lines that it is the first to hold, so later
-    copies change the state but are never output.
+    copy (arrival, then file path, then line number) and the times of the first and last
+    batch that held it.  Only while these are one batch is a line passed on, so later
+    copies change the state but are never output, even if the clock was set back between.
     """
     now = F.current_timestamp()  # one value for a whole micro-batch, also when it is replayed
     seen = (
         lines.where(F.col("line") != "")
         .withColumn("_now", now)
         .groupBy("line")
-        .agg(F.min(F.struct("arrived_at", "file_path", "line_no")).alias("_f"), F.min("_now").alias("_since"))
-        .where(F.col("_since") == now)
+        .agg(F.min(F.struct("arrived_at", "file_path", "line_no")).alias("_f"), F.min("_now").alias("_since"), F.max("_now").alias("_until"))
+        .where(F.col("_since") == F.col("_until"))
         .select("_f.file_path", "_f.line_no", "_f.arrived_at", "line")
     )
 

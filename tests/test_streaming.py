@@ -115,6 +115,40 @@ def test_first_deliveries_restart(spark, lines, tmp_path):
     assert canonical(got) == canonical(want)
 
 
+def test_first_deliveries_after_the_clock_was_set_back(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    os.makedirs(landing)
+    for i, (now, texts) in enumerate([("2024-05-02 10:00:00", "ab"), ("2024-05-01 10:00:00", "bc"), ("2024-05-03 10:00:00", "abcd")]):
+        _land_rows(spark, landing, f"d{i}", [(f"f{i}", n, dt.datetime(2024, 1, 1 + i), t) for n, t in enumerate(texts)], 1_600_000_000 + i)
+        monkeypatch.setattr(jobs.F, "current_timestamp", lambda now=now: F.lit(now).cast("timestamp"))
+        jobs.start_first_deliveries(jobs.read_deliveries(spark, f"{landing}/*"), out, checkpoint, available_now=True).awaitTermination()
+    got = jobs.read_batches(spark, out, ["line", "file_path"]).collect()
+    assert canonical(got) == [("a", "f0"), ("b", "f0"), ("c", "f1"), ("d", "f2")]
+
+
+def test_lines_outside_event_time_windows_are_set_aside(spark, lines, tmp_path):
+    import datetime as dt
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    noon = dt.datetime(2023, 11, 1, 12)
+    # Invented lines.
+    dates = ["2023-11-01 12:00:00", "2023-11-01T11:00:00Z", "01/11/2023", "", "2023-02-30 10:00:00", "2023-11-01 12:00:01"]
+    rows = [("f", n, noon, f"{n};toys;ball;1.0;{date};1.2.3.4") for n, date in enumerate(dates)] + [("f", 9, noon, "short;line")]
+    _land_rows(spark, landing, "a", rows, 1_600_000_000)
+    jobs.start_unplaced_lines(jobs.read_deliveries(spark, f"{landing}/*"), out, str(tmp_path / "c"), available_now=True).awaitTermination()
+    got = spark.read.parquet(out).select("line_no", "reason").collect()
+    assert canonical(got) == [(2, "no event time"), (3, "no event time"), (4, "no event time"), (5, "later than arrival")]
+
+    # A restart neither loses nor repeats any.
+    again = str(tmp_path / "again")
+    os.makedirs(tmp_path / "all")
+    run_in_two_phases(spark, lines, tmp_path / "all", lambda s, c: jobs.start_unplaced_lines(s, again, c, available_now=True))
+    assert canonical(spark.read.parquet(again).collect()) == canonical(jobs.unplaced_lines(lines).collect())
+
+
 def test_incremental_totals_rerun_adds_nothing_twice(spark, lines, small_folder, tmp_path):
     t = open_tables(spark, small_folder)
     index = country_range_index(t.network_blocks, t.country_names)
