@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from salesgeo.llm.filters import MembershipFilter
 from salesgeo.session import checkpoint_root
 
-#: Word offsets that each seed looks at.
-MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 3, 5, 6), (0, 1, 3, 4, 6, 7), (0, 1, 2, 5, 6, 7))
-SPAN = 8
+#: Word offsets that each seed looks at.  Wherever the replaced words of a passage stand, one mask
+#: avoids them all, if the passage has 8 words or more and is as similar as asked for below.
+MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 3, 5, 6), (0, 1, 3, 4, 6, 7), (0, 1, 2, 5, 6, 7), (0, 1, 3, 5, 7, 8))
+SPAN = 1 + max(mask[-1] for mask in MASKS)
 #: Words compared around a hit, and the share of them that must agree.
 WINDOW = 16
 SIMILARITY = 0.8
+#: In items of fewer words, all must agree.
+LEAST_REPLACEABLE = 8
 
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 else 32 for c in range(256))
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
@@ -46,7 +49,7 @@ def seeds(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, float]:
-    """``(first word in doc, similarity)`` of the best window when ``item`` starts at word ``shift`` of ``doc``."""
+    """``(first word in doc, similarity)`` of the best window when ``item`` starts at word ``shift`` of ``doc``; zero if too low."""
     first, last = max(0, -shift), min(len(item), len(doc) - shift)
     size = min(WINDOW, len(item))
     if last - first < size:
@@ -54,7 +57,8 @@ def overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, float]:
     same = np.concatenate([[0], np.cumsum(item[first:last] == doc[first + shift : last + shift])])
     agree = same[size:] - same[:-size]
     best = int(agree.argmax())
-    return first + shift + best, float(agree[best]) / size
+    least = SIMILARITY if size >= LEAST_REPLACEABLE else 1.0
+    return first + shift + best, float(agree[best]) / size if agree[best] >= least * size else 0.0
 
 
 def _item_seeds(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -69,8 +73,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has ``item_id`` and ``text``.  An item is found where ``WINDOW`` of its
     words in a row, or all of a shorter item, agree to ``SIMILARITY`` with a document.
-    Items of fewer than ``SPAN`` words are too short to tell and are not searched for;
-    rows without an id on either side are not reported.
+    Items of six or seven words are found where all agree; shorter ones are too short to tell
+    and are not searched for.  Rows without an id on either side are not reported.
     """
     checkpoint_root(docs.sparkSession)
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
@@ -111,7 +115,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for words, text, shift, first in zip(frame["words"], frame["text"], frame["shift"], frame["first"])
             ]
             out = frame[["doc_id", "item_id"]].assign(first_word=frame["first"] + [f[0] for f in found], similarity=[f[1] for f in found])
-            yield out[out["similarity"] >= SIMILARITY]
+            yield out[out["similarity"] > 0]
 
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("at")))
     return (

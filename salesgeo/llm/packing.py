@@ -7,20 +7,21 @@ behind it is filled with remainders of shorter tiers, cut where the gap ends.
 What a task has left at its end is cut into full sequences of falling length,
 so no sequence needs padding.
 
-Sequences are dealt to steps tier by tier, so that every step of a tier holds
-the same number of tokens.
+Sequences are numbered tier by tier across all tasks and dealt to steps in that order,
+so that every step of a tier, but for its last, holds the same number of tokens.
 """
 
 from __future__ import annotations
 
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from salesgeo.llm.steps import written
 from salesgeo.llm.tokens import crc32_of, default_tokenizer, encoder_for
 
 CONTEXT = 2048
@@ -33,7 +34,7 @@ HELD_BACK = 20_000
 
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-    "sequence_id long, offset long, context long, step_id long"
+    "sequence_id long, offset long, context long, task long, place long"
 )
 
 #: A piece of a document: (doc_id, start, ids as bytes, tokens of the document).
@@ -43,11 +44,11 @@ Piece = tuple[int | None, int, bytes, int]
 class Packer:
     """Packs pieces of one task into sequences; ``take`` returns what is finished."""
 
-    def __init__(self, tiers: tuple[int, ...], step_tokens: int, first_id: int) -> None:
-        self.tiers, self.step_tokens, self.first_id = sorted(tiers, reverse=True), step_tokens, first_id
+    def __init__(self, tiers: tuple[int, ...], task: int) -> None:
+        self.tiers, self.task = sorted(tiers, reverse=True), task
         self.waiting: dict[int, deque[Piece]] = {t: deque() for t in self.tiers}
-        self.count, self.done = 0, []
-        self.filled = dict.fromkeys(self.tiers, 0)
+        self.done: list[tuple] = []
+        self.closed: Counter[int] = Counter()
 
     def add(self, doc_id: int | None, ids: bytes) -> None:
         longest, total = self.tiers[0], len(ids) // 4
@@ -99,14 +100,12 @@ class Packer:
             self._close(tier, pieces)
 
     def _close(self, tier: int, pieces: list[Piece]) -> None:
-        step = self.filled[tier] // self.step_tokens if tier in self.filled else 0
-        self.filled[tier] = self.filled.get(tier, 0) + tier
-        at, sequence = 0, self.first_id + self.count
+        at, sequence = 0, (self.task << 33) + self.closed.total()
         for doc_id, start, ids, total in pieces:
             length = len(ids) // 4
-            self.done.append((doc_id, start, length, crc32_of(ids), total, sequence, at, tier, self.first_id + step))
+            self.done.append((doc_id, start, length, crc32_of(ids), total, sequence, at, tier, self.task, self.closed[tier]))
             at += length
-        self.count += 1
+        self.closed[tier] += 1
 
     def take(self) -> pa.RecordBatch:
         names = [part.split()[0] for part in SCHEMA.split(", ")]
@@ -115,6 +114,16 @@ class Packer:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
 
+def _steps(packed: DataFrame, step_tokens: int) -> DataFrame:
+    """``packed`` with ``step_id`` in place of each sequence's task and place there."""
+    counts = packed.groupBy("context", "task").agg((F.max("place") + 1).alias("n"))
+    earlier = Window.partitionBy("context").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per task and context length.
+    before = F.broadcast(counts.select("context", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    step = F.floor((F.col("before") + F.col("place")) * F.col("context") / step_tokens).cast("long")
+    return packed.join(before, ["context", "task"]).select(*packed.drop("task", "place").columns, step.alias("step_id"))
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -135,7 +144,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = encoder_for(tokenizer_path, special), np.array([end_id], "<u4").tobytes()
-        packer = Packer(tiers, step_tokens, TaskContext.get().partitionId() << 33)
+        packer = Packer(tiers, TaskContext.get().partitionId())
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 packer.add(doc_id.as_py(), encoder.encode(text.as_py()) + end)
@@ -146,7 +155,9 @@ def pack_documents(
         packer.pack()
         yield packer.take()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, SCHEMA)
+    # Written once, so that the numbers given to sequences hold whatever is computed again.
+    packed = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, SCHEMA), "packed")
+    return _steps(packed, step_tokens)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,9 @@ rules reject what has too few words or repeats itself.  The rest is judged
 against its own kind: for each language and source the minimum-covariance-
 determinant method finds the centre and spread of the most concentrated part of
 the documents, so that junk cannot shift them, and a document is rejected when
-its Mahalanobis distance from that centre is far out.
+its Mahalanobis distance from that centre is far out.  The search for that part
+begins at several fixed starts and goes on from the one whose covariance has the
+smallest determinant, until the determinant falls no more.
 
 Everything here is built-in column functions, joins and aggregations.
 """
@@ -25,9 +27,16 @@ MOST_REPEATED_PERCENT = 20
 #: Words added to every document's length before rates are taken, so short texts don't look extreme.
 PRIOR_WORDS = 20
 PRIOR_WORD_CHARS = 5.0
-#: Share of each kind that the centre is fitted to, and how often that part is chosen anew.
+#: Share of each kind that the centre is fitted to.
 CORE_SHARE = 0.75
-CONCENTRATION_STEPS = 4
+#: Fixed starts of the search for it.
+STARTS = 3
+#: How often that part is chosen anew from every start, before only the best one goes on.
+TRIAL_STEPS = 2
+#: Fall of the determinant's logarithm that is worth another step.
+LEAST_FALL = 0.001
+#: Standard deviation of normal values for a median absolute deviation of one.
+DEVIATION_OF_MEDIAN = 1.4826
 #: Least standard deviation of a feature: word length to 5 %, the rates to one in a hundred words.
 FEATURES = {"f_length": 0.05, "f_symbols": 0.1, "f_lines": 0.1, "f_repeats": 0.1}
 #: Squared distance beyond which a document is unusual: 0.99999 quantile of chi-square with four degrees.
@@ -97,7 +106,10 @@ def _kinds(rows: DataFrame) -> DataFrame:
 
 
 def _fit(core: DataFrame) -> DataFrame:
-    """Mean and lower Cholesky factor of the covariance of each kind, with the least deviations added."""
+    """Mean, lower Cholesky factor of the covariance and logarithm of its determinant for each kind.
+
+    The least deviations are added to the covariance, so it can always be inverted.
+    """
     names = list(FEATURES)
     sums = core.groupBy("kind").agg(
         *(F.avg(f).alias(f"m_{f}") for f in names),
@@ -110,7 +122,10 @@ def _fit(core: DataFrame) -> DataFrame:
             sums = sums.withColumn(
                 f"l_{a}_{b}", F.sqrt(F.greatest(left, F.lit(0.0)) + FEATURES[a] ** 2) if a == b else left / F.col(f"l_{b}_{b}")
             )
-    return sums.select("kind", *(f"m_{f}" for f in names), *(f"l_{a}_{b}" for i, a in enumerate(names) for b in names[: i + 1]))
+    determinant = 2 * reduce(add, (F.log(f"l_{f}_{f}") for f in names))
+    return sums.select(
+        "kind", determinant.alias("determinant"), *(f"m_{f}" for f in names), *(f"l_{a}_{b}" for i, a in enumerate(names) for b in names[: i + 1])
+    )
 
 
 def _distances(rows: DataFrame, fit: DataFrame) -> DataFrame:
@@ -123,6 +138,55 @@ def _distances(rows: DataFrame, fit: DataFrame) -> DataFrame:
     return near.withColumn("distance", reduce(add, (F.col(f"y_{a}") * F.col(f"y_{a}") for a in names))).select(*rows.drop("distance").columns, "distance")
 
 
+def _nearest(ranked: DataFrame) -> DataFrame:
+    """The fit of each kind to the ``CORE_SHARE`` of its rows with the least ``distance``."""
+    edge = ranked.groupBy(F.col("kind").alias("edge_kind")).agg(F.percentile_approx("distance", CORE_SHARE).alias("edge"))
+    return _fit(ranked.join(edge, F.col("kind").eqNullSafe(F.col("edge_kind"))).where("distance <= edge"))
+
+
+def _smallest(fits: DataFrame) -> DataFrame:
+    """Of several fits for a kind, the one whose covariance has the smallest determinant."""
+    return fits.groupBy("kind").agg(F.min(F.struct(*fits.drop("kind").columns)).alias("best")).select("kind", "best.*").checkpoint()
+
+
+def _trial() -> Column:
+    return F.struct(F.col("kind").alias("of"), "start")
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """``rows`` once per start, with ``distance`` from the medians and a ``kind`` of ``(of, start)``.
+
+    Distances are taken in least deviations, in the kind's own deviations, and by the most
+    unusual feature alone.
+    """
+    middle = rows.groupBy(F.col("kind").alias("mid_kind")).agg(*(F.percentile_approx(f, 0.5).alias(f"mid_{f}") for f in FEATURES))
+    near = rows.join(middle, F.col("kind").eqNullSafe(F.col("mid_kind"))).select("kind", *FEATURES, *((F.col(f) - F.col(f"mid_{f}")).alias(f"off_{f}") for f in FEATURES))
+    spread = near.groupBy(F.col("kind").alias("spread_kind")).agg(
+        *(F.greatest(F.lit(least), DEVIATION_OF_MEDIAN * F.percentile_approx(F.abs(f"off_{f}"), 0.5)).alias(f"own_{f}") for f, least in FEATURES.items())
+    )
+    by_least = [F.pow(F.col(f"off_{f}") / least, 2) for f, least in FEATURES.items()]
+    by_own = [F.pow(F.col(f"off_{f}") / F.col(f"own_{f}"), 2) for f in FEATURES]
+    distances = F.array(reduce(add, by_least), reduce(add, by_own), F.greatest(*by_own))
+    return near.join(spread, F.col("kind").eqNullSafe(F.col("spread_kind"))).select("kind", *FEATURES, F.posexplode(distances).alias("start", "distance")).withColumn(
+        "kind", _trial()
+    ).drop("start")
+
+
+def smallest_determinants(rows: DataFrame) -> DataFrame:
+    """The fit of each ``kind`` to its most concentrated part; ``rows`` has ``kind`` and ``FEATURES``."""
+    trials = rows.select("kind", *FEATURES, F.explode(F.array(*map(F.lit, range(STARTS)))).alias("start")).withColumn("kind", _trial()).drop("start")
+    fit = _nearest(_starts(rows)).checkpoint()
+    for _ in range(TRIAL_STEPS):
+        fit = _nearest(_distances(trials, fit)).checkpoint()
+    best, fall = _smallest(fit.withColumn("kind", F.col("kind.of"))), LEAST_FALL
+    while fall >= LEAST_FALL:
+        before = best.select(F.col("kind").alias("old_kind"), F.col("determinant").alias("old"))
+        best = _smallest(best.unionByName(_nearest(_distances(rows, best))))
+        falls = best.join(before, F.col("kind").eqNullSafe(F.col("old_kind"))).select(F.max(F.col("old") - F.col("determinant")))
+        fall = falls.first()[0] or 0.0
+    return best
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: the counts, ``base_failed``, ``distance`` and ``kept``.
 
@@ -144,14 +208,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     )
     rows = _kinds(rows).checkpoint()
     sound = rows.where(~F.col("base_failed"))
-    middle = sound.groupBy("kind").agg(*(F.percentile_approx(f, 0.5).alias(f"mid_{f}") for f in FEATURES))
-    start = sound.join(middle.withColumnRenamed("kind", "mid_kind"), F.col("kind").eqNullSafe(F.col("mid_kind")))
-    ranked = start.select(*sound.columns, reduce(add, (F.pow((F.col(f) - F.col(f"mid_{f}")) / least, 2) for f, least in FEATURES.items())).alias("distance"))
-    for _ in range(CONCENTRATION_STEPS):
-        edge = ranked.groupBy(F.col("kind").alias("edge_kind")).agg(F.percentile_approx("distance", CORE_SHARE).alias("edge"))
-        core = ranked.join(edge, F.col("kind").eqNullSafe(F.col("edge_kind"))).where("distance <= edge")
-        fit = _fit(core).checkpoint()
-        ranked = _distances(sound, fit)
+    fit = smallest_determinants(sound)
+    ranked = _distances(sound, fit)
     scale = ranked.groupBy(F.col("kind").alias("scale_kind")).agg(
         F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5) / CHI_SQUARE_MEDIAN).alias("scale")
     )

@@ -1,5 +1,6 @@
 """Corpus operators against plain Python versions on small, made-up texts."""
 
+import itertools
 import random
 import re
 import time
@@ -185,6 +186,71 @@ def test_quality_counts_and_outliers(documents):
     assert sorted(i for i in found if not found[i]["kept"]) == [80, 81, 82, 83]
 
 
+def test_the_smallest_determinant_is_found(spark):
+    """Two thirds of a kind lie close together; no subset of that size found at random is more concentrated."""
+    rng = np.random.default_rng(3)
+    names = list(quality.FEATURES)
+    values = np.concatenate([rng.normal(0, 0.3, (160, 4)) @ np.triu(np.ones((4, 4))), rng.normal(4, 0.1, (40, 4))])
+    rows = spark.createDataFrame([("k", *map(float, v)) for v in values] + [("one", 1.0, 1.0, 1.0, 1.0)], ["kind", *names])
+    fits = {r["kind"]: r for r in quality.smallest_determinants(rows).collect()}
+
+    def covariance(core):
+        return np.cov(core.T, bias=True) + np.diag([least**2 for least in quality.FEATURES.values()])
+
+    found, size, lowest = fits["k"], int(200 * quality.CORE_SHARE), np.inf
+    for _ in range(200):
+        core = values[rng.choice(200, 5, replace=False)]
+        for _ in range(20):
+            off = values - core.mean(0)
+            core = values[np.argsort(np.einsum("ij,jk,ik->i", off, np.linalg.inv(covariance(core)), off))[:size]]
+        lowest = min(lowest, np.linalg.slogdet(covariance(core))[1])
+    assert found["determinant"] <= lowest + 0.05
+    assert all(abs(found[f"m_{f}"]) < 0.5 for f in names)
+    assert fits["one"]["m_f_length"] == 1.0
+
+
+def test_steps_hold_the_same_number_of_tokens(documents):
+    docs = documents(*(prose(i, 5 + 37 * i % 900) for i in range(400))).repartition(7)
+    packed = packing.pack_documents(docs, tokens.default_tokenizer(), step_tokens=8192).toPandas()
+    for _, tier in packed.groupby("context"):
+        filled = tier.groupby("step_id")["length"].sum().sort_index()
+        assert filled.index.tolist() == list(range(len(filled))) and (filled[:-1] == 8192).all() and filled.iloc[-1] <= 8192
+
+
+def test_every_allowed_replacement_is_found():
+    for size in range(decontamination.LEAST_REPLACEABLE, decontamination.WINDOW + 1):
+        item = np.arange(size, dtype=np.uint32)
+        known = {(at, seed) for ats, seeds in decontamination.seeds(item) for at, seed in zip(ats.tolist(), seeds.tolist())}
+        replaced = next(n for n in range(size, 0, -1) if (size - n) / size >= decontamination.SIMILARITY)
+        for places in itertools.combinations(range(size), replaced):
+            changed = item.copy()
+            changed[list(places)] += 1000
+            assert any((at, seed) in known for ats, seeds in decontamination.seeds(changed) for at, seed in zip(ats.tolist(), seeds.tolist())), places
+
+
+def test_leaks_agree_with_comparing_every_place(spark, documents):
+    rng = random.Random(5)
+    items = [prose(900 + i, n).split() for i, n in enumerate((5, 6, 7, 8, 10, 13, 16, 25, 40))]
+    texts = []
+    for i in range(120):
+        passage = list(rng.choice(items))
+        for at in rng.sample(range(len(passage)), rng.randrange(1 + len(passage) // 4)):
+            passage[at] = "other"
+        texts.append(f"{prose(i, rng.randrange(30))} {' '.join(passage[rng.randrange(3) :])} {prose(-1 - i, rng.randrange(30))}")
+    want = set()
+    for i, text in enumerate(texts):
+        words = text.split()
+        for k, item in enumerate(items):
+            size = min(16, len(item))
+            least = 0.8 * size if size >= 8 else size
+            windows = [item[a : a + size] for a in range(len(item) - size + 1)]
+            if size >= 6 and any(sum(map(str.__eq__, w, words[b : b + size])) >= least for w in windows for b in range(len(words) - size + 1)):
+                want.add((i, k))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    got = decontamination.contaminated(documents(*texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == want and len(want) > 50
+
+
 def test_licence_notices(documents):
     texts = ["All Rights Reserved. cc-by cc by", "Licensed under the Apache License, Version 2.0", "an apache license joke", None, "under the GNU General Public License, version 3."]
     found = by_id(licences.find_licences(documents(*texts, *(prose(i, 20) for i in range(20)))))
