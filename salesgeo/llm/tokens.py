@@ -78,31 +78,40 @@ class PieceEncoder:
 
     def _words(self, text: str) -> bytes:
         head, *pieces = text.replace("\n", " \n").split(" ")
-        found = list(map(self.known.get, pieces))
-        if None in found or not head or head[-1].isspace():
-            new = {p for p, ids in zip(pieces, found) if ids is None}
-            if not head or head[-1].isspace() or any(map(_uneven, new)):
-                head, *pieces = _INNER_SPACE.split(text)
-                new = set(pieces).difference(self.known)
-            self._learn(new)
-            found = list(map(self.known.__getitem__, pieces))
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-        return self.plain(head) + b"".join(found)
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces in one go and cut the ids where a word begins."""
-        several = {p for p in pieces if len(p.split()) > 1 or _uneven(p)}
-        self.known.update((p, self.plain(p if p[0] == "\n" else " " + p)) for p in several)
-        stopped = {p for p in pieces - several if p[-1] in self.stops and p[-2:-1].isalpha() and p[-2] < "\u0250"}
-        words = ((pieces - several - stopped) | {p[:-1] for p in stopped}).difference(self.known)
+        new = set(pieces).difference(self.known)
+        even = _single_words(new)
+        if not head or head[-1].isspace() or not (even or not any(map(_uneven, new))):
+            head, *pieces = _INNER_SPACE.split(text)
+            new, even = set(pieces).difference(self.known), False
+        if new:
+            self._learn(new, even)
+        ids = b"".join(map(self.known.__getitem__, pieces))
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        return self.plain(head) + ids
+
+    def _learn(self, pieces: set[str], even: bool) -> None:
+        """Encode new pieces in one go and cut the ids where a word begins; ``even`` ones are single words."""
+        if not even:
+            several = {p for p in pieces if len(p.split()) > 1 or _uneven(p)}
+            self.known.update((p, self.plain(p if p[0] == "\n" else " " + p)) for p in several)
+            pieces = pieces - several
+        stopped = [p for p in pieces if p[-1] in self.stops and p[-2:-1].isalpha() and p[-2] < "\u0250"]
+        words = pieces.difference(stopped).union([p[:-1] for p in stopped]).difference(self.known) if stopped else pieces
         opening = [w for w in words if w[0] == "\n"]
         inner = list(words.difference(opening))
-        for own, text, begins in ((inner, "".join(" " + w for w in inner), self.opens_word), (opening, "".join(opening), self.opens_line)):
-            data = self.plain(text)
-            starts = (np.flatnonzero(begins[np.frombuffer(data, "<u4")]) * 4).tolist()
-            self.known.update(zip(own, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)]))))
-        self.known.update((p, self.known[p[:-1]] + self.stops[p[-1]]) for p in stopped)
+        for own, text, begins in ((inner, " " + " ".join(inner), self.opens_word), (opening, "".join(opening), self.opens_line)):
+            if own:
+                data = self.plain(text)
+                starts = (np.flatnonzero(begins[np.frombuffer(data, "<u4")]) * 4).tolist()
+                self.known.update(zip(own, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)]))))
+        self.known.update([(p, self.known[p[:-1]] + self.stops[p[-1]]) for p in stopped])
+
+
+def _single_words(pieces: set[str]) -> bool:
+    """Whether every piece is one word, perhaps behind a line feed, without other white space."""
+    words = [p[1:] if p[:1] == "\n" else p for p in pieces]
+    return " ".join(words).split() == words
 
 
 def _uneven(piece: str) -> bool:
