@@ -18,9 +18,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from salesgeo.llm.filters import MembershipFilter
+from salesgeo.llm.steps import written
 from salesgeo.session import checkpoint_root
 
 #: Kinds in the order in which spans are listed, with what replaces them.
@@ -134,6 +135,11 @@ def _bands(text: str) -> list[int]:
     return [xxhash.xxh64_intdigest(band.tobytes()) >> 1 for band in least]
 
 
+def _rare_enough(total: Column, of_entity: Column) -> Column:
+    """Whether a word in ``near_holders`` documents or more could disclose an entity in ``of_entity`` of ``total``."""
+    return F.log(total / F.col("near_holders")) >= LEAST_DISCLOSURE * F.log(total / of_entity) - 1e-9
+
+
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """``(doc_id, start, stop)``: every occurrence of words that disclose an entity.
 
@@ -141,6 +147,10 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     document prove nothing, so only the first of them counts towards ``LEAST_CONTEXTS``.
     Entities without that many documents cannot be disclosed and are left out early;
     filters of fixed size pick the documents and words worth counting.
+
+    A document with many entities does not pair each with all its words: entities held by
+    the same documents are counted as one, and only words about as rare as an entity are
+    paired with it, as no other can disclose it.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
@@ -161,8 +171,11 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
         .groupBy("entity", "doc_id").agg((F.count("*") == BANDS).cast("int").alias("context"))
     )
     held = holding.select("doc_id", "entity").join(first, ["entity", "doc_id"], "left").fillna(0, ["context"])
-    of_entity = held.groupBy("entity").agg(F.count("*").alias("of_entity"), F.sum("context").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS).drop("contexts")
-    held = held.join(of_entity, "entity").checkpoint()
+    holder_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "doc_id", "context")).alias(f"part_{seed}") for seed in (1, 2)))
+    of_entity = held.groupBy("entity").agg(
+        F.count("*").alias("of_entity"), F.sum("context").alias("contexts"), holder_set.alias("holder_set")
+    ).where(F.col("contexts") >= LEAST_CONTEXTS).drop("contexts")
+    held = held.join(of_entity, "entity").groupBy("holder_set", "of_entity", "doc_id").agg(F.max("context").alias("context")).checkpoint()
     holders = MembershipFilter(held, "doc_id")
 
     def shared_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,9 +184,15 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
                 yield pd.DataFrame({"doc_id": doc_id, "term": _terms(text)})
 
+    total = F.lit(float(docs.count()))
+    words = written(texts.mapInPandas(shared_words, "doc_id long, term long").distinct(), "shared-words")
+    # A word occurs at least as often as in these documents, and never beside an entity more often than the entity.
+    near_holders = words.groupBy("term").agg(F.count("*").alias("near_holders")).where(F.col("near_holders") >= LEAST_CONTEXTS)
+    most = held.agg(F.max("of_entity").alias("of_entity")).scalar()
     pairs = (
-        texts.mapInPandas(shared_words, "doc_id long, term long").distinct().join(held, "doc_id")
-        .groupBy("entity", "of_entity", "term").agg(F.count("*").alias("both"), F.sum("context").alias("contexts"))
+        words.join(near_holders.where(_rare_enough(total, most)), "term")
+        .join(held, "doc_id").where(_rare_enough(total, F.col("of_entity")))
+        .groupBy("holder_set", "of_entity", "term").agg(F.count("*").alias("both"), F.sum("context").alias("contexts"))
         .where(F.col("contexts") >= LEAST_CONTEXTS).checkpoint()
     )
     worth_counting = MembershipFilter(pairs, "term")
@@ -187,7 +206,6 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"term": list(n), "n": list(n.values())})
 
     counted = texts.mapInPandas(occurrences, "term long, n long").groupBy("term").agg(F.sum("n").alias("of_term"))
-    total = F.lit(float(docs.count()))
     information = F.log(total / F.col("of_entity"))
     shared = F.log(F.col("both") * total / (F.col("of_term") * F.col("of_entity")))
     telling = pairs.join(counted, "term").where((information > 0) & (shared >= LEAST_DISCLOSURE * information)).select("term").distinct().checkpoint()

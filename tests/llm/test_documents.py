@@ -1,10 +1,12 @@
 """Corpus operators against plain Python versions on small, made-up texts."""
 
 import itertools
+import math
 import random
 import re
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -153,6 +155,28 @@ def test_disclosing_words_are_removed_wherever_they_occur(documents):
     assert texts[9:69] == others and all("quibnix <EMAIL>" in t for t in texts[69:])
 
 
+def test_disclosing_words_agree_with_counting_every_pair(documents):
+    # All addresses are made up. Directories list many of them, and each also stands in letters of its own.
+    rng = random.Random(8)
+    addresses = [f"p{i}@example.org" for i in range(40)]
+    texts = [f"{prose(i, 70)} nick{i % 40} {'Aide' if i % 3 else ''}{i % 20} {addresses[i % 40]} {prose(i + 500, 70)}" for i in range(200)]
+    texts += [f"{prose(900 + i, 80)} staff{i % 2} {' '.join(rng.sample(addresses, 30 + i))} {prose(950 + i, 80)}" for i in range(8)]
+    texts += [f"{prose(i, 100)} nick{i % 7} aide3" for i in range(1000, 1100)]
+
+    words = [set(re.findall(r"\w+", re.sub(r"\S+@\S+", " ", t).lower())) for t in texts]
+    of_term = Counter(w for found in words for w in found)
+    telling = set()
+    for address in addresses:
+        holders = [i for i, t in enumerate(texts) if address in t.split()]
+        information = math.log(len(texts) / len(holders))
+        for word, both in Counter(w for i in holders for w in words[i]).items():
+            shared = math.log(both * len(texts) / (of_term[word] * len(holders)))
+            if both >= personal_data.LEAST_CONTEXTS and shared >= personal_data.LEAST_DISCLOSURE * information:
+                telling.add(word)
+    found = personal_data.disclosing_terms(documents(*texts)).collect()
+    assert {texts[r["doc_id"]][r["start"] : r["stop"]].lower() for r in found} == telling and 10 < len(telling) < 60
+
+
 def test_token_files_and_packing_hold_every_id(spark, documents, tmp_path):
     path = tokens.default_tokenizer()
     plain = Tokenizer.from_file(path)
@@ -259,6 +283,20 @@ def test_licence_notices(documents):
     assert found[3]["n_words"] == 0 and found[3]["first_word"] is None
 
 
+def test_licence_phrases_agree_with_looking_at_every_place(documents):
+    rng = random.Random(3)
+    parts = ["cc", "by", "CC-BY", "general", "Public", "license", "General Public License", "all", "rights", "reserved", "é", "by\u212a", "x1", "中文", ""]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", "-", "\n", "_", ". "]) for _ in range(rng.randrange(60))) for _ in range(150)]
+    found = by_id(licences.find_licences(documents(*texts)))
+    for i, text in enumerate(texts):
+        lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text)
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+        places = [(at, label) for phrase, label in licences.PHRASES.items() for at in range(len(words)) if words[at : at + len(phrase.split())] == phrase.split()]
+        starts = [at for at, _ in places]
+        want = (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+        assert tuple(found[i][c] for c in ("n_words", "n_base", "first_word", "last_word", "base_labels")) == want, text
+
+
 def test_licence_versions(documents):
     header = "under the terms of the GNU General Public License as published by the Free Software Foundation, either version {} of the License"
     texts = ["licensed under the GNU General Public License, version 2", header.format(3), header.format(2), "Licensed under the Apache License, Version 1.1"]
