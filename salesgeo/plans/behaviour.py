@@ -11,6 +11,7 @@ from salesgeo.operators.ranking import top_n_per_group
 from salesgeo.plans.geography import country_lookup_of
 from salesgeo.plans.line_quality import normalize_category
 from salesgeo.plans.purchase_reports import TOP_N, event_day, is_finite
+from salesgeo.session import checkpoint_root
 from salesgeo.sources.tables import open_tables
 
 
@@ -59,6 +60,9 @@ def categories_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     valid = valid_purchases(open_tables(spark, folder).purchase_lines).where(F.col("ip").isNotNull())
     # Spellings are unified after the first distinct, which leaves few rows for Python.
     bought = valid.select("ip", "category").distinct().select("ip", normalize_category("category").alias("category")).distinct()
+    # Read five times below, so the purchase lines are parsed once.
+    checkpoint_root(spark)
+    bought = bought.checkpoint()
     buyers = bought.groupBy("category").agg(F.count(F.lit(1)).alias("buyers"))
     everyone = bought.agg(F.count_distinct("ip")).scalar()
     first, second = bought.withColumnRenamed("category", "category_a"), bought.withColumnRenamed("category", "category_b")
