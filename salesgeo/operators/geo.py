@@ -10,6 +10,9 @@ file whose later lines win for equal starts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +25,6 @@ from salesgeo.operators.ranges import (
     disjoint_ranges,
     range_lookup,
     range_lookup_aggregate,
-    size_checked_broadcast,
 )
 
 
@@ -68,24 +70,72 @@ def blocks_with_country(blocks: DataFrame, countries: DataFrame) -> DataFrame:
     return typed.join(countries_by_id(countries), "geoname_id").select("network", "country_name")
 
 
-def smallest_block_country(
-    facts: DataFrame, blocks: DataFrame, countries: DataFrame, key: str = "ip", out: str = "containing"
-) -> DataFrame:
-    """Add column ``out``: the country of the smallest block that contains ``key``, NULL if none does.
+def lay_over(networks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Disjoint ``(lo, hi, label)``: each address goes to the smallest of ``networks`` around it.
 
-    ``facts`` must have one row per key.  A key has one possible network of each prefix
-    length, so containment is an equality join on 33 candidates a key.  Of several names for
-    one network the greatest in binary order holds.
+    ``networks`` (``lo``, ``hi``, ``label``) are nested or apart, and come by ``lo``, the larger first.
+    """
+    around: list[tuple[int, str]] = []  # the networks that are open, the smallest last
+    at = 0  # the first address not given yet
+
+    def rows(found: list[tuple[int, int, str]]) -> pd.DataFrame:
+        return pd.DataFrame(found, columns=["lo", "hi", "label"])
+
+    for batch in networks:
+        found = []
+        for lo, hi, label in zip(batch["lo"].tolist(), batch["hi"].tolist(), batch["label"].tolist()):
+            while around and around[-1][0] < lo:
+                end, name = around.pop()
+                if at <= end:
+                    found.append((at, end, name))
+                    at = end + 1
+            if around and at < lo:
+                found.append((at, lo - 1, around[-1][1]))
+            at = lo
+            around.append((hi, label))
+        if found:
+            yield rows(found)
+    found = []
+    while around:
+        end, name = around.pop()
+        if at <= end:
+            found.append((at, end, name))
+            at = end + 1
+    if found:
+        yield rows(found)
+
+
+def smallest_block_index(blocks: DataFrame, countries: DataFrame) -> SizedIndex:
+    """The disjoint ``(lo, hi, label)`` index that gives an address the country of the smallest block around it.
+
+    Blocks hold all their addresses here, the first and last included, and go on behind
+    a block nested in them.  Of several names for one network the greatest in binary order holds.
     """
     slot = cidr_slot("network")
     named = blocks_with_country(blocks, countries).select(slot["prefix"].alias("_prefix"), slot["slot"].alias("_slot"), "country_name")
     named = named.groupBy("_prefix", "_slot").agg(F.max("country_name").alias("_name"))
-    tried = facts.withColumn("_prefix", F.explode(F.sequence(F.lit(0), F.lit(32)))).withColumn(
-        "_slot", F.call_function("shiftright", F.col(key), F.lit(32) - F.col("_prefix"))
+    free = F.lit(32) - F.col("_prefix")
+    first = F.call_function("shiftleft", F.col("_slot"), free)
+    last = F.call_function("shiftleft", F.col("_slot") + 1, free) - 1
+    # Networks are cut at the ends of /16 networks, so that each of these can be laid out by itself.
+    bits = DEFAULT_BUCKET_BITS
+    cut = named.select("_prefix", "_name", first.alias("_lo"), last.alias("_hi")).withColumn(
+        "_bucket", F.explode(F.sequence(F.shiftright("_lo", bits), F.shiftright("_hi", bits)))
+    )
+    start = F.shiftleft("_bucket", bits)
+    cut = cut.select(
+        "_bucket", "_prefix", F.greatest("_lo", start).alias("lo"), F.least("_hi", start + (1 << bits) - 1).alias("hi"), F.col("_name").alias("label")
     )
-    found = tried.join(size_checked_broadcast(named, DEFAULT_BROADCAST_ROWS), ["_prefix", "_slot"], "left")
-    longest = F.max_by("_name", F.when(F.col("_name").isNotNull(), F.col("_prefix")))
-    return found.groupBy(*facts.columns).agg(longest.alias(out))
+    ranges = cut.repartition("_bucket").sortWithinPartitions("lo", "_prefix").mapInPandas(lay_over, "lo bigint, hi bigint, label string")
+    # A network adds its own range and the rest of the one around it; that one also starts anew in every bucket.
+    return SizedIndex(ranges, 2 * blocks.count() + (1 << (32 - DEFAULT_BUCKET_BITS)))
+
+
+def smallest_block_country(
+    facts: DataFrame, blocks: DataFrame, countries: DataFrame, key: str = "ip", out: str = "containing"
+) -> DataFrame:
+    """Add column ``out``: the country of the smallest block that contains ``key``, NULL if none does."""
+    return range_lookup(facts, key, smallest_block_index(blocks, countries), {"label": out})
 
 
 def block_country_text_pairs(blocks: DataFrame, countries: DataFrame) -> DataFrame:

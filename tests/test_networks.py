@@ -6,6 +6,7 @@ import ipaddress
 import random
 
 from salesgeo.functions.cidr import network_text, range_networks
+from salesgeo.operators.geo import smallest_block_country, smallest_block_index
 from salesgeo.operators.ranges import compare_indexes, merge_touching
 from salesgeo.plans.geography import country_index_of, country_networks
 from salesgeo.sources.tables import open_tables
@@ -72,3 +73,26 @@ def test_country_networks_hold_the_index(spark, small_folder):
         want.setdefault(r["label"], []).extend(nets)
     want = sorted((str(n), label) for label, nets in want.items() for n in ipaddress.collapse_addresses(nets))
     assert sorted(tuple(r) for r in country_networks(spark, small_folder).collect()) == want
+
+
+def test_smallest_block_around_an_address(spark):
+    rng = random.Random(8)
+    # Nested networks of all lengths in a small part of the address space, some named twice.
+    networks = [ipaddress.ip_network(((10 << 24) + rng.randrange(1 << rng.choice([9, 17, 24])), rng.choice([7, 12, 15, 16, 17, 22, 27, 31, 32])), strict=False) for _ in range(120)]
+    rows = [(str(n), rng.choice("1234")) for n in networks]
+    names = {"1": "A", "2": "B", "3": None}
+    blocks = spark.createDataFrame(rows, "network string, geoname_id string")
+    countries = spark.createDataFrame(list(names.items()), "geoname_id string, country_name string")
+    ends = [int(a) + d for n in networks for a in (n[0], n[-1]) for d in (-1, 0, 1)]
+    want = {}
+    for ip in ends:
+        around = [(n.prefixlen, names[i] or "") for n, (_, i) in zip(networks, rows) if i in names and int(n[0]) <= ip <= int(n[-1])]
+        want[ip] = max(around)[1] if around else None
+    facts = spark.createDataFrame([(ip,) for ip in want] + [(None,)], "ip bigint")
+    found = smallest_block_country(facts, blocks, countries)
+    assert {r["ip"]: r["containing"] for r in found.collect()} == want | {None: None}
+    assert set(want.values()) == {"A", "B", "", None}
+    # Addresses are looked up as they are, not once for each possible length of a network.
+    index = smallest_block_index(blocks, countries)
+    assert index.ranges.count() <= index.most_rows
+    assert "sequence(0, 32" not in found._jdf.queryExecution().analyzed().toString()
