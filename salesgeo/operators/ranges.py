@@ -14,7 +14,8 @@ containment, which a hash join can answer:
 3. clip ``hi`` to ``successor - 1``;
 4. copy each range to every bucket it spans (disjoint ranges add at most one
    row per bucket in total) and join facts on ``key >> bits`` plus
-   ``key BETWEEN lo AND hi``.
+   ``key BETWEEN lo AND hi``; the more ranges, the narrower the buckets, so a key
+   is compared with a few ranges however large the index is.
 
 A bare ``BETWEEN`` join would plan a nested loop, and on overlapping ranges it
 would also multiply rows; this plan keeps exactly one output row per fact.
@@ -165,31 +166,41 @@ def size_checked_broadcast(side: DataFrame, max_rows: int | None) -> DataFrame:
     return side
 
 
+def narrowed_bits(most_rows: int, bucket_bits: int = DEFAULT_BUCKET_BITS) -> int:
+    """``bucket_bits``, or fewer for an index so large that its buckets would hold many ranges each."""
+    return min(bucket_bits, max(KEY_BITS - most_rows.bit_length(), 0))
+
+
 def lookup_side(
     index: DataFrame | SizedIndex,
     payload: dict[str, str],
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-) -> tuple[DataFrame, bool]:
-    """The bucketed index as a join side, and whether it is broadcast.
+) -> tuple[DataFrame, int, bool]:
+    """The bucketed index as a join side, the bits of its buckets, and whether it is broadcast.
 
     It is broadcast only when it is proven to hold at most ``broadcast_rows`` rows,
     by its known bound or else by a count; ``None`` never broadcasts.
     """
     ranges = index.ranges if isinstance(index, SizedIndex) else index
-    side = bucketed_index(ranges, bucket_bits).select(
-        F.col("_bucket").alias("_rb"),
-        F.col("lo").alias("_rlo"),
-        F.col("hi").alias("_rhi"),
-        *[F.col(src).alias(dst) for src, dst in payload.items()],
-    )
-    if broadcast_rows is None:
-        return side, False
-    # Disjoint ranges add at most one copy per bucket.
-    most = index.most_rows + (1 << (KEY_BITS - bucket_bits)) if isinstance(index, SizedIndex) else side.count()
-    if most <= broadcast_rows:
-        return F.broadcast(side), True
-    return side, False
+
+    def side(bits: int) -> DataFrame:
+        return bucketed_index(ranges, bits).select(
+            F.col("_bucket").alias("_rb"),
+            F.col("lo").alias("_rlo"),
+            F.col("hi").alias("_rhi"),
+            *[F.col(src).alias(dst) for src, dst in payload.items()],
+        )
+
+    most = index.most_rows if isinstance(index, SizedIndex) else None
+    if broadcast_rows is not None:
+        # Disjoint ranges add at most one copy per bucket.
+        copied = side(bucket_bits).count() if most is None else most + (1 << (KEY_BITS - bucket_bits))
+        if copied <= broadcast_rows:
+            return F.broadcast(side(bucket_bits)), bucket_bits, True
+        most = copied if most is None else most
+    bits = bucket_bits if most is None else narrowed_bits(most, bucket_bits)
+    return side(bits), bits, False
 
 
 def _join_side(facts: DataFrame, key: str | Column, side: DataFrame, bucket_bits: int) -> DataFrame:
@@ -212,8 +223,8 @@ def range_lookup(
     column names to output names.  Facts whose key is NULL or in no range get
     NULL payload.  Exactly one output row per fact row.
     """
-    side, _ = lookup_side(index, payload, bucket_bits, broadcast_rows)
-    return _join_side(facts, key, side, bucket_bits)
+    side, bits, _ = lookup_side(index, payload, bucket_bits, broadcast_rows)
+    return _join_side(facts, key, side, bits)
 
 
 def range_lookup_aggregate(
@@ -236,10 +247,10 @@ def range_lookup_aggregate(
     distinct key instead of one per fact, and a hot key is reduced before it
     reaches the shuffle.
     """
-    side, small = lookup_side(index, payload, bucket_bits, broadcast_rows)
+    side, bits, small = lookup_side(index, payload, bucket_bits, broadcast_rows)
     outputs = list(payload.values())
     if small:
-        joined = _join_side(facts, key, side, bucket_bits)
+        joined = _join_side(facts, key, side, bits)
         aggs = [F.sum(src).alias(dst) for src, dst in sums.items()]
         if count:
             aggs.append(F.count(F.lit(1)).alias(count))
@@ -247,7 +258,7 @@ def range_lookup_aggregate(
     partial = facts.groupBy(key, *group).agg(
         *[F.sum(src).alias(f"_s_{i}") for i, src in enumerate(sums)], F.count(F.lit(1)).alias("_rows")
     )
-    joined = _join_side(partial, key, side, bucket_bits)
+    joined = _join_side(partial, key, side, bits)
     aggs = [F.sum(f"_s_{i}").alias(dst) for i, dst in enumerate(sums.values())]
     if count:
         aggs.append(F.sum("_rows").alias(count))

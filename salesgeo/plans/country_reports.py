@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesgeo.operators import geo
 from salesgeo.operators.cleaning import geo_valid_purchases, typed_purchases, valid_purchases
-from salesgeo.operators.ranges import DEFAULT_BROADCAST_ROWS, bucketed_index, size_checked_broadcast
+from salesgeo.operators.ranges import DEFAULT_BROADCAST_ROWS, SizedIndex, bucketed_index, size_checked_broadcast
 from salesgeo.operators.ranking import sort_by_measure, top_k, top_n_per_group
 from salesgeo.plans.geography import code_lookup_of, country_lookup_of
 from salesgeo.plans.purchase_reports import event_day, is_finite
@@ -32,8 +32,9 @@ def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return sales_by_country_of(open_tables(spark, folder))
 
 
-def sales_by_country_of(t: SalesTables | DeliveredFiles) -> DataFrame:
-    totals = geo.country_aggregate(valid_purchases(t.purchase_lines), country_lookup_of(t), [], {"price": "price"}, out="countryName")
+def sales_by_country_of(t: SalesTables | DeliveredFiles, index: SizedIndex | None = None) -> DataFrame:
+    index = index or country_lookup_of(t)
+    totals = geo.country_aggregate(valid_purchases(t.purchase_lines), index, [], {"price": "price"}, out="countryName")
     return sort_by_measure(totals, "price", "countryName")
 
 
@@ -43,8 +44,9 @@ def top_countries(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame
     return top_countries_of(open_tables(spark, folder), n)
 
 
-def top_countries_of(t: SalesTables | DeliveredFiles, n: int = TOP_N) -> DataFrame:
-    totals = geo.country_aggregate(geo_valid_purchases(t.purchase_lines), country_lookup_of(t), [], {"price": "sales"})
+def top_countries_of(t: SalesTables | DeliveredFiles, n: int = TOP_N, index: SizedIndex | None = None) -> DataFrame:
+    index = index or country_lookup_of(t)
+    totals = geo.country_aggregate(geo_valid_purchases(t.purchase_lines), index, [], {"price": "sales"})
     return top_k(totals, n, [F.desc("sales"), F.asc_nulls_last("country")])
 
 

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from salesgeo.operators.cleaning import TYPED_COLUMNS, lines_with_fields, short_lines, typed_purchases, valid_purchases
 from salesgeo.operators.geo import country_range_index
+from salesgeo.operators.ranges import SizedIndex
 from salesgeo.plans import country_reports
+from salesgeo.plans.geography import country_lookup_of
 from salesgeo.plans.purchase_reports import TOP_N, top_categories_of, top_products_with_counts_of
+from salesgeo.session import checkpoint_root
 from salesgeo.sinks.jdbc import append_country_sales, append_top_categories, append_top_products
 from salesgeo.sources.tables import DeliveredFiles, read_event_files
 
@@ -71,9 +74,13 @@ def country_reports_job(
     exact = country_reports.sales_by_country_exact_of(files)
     if url is not None:
         append_country_sales(exact, url, properties)
+    # Both lookups share one index, read from the CSV files once.
+    checkpoint_root(spark)
+    lookup = country_lookup_of(files)
+    index = SizedIndex(lookup.ranges.checkpoint(), lookup.most_rows)
     reports = {
-        "sales_by_country": country_reports.sales_by_country_of(files).toDF("country", "sales"),
-        "top_countries": country_reports.top_countries_of(files),
+        "sales_by_country": country_reports.sales_by_country_of(files, index).toDF("country", "sales"),
+        "top_countries": country_reports.top_countries_of(files, index=index),
         "sales_by_country_exact": exact,
     }
     named = [rows.select(F.lit(name).alias("report"), "country", "sales") for name, rows in reports.items()]

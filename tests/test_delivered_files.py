@@ -72,3 +72,9 @@ def test_address_functions_in_sql(spark):
     assert [tuple(r) for r in found] == [
         (None, "1"), (167772161, "1"), (None, None), (None, None), (None, None), (671088649, ""), (0, "1")
     ]
+
+
+def test_country_reports_share_one_index(spark, delivered):
+    plan = country_reports_job(spark, *delivered)._jdf.queryExecution().optimizedPlan().toString()
+    # Blocks and countries are read again only for the exact-address report.
+    assert plan.count("] csv") == 2

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from salesgeo.operators.ranges import disjoint_ranges, range_lookup
+from salesgeo.operators.ranges import disjoint_ranges, narrowed_bits, range_lookup
 
 
 def brute_force(ranges, points):
@@ -124,3 +124,10 @@ def test_aggregate_lookup_same_on_both_paths(spark, broadcast_rows):
         s, n = want.get((label, grp), (0.0, 0))
         want[(label, grp)] = (s + price, n + 1)
     assert {(r["country"], r["grp"]): (r["sales"], r["n"]) for r in got} == want
+
+
+def test_buckets_of_large_indexes_hold_few_ranges():
+    assert [narrowed_bits(n) for n in (0, 20_000, 200_000)] == [16, 16, 16]
+    for rows in (2_000_000, 12_000_000, 100_000_000):
+        buckets = 1 << (32 - narrowed_bits(rows))
+        assert rows / buckets <= 8 and buckets <= rows
