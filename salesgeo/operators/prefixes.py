@@ -9,10 +9,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesgeo.operators.ranges import DEFAULT_BROADCAST_ROWS, size_checked_broadcast
 from salesgeo.session import checkpoint_root
 
 ADDRESS_BITS = 32
@@ -83,23 +82,43 @@ def heavy_prefixes(sales: DataFrame, share: float) -> DataFrame:
     return in_blocks.unionByName(around).where("reported").drop("reported")
 
 
-def with_shared_network(rows: DataFrame, least: int, key: str = "ip", out: str = "network_prefix") -> DataFrame:
+def shared_networks(addresses: DataFrame, least: int, key: str = "ip") -> DataFrame:
+    """``(_n18, _held24, _wider)``: which networks hide their addresses, in one row per /18 network that has any.
+
+    Bit ``i`` of ``_held24`` tells whether its ``i``-th /24 network does; ``_wider`` is 16, 8 or
+    NULL for addresses in the others.  There are at most 2^18 rows, whatever the input.
+    """
+    checkpoint_root(addresses.sparkSession)
+    keys = addresses.where(F.col(key).between(0, (1 << ADDRESS_BITS) - 1)).select(key).distinct()
+    nets = keys.groupBy(F.shiftright(key, 8).alias("_n24")).agg(F.count(F.lit(1)).alias("_addresses"))
+    enough = F.col("_addresses") >= least
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("_n24") % 64).cast("int"))
+    left = nets.groupBy(F.shiftright("_n24", 6).alias("_n18")).agg(
+        F.bit_or(F.when(enough, bit).otherwise(0)).alias("_held24"), F.sum(F.when(enough, 0).otherwise(F.col("_addresses"))).alias("_left")
+    )
+    left = left.checkpoint().withColumn("_wider", F.lit(None).cast("int"))
+    for prefix in (16, 8):
+        inside = Window.partitionBy(F.shiftright("_n18", 18 - prefix))
+        hidden = F.col("_wider").isNull() & (F.sum("_left").over(inside) >= least)
+        left = left.withColumn("_wider", F.when(hidden, prefix).otherwise(F.col("_wider")))
+        left = left.withColumn("_left", F.when(F.col("_wider").isNull(), F.col("_left")).otherwise(0))
+    return left.drop("_left")
+
+
+def with_shared_network(
+    rows: DataFrame, least: int, key: str = "ip", out: str = "network_prefix", addresses: DataFrame | None = None
+) -> DataFrame:
     """Add ``out``: 24, 16 or 8, the longest prefix whose network hides ``key`` among ``least`` addresses; else NULL.
 
     A network counts only the addresses that no longer prefix has taken.  Keys outside
-    0 to 2^32-1 and NULL get NULL.
+    0 to 2^32-1 and NULL get NULL.  ``addresses`` may name a source of the same keys that is
+    cheaper to read than ``rows``, repeats allowed.
     """
+    networks = shared_networks(rows if addresses is None else addresses, least, key)
     valid = F.col(key).between(0, (1 << ADDRESS_BITS) - 1)
-    nets = rows.where(valid).select(key).distinct().groupBy(F.shiftright(key, 8).alias("_n24")).agg(F.count(F.lit(1)).alias("_left"))
-    for prefix in (24, 16, 8):
-        network = F.shiftright("_n24", 24 - prefix)
-        held = nets.where("_left > 0").groupBy(network.alias("_net")).agg(F.sum("_left").alias("_addresses"))
-        held = size_checked_broadcast(held.where(F.col("_addresses") >= least).select("_net", F.lit(prefix).alias(f"_p{prefix}")), DEFAULT_BROADCAST_ROWS)
-        nets = nets.join(held, network == F.col("_net"), "left").drop("_net")
-        nets = nets.withColumn("_left", F.when(F.col(f"_p{prefix}").isNull(), F.col("_left")).otherwise(0))
-    # One row per /24 network that has a buyer, at most 2^24.
-    found = nets.select("_n24", F.coalesce("_p24", "_p16", "_p8").alias(out)).where(F.col(out).isNotNull())
-    return rows.join(size_checked_broadcast(found, DEFAULT_BROADCAST_ROWS), F.when(valid, F.shiftright(key, 8)) == F.col("_n24"), "left").drop("_n24")
+    joined = rows.join(F.broadcast(networks), F.when(valid, F.shiftright(key, 14)) == F.col("_n18"), "left")
+    held = F.call_function("shiftright", F.col("_held24"), (F.shiftright(key, 8) % 64).cast("int")) % 2 != 0
+    return joined.withColumn(out, F.when(held, 24).otherwise(F.col("_wider"))).drop("_n18", "_held24", "_wider")
 
 
 def network_start(key: str, prefix: str) -> Column:

@@ -102,7 +102,8 @@ def weekly_buyers_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def shareable_of(lines: DataFrame, least: int = LEAST_BUYERS) -> DataFrame:
     """Clean purchases with a network that ``least`` buyers share in place of the address."""
-    rows = with_shared_network(clean_purchases(lines), least)
+    # Copies of a line name the same buyer, so buyers are counted without looking for copies.
+    rows = with_shared_network(clean_purchases(lines), least, addresses=valid_purchases(lines))
     network = F.when(F.col("network_prefix").isNotNull(), network_text(network_start("ip", "network_prefix"), "network_prefix"))
     return rows.select(network.alias("network"), "category", "name", "price", F.to_date("event_time").alias("event_day"))
 

@@ -67,3 +67,11 @@ def test_sessions_merge_pieces_of_any_split(spark):
     assert sorted(tuple(r) for r in sessions_of(session_pieces(purchases)).collect()) == want
     halves = session_pieces(purchases.where("price > 2")).unionByName(session_pieces(purchases.where("price <= 2")))
     assert sorted(tuple(r) for r in sessions_of(halves).collect()) == want
+
+
+def test_shared_networks_read_the_purchases_once(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(3000).selectExpr("id * 50 AS ip").write.parquet(path)
+    found = with_shared_network(spark.read.parquet(path), 20)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert found.where("network_prefix = 16").count() == 3000 and found.columns == ["ip", "network_prefix"]
