@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from salesgeo.operators import geo
 from salesgeo.operators.cleaning import valid_purchases
+from salesgeo.operators.ranges import SizedIndex
 from salesgeo.streaming import commits
 
 TOTALS_SCHEMA = "countryName STRING, price DOUBLE"
@@ -30,7 +31,7 @@ def stored_totals(spark: SparkSession, state: str) -> DataFrame:
     return spark.createDataFrame([], TOTALS_SCHEMA) if totals is None else totals
 
 
-def update_country_totals(lines: DataFrame, index: DataFrame, state: str) -> DataFrame:
+def update_country_totals(lines: DataFrame, index: DataFrame | SizedIndex, state: str) -> DataFrame:
     """Add the files that landed since the last run, and return the new totals.
 
     ``lines`` is a stream of purchase lines (:func:`salesgeo.streaming.jobs.read_deliveries`
