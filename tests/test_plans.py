@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from salesgeo.operators.ranges import disjoint_ranges, range_lookup
 from salesgeo.plans import country_reports, purchase_reports
+from salesgeo.sources.tables import open_tables
+from salesgeo.streaming import jobs
 
 
 def plan_of(df) -> str:
@@ -30,6 +32,12 @@ def test_top_n_is_bounded_before_the_shuffle(spark, small_folder):
     assert "TakeOrderedAndProject" in plan_of(purchase_reports.top_categories(spark, small_folder))
 
 
+@pytest.mark.parametrize("rows", [jobs.lines_in_event_time, jobs.unplaced_lines])
+def test_event_times_are_parsed_once_per_line(spark, small_folder, rows):
+    plan = rows(open_tables(spark, small_folder).purchase_lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as timestamp_ntz") + plan.count("AS TIMESTAMP_NTZ") == 1
+
+
 @pytest.mark.parametrize("report", [country_reports.sales_by_country, country_reports.top_countries, country_reports.country_code_lookup])
 def test_lookups_use_hash_joins(spark, small_folder, report):
     plan = plan_of(report(spark, small_folder))
