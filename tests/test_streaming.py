@@ -115,6 +115,16 @@ def test_first_deliveries_restart(spark, lines, tmp_path):
     assert canonical(got) == canonical(want)
 
 
+def test_first_deliveries_keep_seen_lines_on_disk(spark, lines, tmp_path):
+    landing = str(tmp_path / "landing")
+    lines.limit(50).write.parquet(landing)
+    query = jobs.start_first_deliveries(jobs.read_deliveries(spark, landing), str(tmp_path / "out"), str(tmp_path / "checkpoint"), available_now=True)
+    assert spark.conf.get(jobs.STATE_STORE, None) is None  # other streams keep the session's own choice
+    query.awaitTermination()
+    metrics = query.recentProgress[0]["stateOperators"][0]["customMetrics"]
+    assert any(name.startswith("rocksdb") for name in metrics)
+
+
 def test_first_deliveries_after_the_clock_was_set_back(spark, tmp_path, monkeypatch):
     import datetime as dt
 
